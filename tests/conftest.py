@@ -79,7 +79,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v
         return v.to_datetime64().astype("datetime64[us]").astype("int64").item()
@@ -90,18 +90,30 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(x, 6) if isinstance(x, float) else x for x in row))
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def sql_rows(tables_dir: str, sql: str, columns: list[str]) -> list[tuple]:
     con = duck(tables_dir)
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q").fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in res), key=repr)
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    res = con.execute(f"SELECT {quoted} FROM ({sql}) AS q").fetchall()
+    return sorted((tuple(_norm(x) for x in r) for r in res), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(df: DataFrame, tables_dir: str, sql: str) -> None:
     got = rows_of(df)
     want = sql_rows(tables_dir, sql, df.columns)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), (g, w)
