@@ -142,10 +142,12 @@ def running_aggregates(
             carries.append(F.lag(t).over(w_b).alias(f"_c_{name}"))
         elif kind == "next":
             carries.append(F.lead(t).over(w_b).alias(f"_c_{name}"))
-    carry = bucket_totals.select(*part, *carries)
+    carry = bucket_totals.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(part)], *carries)
     if not keys:
         carry = F.broadcast(carry)
-    joined = data.join(carry, on=part, how="left")
+    # Null-safe equality: a null key is a group of its own, as in the window above.
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(part)]
+    joined = data.join(carry, on=cond, how="left")
 
     out: dict[str, Column] = {}
     for name, (kind, _col) in aggs.items():
