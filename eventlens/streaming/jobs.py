@@ -382,3 +382,151 @@ def keyed_late_routing_stream(
     return read_batches(spark, f"{work}/on_time", ROUTED_COLUMNS).unionByName(
         read_batches(spark, f"{work}/late", ROUTED_COLUMNS)
     )
+
+
+def _usable_readings(stream: DataFrame) -> DataFrame:
+    from eventlens.plans.sensors import usable
+
+    return usable(stream).dropDuplicates(["reading_id"])
+
+
+def running_word_count_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The count so far of each word at every occurrence, as lines arrive.
+
+    Each word's count lives in the state store; within a micro-batch a word's
+    occurrences are taken in ``(line_id, pos)`` order.
+    """
+    from pyspark.sql import types as T
+
+    from eventlens.streaming.stateful import RunningCount, keyed_state_stream
+
+    work = _work(spark, "running_word_count_stream", work_dir)
+    occurrences = tokenize(stream_table(spark, tables_dir, "word_lines", max_files_per_trigger))
+    processor = RunningCount(
+        [T.StructField("word", T.StringType())],
+        [T.StructField("line_id", T.LongType()), T.StructField("pos", T.IntegerType())],
+    )
+    counted = keyed_state_stream(occurrences, ["word"], ["line_id", "pos"], processor)
+    run_available(_checkpointed(counted, work).format("parquet").option("path", f"{work}/counts"))
+    return spark.read.parquet(f"{work}/counts").select("line_id", "pos", "word", "n")
+
+
+def sensor_above_baseline_alerts_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+    max_files_per_trigger: int | None = None, duration_ms: int = 1000,
+) -> DataFrame:
+    """Alerts for readings above each sensor's first-arrived reading, kept across restarts.
+
+    One stateful processor per sensor keeps the baseline (the reading with the
+    smallest ``reading_id``) as value state and the alert times already written
+    as map state in the RocksDB state store, so each ``(sensor_id, alert_ms)`` is
+    written once however readings fall into micro-batches.
+    """
+    from eventlens.streaming.processors import AboveBaselineProcessor, use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    work = _work(spark, "sensor_above_baseline_alerts_stream", work_dir)
+    readings = _usable_readings(
+        stream_table(spark, tables_dir, "sensor_readings", max_files_per_trigger)
+    ).select("sensor_id", "reading_id", "temperature", "ts_ms")
+    alerts = readings.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=AboveBaselineProcessor(duration_ms),
+        outputStructType="sensor_id string, alert_ms bigint",
+        outputMode="Append",
+        timeMode="None",
+    )
+    run_available(_checkpointed(alerts, work).format("parquet").option("path", f"{work}/alerts"))
+    return spark.read.parquet(f"{work}/alerts").select("sensor_id", "alert_ms")
+
+
+def sensor_rising_alerts_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+    max_files_per_trigger: int | None = None, duration_ms: int = 1000,
+    delay: str = "2 minutes",
+) -> DataFrame:
+    """Rising-temperature alerts with per-sensor state and event-time timers.
+
+    Readings up to ``delay`` behind the newest one are still taken; a pending
+    timer fires when a later reading reaches it or when the watermark passes it.
+    """
+    from eventlens.streaming.stateful import RisingAlert, keyed_state_stream
+
+    work = _work(spark, "sensor_rising_alerts_stream", work_dir)
+    readings = _usable_readings(
+        stream_table(spark, tables_dir, "sensor_readings", max_files_per_trigger)
+    ).withColumn("ts", F.timestamp_millis("ts_ms"))
+    processor = RisingAlert("ts_ms", "temperature", "sensor_id", duration_ms)
+    alerts = keyed_state_stream(
+        readings, ["sensor_id"], ["ts_ms", "reading_id"], processor, event_time="ts", delay=delay
+    )
+    run_available(_checkpointed(alerts, work).format("parquet").option("path", f"{work}/alerts"))
+    return spark.read.parquet(f"{work}/alerts").select("sensor_id", "alert_ms")
+
+
+def channel_timer_average_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+    max_files_per_trigger: int | None = None, delay_ms: int = 10_000,
+    delay: str = "1 hour",
+) -> DataFrame:
+    """Per-channel timer averages with totals, count and due time kept as state."""
+    from eventlens.streaming.stateful import TimerAverage, keyed_state_stream
+
+    work = _work(spark, "channel_timer_average_stream", work_dir)
+    feed = stream_table(spark, tables_dir, "int_samples", max_files_per_trigger)
+    samples = (
+        feed.where(F.col("value").isNotNull())
+        .dropDuplicates(["sample_id"])
+        .withColumn("value", F.col("value").cast("bigint"))
+        .withColumn("ts", F.timestamp_millis("ts_ms"))
+    )
+    processor = TimerAverage("ts_ms", "value", "channel", delay_ms)
+    fired = keyed_state_stream(
+        samples, ["channel"], ["ts_ms", "sample_id"], processor, event_time="ts", delay=delay
+    )
+    run_available(_checkpointed(fired, work).format("parquet").option("path", f"{work}/averages"))
+    return spark.read.parquet(f"{work}/averages").select("channel", "due_ms", "total", "n", "avg")
+
+
+WORD_NOTICE_COLUMNS = ["kind", "line_id", "pos", "word", "t_ms", "text"]
+
+
+def word_timer_notices(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+    max_files_per_trigger: int | None = None, delay_ms: int = 0,
+) -> DataFrame:
+    """Per word: an arrival notice, the word, and a timer registration at processing time.
+
+    Each micro-batch stamps its words with the processing time at which it
+    runs; every word sets a timer for that time plus ``delay_ms``, and the timer
+    of each distinct word and time fires once (emitted with the batch, since
+    its time has then come).
+    """
+    work = _work(spark, "word_timer_notices", work_dir)
+    occurrences = tokenize(stream_table(spark, tables_dir, "word_lines", max_files_per_trigger))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        now = F.unix_millis(F.current_timestamp())
+        due = now + F.lit(delay_ms)
+        stamped = batch.select("line_id", "pos", "word", due.alias("t_ms"))
+        notices = stamped.select(
+            F.explode(F.array(
+                F.struct(F.lit("arrival").alias("kind"),
+                         F.concat(F.lit("arrival at "), F.col("t_ms").cast("string")).alias("text")),
+                F.struct(F.lit("key").alias("kind"), F.col("word").alias("text")),
+                F.struct(F.lit("timer_set").alias("kind"),
+                         F.concat(F.lit("timer registered for "), F.col("t_ms").cast("string")).alias("text")),
+            )).alias("x"),
+            "line_id", "pos", "word", "t_ms",
+        ).select("x.kind", "line_id", "pos", "word", "t_ms", "x.text")
+        fired = stamped.select("word", "t_ms").distinct().select(
+            F.lit("timer_fired").alias("kind"), F.lit(None).cast("bigint").alias("line_id"),
+            F.lit(None).cast("int").alias("pos"), "word", "t_ms",
+            F.concat(F.lit("timer fired at "), F.col("t_ms").cast("string")).alias("text"),
+        )
+        write_batch(notices.unionByName(fired), f"{work}/notices", batch_id)
+
+    run_available(_checkpointed(occurrences, work).foreachBatch(each_batch))
+    return read_batches(spark, f"{work}/notices", WORD_NOTICE_COLUMNS)

@@ -1,0 +1,59 @@
+"""Stateful processors for ``transformWithStateInPandas``.
+
+These keep per-key state in the state store (value, list and map state), so
+state may grow large without living in task memory. They need the RocksDB
+state store provider, which ``use_rocksdb_state`` selects for the session
+unless another provider is already configured.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store when the session still uses the default provider."""
+    current = spark.conf.get(PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(PROVIDER_CONF, ROCKSDB)
+
+
+class AboveBaselineProcessor(StatefulProcessor):
+    """Per sensor: the first-arrived reading is the baseline; each later reading above it
+    gives one alert at its time plus ``duration_ms``, written once per alert time."""
+
+    def __init__(self, duration_ms: int = 1000) -> None:
+        self.duration_ms = duration_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.baseline = handle.getValueState("baseline", "reading_id bigint, temperature double")
+        self.emitted = handle.getMapState("emitted", "alert_ms bigint", "seen boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        if not len(batch):
+            return
+        if self.baseline.exists():
+            base = self.baseline.get()[1]
+        else:
+            first = batch.loc[batch["reading_id"].idxmin()]
+            base = float(first["temperature"])
+            self.baseline.update((int(first["reading_id"]), base))
+        above = batch[batch["temperature"] > base]
+        out = []
+        for alert in sorted({int(t) + self.duration_ms for t in above["ts_ms"]}):
+            if not self.emitted.containsKey((alert,)):
+                self.emitted.updateValue((alert,), (True,))
+                out.append(alert)
+        if out:
+            yield pd.DataFrame({"sensor_id": [key[0]] * len(out), "alert_ms": out})
+
+    def close(self) -> None:
+        pass

@@ -37,8 +37,13 @@ def _split(spark, sf_dir, scratch, table, parts=4):
 
 
 def _deliver(files, target):
-    for i, f in enumerate(files):
-        shutil.copy(f, os.path.join(target, f"part-{i:03d}-{os.path.basename(f)}"))
+    """Copy files in arrival order; the file source orders them by modification time."""
+    start = len(os.listdir(target))
+    for i, f in enumerate(files, start):
+        dest = os.path.join(target, f"part-{i:03d}-{os.path.basename(f)}")
+        shutil.copy(f, dest)
+        stamp = 1_700_000_000 + 60 * i
+        os.utime(dest, (stamp, stamp))
 
 
 def _drop_last_commit(work):
@@ -110,3 +115,23 @@ def test_keyed_late_routing_stream_keeps_every_record(spark, sf01, scratch):
         batch.select("line_id", "key", "ts_ms"))
     # A per-batch watermark lags the per-row one, so it never flags more rows.
     assert got.where("is_late").count() <= batch.where("is_late").count()
+
+
+def test_stateful_streams_match_reference_sql(spark, sf01, scratch):
+    from eventlens.plans import reference_sql
+    from tests.conftest import assert_same
+
+    files, target, tables = _split(spark, sf01, scratch, "sensor_readings")
+    _deliver(files, target)
+    alerts = jobs.sensor_above_baseline_alerts_stream(spark, tables, max_files_per_trigger=1)
+    assert_same(alerts, sf01, reference_sql("sensor_above_baseline_alerts_stream"))
+
+
+def test_running_word_count_stream_restart(spark, sf01, scratch):
+    files, target, tables = _split(spark, sf01, scratch, "word_lines")
+    work = os.path.join(scratch, "work")
+    _deliver(files[:2], target)
+    jobs.running_word_count_stream(spark, tables, work_dir=work, max_files_per_trigger=1)
+    _deliver(files[2:], target)
+    got = jobs.running_word_count_stream(spark, tables, work_dir=work, max_files_per_trigger=1)
+    assert rows_of(got) == rows_of(words.running_word_count(spark, tables))
