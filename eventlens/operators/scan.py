@@ -43,7 +43,8 @@ MAX_BUCKETS = 100_000
 _B = "_scan_bucket"
 
 
-def _bucket_column(df: DataFrame, order_col: str, bucket_rows: int) -> Column:
+def order_buckets(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+    """A bucket number per row: ranges of ``order_col`` holding about ``bucket_rows`` rows each."""
     stats = df.agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
     ).first()
@@ -72,7 +73,7 @@ def running_aggregates(
     """
     keys = list(partition_by)
     order = list(order_by)
-    bucket = _bucket_column(df, order[0], bucket_rows)
+    bucket = order_buckets(df, order[0], bucket_rows)
     data = df.withColumn(_B, bucket)
     part = keys + [_B]
     data = data.repartition(*[F.col(c) for c in part])

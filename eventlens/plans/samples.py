@@ -118,3 +118,33 @@ def channel_timer_average(
 def timer_average_lines(averages: DataFrame) -> DataFrame:
     """Timer averages rendered as text lines (the average's decimal text)."""
     return averages.select("channel", "due_ms", F.col("avg").cast("string").alias("text"))
+
+
+def _sum_count_max(acc: tuple, value: tuple) -> tuple:
+    return (acc[0] + value[0], acc[1] + value[1], max(acc[2], value[2]))
+
+
+def channel_rolling_fold(
+    spark: SparkSession, tables_dir: str, bucket_rows: int = DEFAULT_BUCKET_ROWS
+) -> DataFrame:
+    """A caller-supplied Python fold per channel, emitted after every sample.
+
+    The fold here keeps ``(total, n, max)``; any associative two-argument
+    function works the same way through ``operators.keyed.keyed_reduce``.
+    """
+    from eventlens.operators.keyed import keyed_reduce
+
+    base = (
+        samples(spark, tables_dir)
+        .dropDuplicates(["sample_id"])
+        .select("sample_id", "channel", F.col("value").alias("total"),
+                F.lit(1).cast("bigint").alias("n"), F.col("value").alias("max_value"))
+    )
+    folded = keyed_reduce(
+        base, ["channel"], ["sample_id"], ["total", "n", "max_value"], _sum_count_max,
+        bucket_rows=bucket_rows,
+    )
+    return folded.select(
+        "sample_id", "channel", F.col("total_acc").alias("total"), F.col("n_acc").alias("n"),
+        F.col("max_value_acc").alias("max_value"),
+    )

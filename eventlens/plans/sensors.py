@@ -123,3 +123,20 @@ def sensor_timer_average(
     return fired.select(
         "sensor_id", "due_ms", "n", (F.col("total") / F.col("n")).alias("avg_temp")
     )
+
+
+def rising_alerts_by_processor(
+    spark: SparkSession, tables_dir: str, duration_ms: int = ALERT_MS
+) -> DataFrame:
+    """The rising-temperature alert run as caller logic with per-key state and a timer.
+
+    This drives the same processor object that the streaming job uses through
+    ``operators.keyed.keyed_process`` over the table, so batch and stream share
+    one definition of the rule.
+    """
+    from eventlens.operators.keyed import keyed_process
+    from eventlens.streaming.stateful import RisingAlert
+
+    good = usable(readings(spark, tables_dir)).dropDuplicates(["reading_id"])
+    processor = RisingAlert("ts_ms", "temperature", "sensor_id", duration_ms)
+    return keyed_process(good, ["sensor_id"], ["ts_ms", "reading_id"], processor)
