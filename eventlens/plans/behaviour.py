@@ -84,7 +84,13 @@ def sliding_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_items(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most-viewed items per sliding window, ties to the smaller item id."""
-    counts = sliding_item_counts(spark, tables_dir)
+    return hot_items_of(filter_page_views(spark, tables_dir), n)
+
+
+def hot_items_of(views: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Top ``n`` items per sliding window of parsed page views (``item_id``, ``ts``)."""
+    timed = _view_ms(views).select("ts_ms", "item_id")
+    counts = sliding_counts(timed, F.col("ts_ms"), ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views")
     ranked = top_n(counts, ["window_start"], "views", ["item_id"], n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 

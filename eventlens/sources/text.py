@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 def text_lines(spark: SparkSession, path: str, id_col: str = "line_no") -> DataFrame:
     """Read text files as ``(id_col, line)`` rows, one row per line.
 
-    Line numbers follow the file order: ``monotonically_increasing_id`` puts the
-    split index in the upper bits, so numbers grow along each file. They are
-    unique but not consecutive, which is all the jobs need from an arrival order.
+    Lines end at ``\n`` only, so a carriage return stays part of its line, as
+    the parsers expect. Line numbers follow the file order:
+    ``monotonically_increasing_id`` puts the split index in the upper bits, so
+    numbers grow along each file. They are unique but not consecutive, which is
+    all the jobs need from an arrival order.
     """
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.monotonically_increasing_id().alias(id_col), F.col("value").alias("line")
     )
 
