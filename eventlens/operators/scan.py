@@ -41,6 +41,7 @@ DEFAULT_BUCKET_ROWS = 4_000_000
 MAX_BUCKETS = 100_000
 
 _B = "_scan_bucket"
+_K = "_scan_key"
 
 
 def order_buckets(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
@@ -75,7 +76,12 @@ def running_aggregates(
     order = list(order_by)
     bucket = order_buckets(df, order[0], bucket_rows)
     data = df.withColumn(_B, bucket)
-    part = keys + [_B]
+    # One non-null struct stands for the key columns: null keys group together
+    # (as in a window) and the carry join below is a plain equi-join on exactly
+    # the partitioning columns, so it reuses the rows' shuffle.
+    if keys:
+        data = data.withColumn(_K, F.struct(*[F.col(k) for k in keys]))
+    part = ([_K] if keys else []) + [_B]
     data = data.repartition(*[F.col(c) for c in part])
     if distinct_on:
         data = data.dropDuplicates(part + [c for c in distinct_on if c not in part])
@@ -128,7 +134,7 @@ def running_aggregates(
             totals.append(F.min_by(F.struct(c.alias("v")), order_struct).alias(f"_t_{name}"))
     # Grouping by the partitioning columns reuses the rows' shuffle.
     bucket_totals = rows.groupBy(*part).agg(*totals)
-    w_b = Window.partitionBy(*keys).orderBy(_B)
+    w_b = Window.partitionBy(*part[:-1]).orderBy(_B)
     earlier = w_b.rowsBetween(Window.unboundedPreceding, -1)
     carries: list[Column] = []
     for name, (kind, _col) in aggs.items():
@@ -143,12 +149,10 @@ def running_aggregates(
             carries.append(F.lag(t).over(w_b).alias(f"_c_{name}"))
         elif kind == "next":
             carries.append(F.lead(t).over(w_b).alias(f"_c_{name}"))
-    carry = bucket_totals.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(part)], *carries)
+    carry = bucket_totals.select(*part, *carries)
     if not keys:
         carry = F.broadcast(carry)
-    # Null-safe equality: a null key is a group of its own, as in the window above.
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(part)]
-    joined = data.join(carry, on=cond, how="left")
+    joined = data.join(carry, on=part, how="left")
 
     out: dict[str, Column] = {}
     for name, (kind, _col) in aggs.items():

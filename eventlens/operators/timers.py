@@ -16,10 +16,13 @@ single task, so the walks are cut into independent *segments* first:
   segments too.
 
 Segment boundaries need only the previous and next record of each row, which
-the bucketed prefix scan provides without a per-key task. Each segment is then
-folded with Spark's ``aggregate`` higher-order function over its sorted event
-times, inside the JVM. A segment is as long as a key's run of records spaced
-closer than the delay (or, for alerts, a run without a drop).
+the bucketed prefix scan provides without a per-key task. For the rising
+alert each segment is folded with Spark's ``aggregate`` higher-order function
+over its sorted rows, inside the JVM; a segment is as long as a key's run of
+readings spaced closer than the duration without a drop. The re-arming timer
+of the averages does not need segments: ``timer_firings`` splits a key's
+records into bounded chunks and composes per-chunk transfer tables, which is
+exact however dense the key is.
 """
 
 from __future__ import annotations
@@ -64,30 +67,102 @@ def timer_firings(
     The first record sets a timer due at its time plus ``delay_ms``. When a record
     at or after the due time arrives, the timer fires first and that record sets
     the next timer; records taken while a timer is pending set none. The timer
-    pending at the end fires.
+    pending at the end fires. So the records that set timers form a chain
+    ``c' = first record at or after c + delay``, and the firings are ``c + delay``.
+
+    The chain is computed exactly without walking a key's history in one task:
+
+    1. Records are cut into chunks of bounded size by ranges of time. Inside a
+       chunk, ``next[i]`` (the first record at or after ``t[i] + delay``) is a
+       sorted search, and a backward pass gives, for every record, the due time
+       still pending when the chain leaves the chunk through it.
+    2. The chain enters a chunk at the first record at or after the due time
+       pending from earlier chunks, which is always below the chunk's first
+       time plus the delay; only those records (and one more) can be entry
+       points. Their exit dues form a small transfer table per chunk, and one
+       pass per key composes the tables in time order to find each chunk's
+       actual entry record.
+    3. A last pass per chunk follows ``next`` from the entry and emits the dues.
     """
-    marked = running_aggregates(
-        df, [time_col, id_col], {"_prev_t": ("prev", time_col)}, keys,
-        distinct_on=distinct_on, bucket_rows=bucket_rows,
-    )
-    starts = F.col("_prev_t").isNull() | (F.col(time_col) - F.col("_prev_t") >= F.lit(delay_ms))
-    segmented = _segments(marked, keys, time_col, id_col, starts, bucket_rows)
-    grouped = segmented.groupBy(*keys, "_segment").agg(
-        F.array_sort(F.collect_list(F.col(time_col))).alias("_times")
-    )
-    d = F.lit(delay_ms)
-    fold = F.aggregate(
-        "_times",
-        F.struct(F.lit(None).cast("bigint").alias("due"), F.array().cast(_FIRES).alias("fires")),
-        lambda acc, t: F.when(
-            acc["due"].isNull(), F.struct((t + d).alias("due"), acc["fires"].alias("fires"))
-        ).when(
-            t >= acc["due"],
-            F.struct((t + d).alias("due"), F.array_append(acc["fires"], acc["due"]).alias("fires")),
-        ).otherwise(acc),
-        lambda acc: F.array_append(acc["fires"], acc["due"]),
-    )
-    return grouped.select(*keys, F.explode(fold).alias("due_ms"))
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from eventlens.operators.scan import order_buckets
+
+    keys = list(keys)
+    records = df.select(*keys, time_col, *([id_col] if distinct_on else []))
+    if distinct_on:
+        records = records.dropDuplicates(list(distinct_on))
+    records = records.select(*keys, F.col(time_col).alias("_t"))
+    chunked = records.withColumn("_chunk", order_buckets(records, "_t", bucket_rows))
+    key_fields = [chunked.schema[k] for k in keys]
+    delay = int(delay_ms)
+
+    def chain_links(t: "np.ndarray"):
+        nxt = np.searchsorted(t, t + delay, side="left")
+        exit_due = np.empty(len(t), dtype=np.int64)
+        for i in range(len(t) - 1, -1, -1):
+            j = nxt[i]
+            exit_due[i] = exit_due[j] if j < len(t) else t[i] + delay
+        return nxt, exit_due
+
+    table_schema = T.StructType(key_fields + [
+        T.StructField("_chunk", T.LongType()), T.StructField("_cand", T.LongType()),
+        T.StructField("_exit", T.LongType()),
+    ])
+
+    def transfer_table(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
+        _, exit_due = chain_links(t)
+        stop = min(len(t), int(np.searchsorted(t, t[0] + delay, side="left")) + 1)
+        out = pdf.iloc[:stop][keys + ["_chunk"]].reset_index(drop=True)
+        out["_cand"] = t[:stop]
+        out["_exit"] = exit_due[:stop]
+        return out
+
+    tables = chunked.groupBy(*keys, "_chunk").applyInPandas(transfer_table, table_schema)
+    entry_schema = T.StructType(key_fields + [
+        T.StructField("_chunk", T.LongType()), T.StructField("_entry", T.LongType()),
+    ])
+
+    def compose(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        pdf = pdf.sort_values(["_chunk", "_cand"], ignore_index=True)
+        pending = None
+        rows = []
+        head = pdf.iloc[0][keys].tolist()
+        for chunk, part in pdf.groupby("_chunk", sort=True):
+            cand = part["_cand"].to_numpy(dtype=np.int64)
+            exits = part["_exit"].to_numpy(dtype=np.int64)
+            p = 0 if pending is None else int(np.searchsorted(cand, pending, side="left"))
+            if p < len(cand):
+                rows.append((*head, int(chunk), int(cand[p])))
+                pending = int(exits[p])
+        return pd.DataFrame(rows, columns=entry_schema.fieldNames())
+
+    entries = tables.groupBy(*keys).applyInPandas(compose, entry_schema)
+    on = [F.col(k).eqNullSafe(F.col(f"_e{i}")) for i, k in enumerate(keys)]
+    with_entry = chunked.join(
+        entries.select(*[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)],
+                       F.col("_chunk").alias("_echunk"), "_entry"),
+        on=on + [F.col("_chunk") == F.col("_echunk")],
+        how="inner",
+    ).select(*keys, "_chunk", "_t", "_entry")
+    fire_schema = T.StructType(key_fields + [T.StructField("due_ms", T.LongType())])
+
+    def emit(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
+        nxt, _ = chain_links(t)
+        i = int(np.searchsorted(t, int(pdf["_entry"].iloc[0]), side="left"))
+        dues = []
+        while i < len(t):
+            dues.append(int(t[i]) + delay)
+            i = int(nxt[i])
+        out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(dues) for k in keys})
+        out["due_ms"] = pd.Series(dues, dtype="int64")
+        return out
+
+    return with_entry.groupBy(*keys, "_chunk").applyInPandas(emit, fire_schema)
 
 
 def timer_totals(

@@ -74,3 +74,46 @@ def test_late_routing(spark, bucket_rows):
     got = route_late(df, "seq", "ts", bucket_rows=bucket_rows).orderBy("seq").collect()
     assert [r["watermark_ms"] for r in got] == [None, 999, 4999, 4999, 4999, 4999, 4999]
     assert [r["is_late"] for r in got] == [False, False, False, True, False, True, False]
+
+
+def _sequential_firings(times, delay):
+    """Reference walk: fire before the record at or after the due time, re-arm on it."""
+    fires, due = [], None
+    for t in sorted(times):
+        if due is None:
+            due = t + delay
+        elif t >= due:
+            fires.append(due)
+            due = t + delay
+    if due is not None:
+        fires.append(due)
+    return fires
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 5, 40, 100_000])
+def test_timer_firings_match_sequential_walk_on_dense_keys(spark, bucket_rows):
+    import random
+
+    from eventlens.operators.timers import timer_firings
+
+    rng = random.Random(bucket_rows)
+    rows, idx = [], 0
+    for key, n, spread in [("hot", 400, 30), ("b", 60, 200), ("c", 1, 10), (None, 20, 50)]:
+        t = 0
+        for _ in range(n):
+            t += rng.randint(0, spread)
+            rows.append((key, t, idx))
+            idx += 1
+            if rng.random() < 0.05:
+                rows.append((key, t, idx))  # a second record at the same time
+                idx += 1
+    df = spark.createDataFrame(rows, "k string, t long, id long")
+    got = {}
+    for r in timer_firings(df, ["k"], "t", "id", 100, distinct_on=["id"],
+                           bucket_rows=bucket_rows).collect():
+        got.setdefault(r["k"], []).append(r["due_ms"])
+    want = {}
+    for key in {r[0] for r in rows}:
+        times = [t for k, t, _ in rows if k == key]
+        want[key] = _sequential_firings(times, 100)
+    assert {k: sorted(v) for k, v in got.items()} == want
