@@ -132,8 +132,11 @@ def running_aggregates(
             totals.append(F.max_by(F.struct(c.alias("v")), order_struct).alias(f"_t_{name}"))
         elif kind == "next":
             totals.append(F.min_by(F.struct(c.alias("v")), order_struct).alias(f"_t_{name}"))
-    # Grouping by the partitioning columns reuses the rows' shuffle.
-    bucket_totals = rows.groupBy(*part).agg(*totals)
+    # Grouping by the partitioning columns needs no new shuffle. Touching every
+    # column keeps this branch's input identical to the window's, so Spark
+    # reuses one exchange for both instead of computing the rows twice.
+    everything = F.first(F.struct(*[F.col(c) for c in rows.columns])).alias("_all")
+    bucket_totals = rows.groupBy(*part).agg(*totals, everything).where(F.col("_all").isNotNull())
     w_b = Window.partitionBy(*part[:-1]).orderBy(_B)
     earlier = w_b.rowsBetween(Window.unboundedPreceding, -1)
     carries: list[Column] = []

@@ -6,53 +6,25 @@ A timer due at ``d`` fires before a record stamped ``d`` or later is taken, and
 timers still pending at the end of the input fire.
 
 Walking a key's whole history in one task would put a hot key's rows in a
-single task, so the walks are cut into independent *segments* first:
-
-* A gap of at least the delay between consecutive records of a key always
-  lets the pending timer fire before the next record, so the state after the
-  gap is known without the walk (no timer pending; the previous value is the
-  record before). Segments start at such gaps.
-* For the rising-value alert a drop cancels the pending timer, so drops start
-  segments too.
-
-Segment boundaries need only the previous and next record of each row, which
-the bucketed prefix scan provides without a per-key task. For the rising
-alert each segment is folded with Spark's ``aggregate`` higher-order function
-over its sorted rows, inside the JVM; a segment is as long as a key's run of
-readings spaced closer than the duration without a drop. The re-arming timer
-of the averages does not need segments: ``timer_firings`` splits a key's
-records into bounded chunks and composes per-chunk transfer tables, which is
-exact however dense the key is.
+single task. Instead, records are cut into chunks of bounded size by time
+ranges, and the walk is decomposed exactly: the state entering a chunk is a
+pending due time that is always below the chunk's first time plus the delay,
+so only the chunk's first records can be where that timer is settled. Each
+chunk computes a small transfer table (entry point to exit state) with a
+sorted search and a backward pass in numpy, one pass per key composes the
+tables in time order (its input is only the transfer tables), and a last pass
+per chunk emits the firings. Every task holds at most one chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import DEFAULT_BUCKET_ROWS, running_aggregates
 
-_FIRES = "array<bigint>"
-
-
-def _segments(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    id_col: str,
-    starts: Column,
-    bucket_rows: int,
-) -> DataFrame:
-    """Number the segments of each key: a running count of rows where ``starts`` holds."""
-    flagged = df.withColumn("_start", starts.cast("int"))
-    return running_aggregates(
-        flagged, [time_col, id_col], {"_segment": ("sum", "_start")}, keys,
-        bucket_rows=bucket_rows,
-    ).drop("_start")
-
-
 def timer_firings(
     df: DataFrame,
     keys: Sequence[str],
@@ -158,7 +130,7 @@ def timer_firings(
         while i < len(t):
             dues.append(int(t[i]) + delay)
             i = int(nxt[i])
-        out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(dues) for k in keys})
+        out = pdf[keys].iloc[[0] * len(dues)].reset_index(drop=True)
         out["due_ms"] = pd.Series(dues, dtype="int64")
         return out
 
@@ -228,49 +200,157 @@ def rising_alerts(
     above it with no timer pending sets a timer at ``t + duration``, and an equal
     value or the first record changes nothing. Pending timers fire at the end.
     Output: ``keys..., alert_ms``.
+
+    The walk is exact and never holds a key's history in one task. The previous
+    value of every record comes from the bucketed prefix scan; records are then
+    cut into bounded chunks by time. Inside a chunk, a backward pass gives for
+    every record the timer still pending at the chunk's end if the walk reaches
+    that record with no timer pending. A timer pending on entry is due before
+    the chunk's first time plus the duration, so it is settled (fired or
+    cancelled) within the chunk's first records; those records form a small
+    transfer table. One pass per key composes the tables in time order, firing
+    or cancelling each entering timer, and a last pass per chunk walks from the
+    settled record and emits the firings inside the chunk.
     """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from eventlens.operators.scan import order_buckets
+
+    keys = list(keys)
     marked = running_aggregates(
         df.select(*keys, time_col, id_col, value_col),
         [time_col, id_col],
-        {
-            "_prev_v": ("prev", value_col),
-            "_prev_t": ("prev", time_col),
-            "_next_t": ("next", time_col),
-        },
+        {"_prev_v": ("prev", value_col)},
         keys,
         distinct_on=distinct_on,
         bucket_rows=bucket_rows,
     )
-    v, pv, t = F.col(value_col), F.col("_prev_v"), F.col(time_col)
-    starts = pv.isNull() | (v < pv) | (t - F.col("_prev_t") >= F.lit(duration_ms))
-    marked = marked.withColumn("_rise", F.coalesce(v > pv, F.lit(False)))
-    segmented = _segments(marked, keys, time_col, id_col, starts, bucket_rows)
-    grouped = segmented.groupBy(*keys, "_segment").agg(
-        F.array_sort(F.collect_list(F.struct(t.alias("t"), F.col(id_col).alias("i"),
-                                             F.col("_rise").alias("rise")))).alias("_rows"),
-        F.max_by(F.col("_next_t"), F.struct(t, F.col(id_col))).alias("_end_t"),
-    )
-    d = F.lit(duration_ms)
-
-    def step(acc: Column, r: Column) -> Column:
-        fired = acc["due"].isNotNull() & (r["t"] >= acc["due"])
-        fires = F.when(fired, F.array_append(acc["fires"], acc["due"])).otherwise(acc["fires"])
-        due = F.when(fired, F.lit(None).cast("bigint")).otherwise(acc["due"])
-        due = F.when(r["rise"] & due.isNull(), r["t"] + d).otherwise(due)
-        return F.struct(due.alias("due"), fires.alias("fires"))
-
-    def finish(acc: Column) -> Column:
-        end = F.col("_end_t")
-        keep = acc["due"].isNotNull() & (end.isNull() | (acc["due"] <= end))
-        return F.when(keep, F.array_append(acc["fires"], acc["due"])).otherwise(acc["fires"])
-
-    fold = F.aggregate(
-        "_rows",
-        F.struct(F.lit(None).cast("bigint").alias("due"), F.array().cast(_FIRES).alias("fires")),
-        step,
-        finish,
+    v, pv = F.col(value_col), F.col("_prev_v")
+    steps = marked.select(
+        *keys,
+        F.col(time_col).alias("_t"),
+        F.col(id_col).alias("_i"),
+        F.coalesce(v > pv, F.lit(False)).alias("_rise"),
+        F.coalesce(v < pv, F.lit(False)).alias("_drop"),
     )
-    return grouped.select(*keys, F.explode(fold).alias("alert_ms"))
+    chunked = steps.withColumn("_chunk", order_buckets(steps, "_t", bucket_rows))
+    key_fields = [chunked.schema[k] for k in keys]
+    dur = int(duration_ms)
+    none = np.iinfo(np.int64).min
+
+    def sorted_steps(pdf: "pd.DataFrame"):
+        pdf = pdf.sort_values(["_t", "_i"], kind="stable", ignore_index=True)
+        return (pdf["_t"].to_numpy(dtype=np.int64), pdf["_rise"].to_numpy(dtype=bool),
+                pdf["_drop"].to_numpy(dtype=bool))
+
+    def settle_points(t, drop):
+        # For a timer set at record i: the first later drop, and the first record at or after its due.
+        n = len(t)
+        next_drop = np.full(n + 1, n, dtype=np.int64)
+        for i in range(n - 1, -1, -1):
+            next_drop[i] = i if drop[i] else next_drop[i + 1]
+        reach = np.searchsorted(t, t + dur, side="left")
+        return next_drop, reach
+
+    def exits(t, rise, drop):
+        # exit[i]: the due pending at the chunk's end when record i is taken with no timer pending.
+        n = len(t)
+        next_drop, reach = settle_points(t, drop)
+        out = np.full(n + 1, none, dtype=np.int64)
+        for i in range(n - 1, -1, -1):
+            if rise[i]:
+                r = min(reach[i], next_drop[i + 1])
+                out[i] = out[r] if r < n else t[i] + dur
+            else:
+                out[i] = out[i + 1]
+        return out
+
+    table_schema = T.StructType(key_fields + [
+        T.StructField("_chunk", T.LongType()), T.StructField("_pos", T.LongType()),
+        T.StructField("_ct", T.LongType()), T.StructField("_cdrop", T.BooleanType()),
+        T.StructField("_exit", T.LongType()),
+    ])
+
+    def transfer_table(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        t, rise, drop = sorted_steps(pdf)
+        ex = exits(t, rise, drop)
+        stop = min(len(t), int(np.searchsorted(t, t[0] + dur, side="left")) + 1)
+        out = pdf[keys].iloc[[0] * stop].reset_index(drop=True)
+        out["_chunk"] = pdf["_chunk"].iloc[0]
+        out["_pos"] = np.arange(stop, dtype=np.int64)
+        out["_ct"] = t[:stop]
+        out["_cdrop"] = drop[:stop]
+        out["_exit"] = [None if x == none else int(x) for x in ex[:stop]]
+        return out
+
+    tables = chunked.groupBy(*keys, "_chunk").applyInPandas(transfer_table, table_schema)
+    entry_schema = T.StructType(key_fields + [
+        T.StructField("_chunk", T.LongType()), T.StructField("_start", T.LongType()),
+        T.StructField("_fired", T.LongType()),
+    ])
+
+    def compose(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        pdf = pdf.sort_values(["_chunk", "_pos"], ignore_index=True)
+        head = pdf.iloc[0][keys].tolist()
+        pending, rows = None, []
+        for chunk, part in pdf.groupby("_chunk", sort=True):
+            ct = part["_ct"].to_numpy(dtype=np.int64)
+            cdrop = part["_cdrop"].to_numpy(dtype=bool)
+            cexit = part["_exit"].tolist()
+            if pending is None:
+                rows.append((*head, int(chunk), 0, None))
+                pending = None if pd.isna(cexit[0]) else int(cexit[0])
+                continue
+            settled = None
+            for j in range(len(ct)):
+                if ct[j] >= pending or cdrop[j]:
+                    settled = j
+                    break
+            if settled is None:
+                continue
+            fired = pending if ct[settled] >= pending else None
+            rows.append((*head, int(chunk), int(settled), fired))
+            nxt = cexit[settled]
+            pending = None if pd.isna(nxt) else int(nxt)
+        if pending is not None:
+            rows.append((*head, None, None, pending))
+        return pd.DataFrame(rows, columns=entry_schema.fieldNames())
+
+    entries = tables.groupBy(*keys).applyInPandas(compose, entry_schema)
+    carried = entries.where(F.col("_fired").isNotNull()).select(*keys, F.col("_fired").alias("alert_ms"))
+    starts = entries.where(F.col("_chunk").isNotNull())
+    on = [F.col(k).eqNullSafe(F.col(f"_e{i}")) for i, k in enumerate(keys)]
+    with_start = chunked.join(
+        starts.select(*[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)],
+                      F.col("_chunk").alias("_echunk"), "_start"),
+        on=on + [F.col("_chunk") == F.col("_echunk")],
+        how="inner",
+    ).select(*keys, "_chunk", "_t", "_i", "_rise", "_drop", "_start")
+    fire_schema = T.StructType(key_fields + [T.StructField("alert_ms", T.LongType())])
+
+    def emit(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        t, rise, drop = sorted_steps(pdf)
+        next_drop, reach = settle_points(t, drop)
+        i, n, fires = int(pdf["_start"].iloc[0]), len(t), []
+        while i < n:
+            if not rise[i]:
+                i += 1
+                continue
+            due = int(t[i]) + dur
+            r = min(reach[i], next_drop[i + 1])
+            if r >= n:
+                break
+            if t[r] >= due:
+                fires.append(due)
+            i = int(r)
+        out = pdf[keys].iloc[[0] * len(fires)].reset_index(drop=True)
+        out["alert_ms"] = pd.Series(fires, dtype="int64")
+        return out
+
+    inside = with_start.groupBy(*keys, "_chunk").applyInPandas(emit, fire_schema)
+    return inside.unionByName(carried)
 
 
 def above_baseline_alerts(

@@ -72,26 +72,36 @@ def table_path(tables_dir: str, name: str) -> str:
     return posixpath.join(tables_dir.rstrip("/"), f"{name}.parquet")
 
 
+# Tables of raw text lines, whose parsing is the CPU-heavy part of their jobs.
+LINE_TABLES = {"behavior_lines", "word_lines", "keyed_time_lines"}
+
+
 def read_table(
-    spark: SparkSession, tables_dir: str, name: str, spread: bool = True
+    spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None
 ) -> DataFrame:
     """Read one raw table as a batch DataFrame with its fixed schema.
 
-    With ``spread`` (the default), an input that the scan cannot split into at
-    least as many partitions as the cluster has cores (a small file with a
-    single row group, say) is dealt round-robin across all cores, so that
-    CPU-heavy parsing does not run in one task. Large inputs already scan in
-    many splits and are left as they are.
+    With ``spread`` (by default for tables of text lines), an input that the
+    scan cannot split into at least as many partitions as the cluster has cores
+    (a small file with a single row group, say) is spread across all cores, so
+    that parsing and the steps after it do not run in one task. Large inputs
+    already scan in many splits and are left as they are.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if spread is None:
+        spread = name in LINE_TABLES
     return spread_small(df) if spread else df
 
 
 def spread_small(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than the default parallelism."""
+    """Spread ``df`` over all cores when its scan yields fewer partitions than that.
+
+    Rows are hash-partitioned on the first column (the table's row id), which,
+    unlike a round-robin deal, needs no sort to stay deterministic on retry.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, df.columns[0])
     return df
 
 

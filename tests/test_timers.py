@@ -117,3 +117,47 @@ def test_timer_firings_match_sequential_walk_on_dense_keys(spark, bucket_rows):
         times = [t for k, t, _ in rows if k == key]
         want[key] = _sequential_firings(times, 100)
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def _sequential_alerts(readings, duration):
+    """Reference walk of the rising rule over (time, id, value) readings of one key."""
+    fires, last, due = [], None, None
+    for t, _, v in sorted(readings):
+        if due is not None and due <= t:
+            fires.append(due)
+            due = None
+        if last is not None:
+            if v < last:
+                due = None
+            elif v > last and due is None:
+                due = t + duration
+        last = v
+    if due is not None:
+        fires.append(due)
+    return fires
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 6, 50, 100_000])
+def test_rising_alerts_match_sequential_walk_on_dense_keys(spark, bucket_rows):
+    import random
+
+    rng = random.Random(100 + bucket_rows)
+    rows, idx = [], 0
+    for key, n, spread in [("hot", 500, 300), ("plateau", 200, 400), ("b", 50, 2000), (None, 30, 500)]:
+        t, v = 0, 20.0
+        for _ in range(n):
+            t += rng.randint(0, spread)
+            step = rng.choice([0.0, 0.1, 0.1, -0.1]) if key != "plateau" else rng.choice([0.0, 0.1])
+            v = round(v + step, 1)
+            rows.append((key, t, idx, v))
+            idx += 1
+    df = spark.createDataFrame(rows, "k string, t long, id long, v double")
+    got = {}
+    for r in rising_alerts(df, ["k"], "t", "id", "v", 1000, bucket_rows=bucket_rows).collect():
+        got.setdefault(r["k"], []).append(r["alert_ms"])
+    want = {}
+    for key in {r[0] for r in rows}:
+        fires = _sequential_alerts([(t, i, v) for k, t, i, v in rows if k == key], 1000)
+        if fires:
+            want[key] = fires
+    assert {k: sorted(v) for k, v in got.items()} == want
