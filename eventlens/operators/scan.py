@@ -46,15 +46,22 @@ _K = "_scan_key"
 
 def order_buckets(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
     """A bucket number per row: ranges of ``order_col`` holding about ``bucket_rows`` rows each."""
+    return order_buckets_counted(df, order_col, bucket_rows)[0]
+
+
+def order_buckets_counted(
+    df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS
+) -> tuple[Column, int]:
+    """``order_buckets`` and the number of buckets it cuts the rows into."""
     stats = df.agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
     ).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return F.lit(0).cast("long")
+        return F.lit(0).cast("long"), 1
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, bucket_rows))))
     width = max(1, (hi - lo) // buckets + 1)
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"), buckets
 
 
 def running_aggregates(

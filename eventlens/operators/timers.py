@@ -60,16 +60,18 @@ def timer_firings(
     import pandas as pd
     from pyspark.sql import types as T
 
-    from eventlens.operators.scan import order_buckets
+    from eventlens.operators.scan import order_buckets_counted
 
     keys = list(keys)
     records = df.select(*keys, time_col, *([id_col] if distinct_on else []))
     if distinct_on:
         records = records.dropDuplicates(list(distinct_on))
     records = records.select(*keys, F.col(time_col).alias("_t"))
-    chunked = records.withColumn("_chunk", order_buckets(records, "_t", bucket_rows))
+    chunk, chunks = order_buckets_counted(records, "_t", bucket_rows)
+    chunked = records.withColumn("_chunk", chunk)
     key_fields = [chunked.schema[k] for k in keys]
     delay = int(delay_ms)
+    fire_schema = T.StructType(key_fields + [T.StructField("due_ms", T.LongType())])
 
     def chain_links(t: "np.ndarray"):
         nxt = np.searchsorted(t, t + delay, side="left")
@@ -93,6 +95,21 @@ def timer_firings(
         out["_exit"] = exit_due[:stop]
         return out
 
+    def walk_whole(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
+        nxt = np.searchsorted(t, t + delay, side="left")
+        i, dues = 0, []
+        while i < len(t):
+            dues.append(int(t[i]) + delay)
+            i = int(nxt[i])
+        out = pdf[keys].iloc[[0] * len(dues)].reset_index(drop=True)
+        out["due_ms"] = pd.Series(dues, dtype="int64")
+        return out
+
+    if chunks == 1:
+        # The whole input is within one chunk's size, so each key is walked in one pass.
+        return chunked.groupBy(*keys).applyInPandas(walk_whole, fire_schema)
+
     tables = chunked.groupBy(*keys, "_chunk").applyInPandas(transfer_table, table_schema)
     entry_schema = T.StructType(key_fields + [
         T.StructField("_chunk", T.LongType()), T.StructField("_entry", T.LongType()),
@@ -120,7 +137,6 @@ def timer_firings(
         on=on + [F.col("_chunk") == F.col("_echunk")],
         how="inner",
     ).select(*keys, "_chunk", "_t", "_entry")
-    fire_schema = T.StructType(key_fields + [T.StructField("due_ms", T.LongType())])
 
     def emit(pdf: "pd.DataFrame") -> "pd.DataFrame":
         t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
@@ -216,7 +232,7 @@ def rising_alerts(
     import pandas as pd
     from pyspark.sql import types as T
 
-    from eventlens.operators.scan import order_buckets
+    from eventlens.operators.scan import order_buckets_counted
 
     keys = list(keys)
     marked = running_aggregates(
@@ -235,10 +251,12 @@ def rising_alerts(
         F.coalesce(v > pv, F.lit(False)).alias("_rise"),
         F.coalesce(v < pv, F.lit(False)).alias("_drop"),
     )
-    chunked = steps.withColumn("_chunk", order_buckets(steps, "_t", bucket_rows))
+    chunk, chunks = order_buckets_counted(steps, "_t", bucket_rows)
+    chunked = steps.withColumn("_chunk", chunk)
     key_fields = [chunked.schema[k] for k in keys]
     dur = int(duration_ms)
     none = np.iinfo(np.int64).min
+    fire_schema = T.StructType(key_fields + [T.StructField("alert_ms", T.LongType())])
 
     def sorted_steps(pdf: "pd.DataFrame"):
         pdf = pdf.sort_values(["_t", "_i"], kind="stable", ignore_index=True)
@@ -285,6 +303,27 @@ def rising_alerts(
         out["_exit"] = [None if x == none else int(x) for x in ex[:stop]]
         return out
 
+    def walk_whole(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        t, rise, drop = sorted_steps(pdf)
+        fires, due = [], None
+        for ti, r, dr in zip(t.tolist(), rise.tolist(), drop.tolist()):
+            if due is not None and due <= ti:
+                fires.append(due)
+                due = None
+            if dr:
+                due = None
+            elif r and due is None:
+                due = ti + dur
+        if due is not None:
+            fires.append(due)
+        out = pdf[keys].iloc[[0] * len(fires)].reset_index(drop=True)
+        out["alert_ms"] = pd.Series(fires, dtype="int64")
+        return out
+
+    if chunks == 1:
+        # The whole input is within one chunk's size, so each key is walked in one pass.
+        return chunked.groupBy(*keys).applyInPandas(walk_whole, fire_schema)
+
     tables = chunked.groupBy(*keys, "_chunk").applyInPandas(transfer_table, table_schema)
     entry_schema = T.StructType(key_fields + [
         T.StructField("_chunk", T.LongType()), T.StructField("_start", T.LongType()),
@@ -328,7 +367,6 @@ def rising_alerts(
         on=on + [F.col("_chunk") == F.col("_echunk")],
         how="inner",
     ).select(*keys, "_chunk", "_t", "_i", "_rise", "_drop", "_start")
-    fire_schema = T.StructType(key_fields + [T.StructField("alert_ms", T.LongType())])
 
     def emit(pdf: "pd.DataFrame") -> "pd.DataFrame":
         t, rise, drop = sorted_steps(pdf)
