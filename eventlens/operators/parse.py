@@ -4,8 +4,8 @@ Each parser adds typed columns plus a ``reason`` column that is null for a
 valid line and names the first failed check otherwise. ``valid_rows`` and
 ``rejected_rows`` split that into the record table and the quarantine table;
 every input line lands in exactly one of them. With ``fail_fast=True`` the
-first invalid line stops the job instead (the historical behaviour of the
-line parsers, which threw on bad input).
+first invalid line stops the job instead, for pipelines that must not run on
+bad input.
 
 Parsing is pure column arithmetic: it runs in whole-stage codegen, needs no
 shuffle, and works unchanged on streaming DataFrames.

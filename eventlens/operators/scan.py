@@ -38,19 +38,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 4_000_000
+MIN_BUCKET_ROWS = 10_000
 MAX_BUCKETS = 100_000
 
 _B = "_scan_bucket"
 _K = "_scan_key"
 
 
-def order_buckets(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
-    """A bucket number per row: ranges of ``order_col`` holding about ``bucket_rows`` rows each."""
-    return order_buckets_counted(df, order_col, bucket_rows)[0]
+def order_buckets(
+    df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS, use_cores: bool = False
+) -> Column:
+    """A bucket number per row: ranges of ``order_col`` holding about ``bucket_rows`` rows each.
+
+    With ``use_cores``, rows are cut into at least one bucket per core (each of
+    at least ``MIN_BUCKET_ROWS`` rows), so small inputs also run in parallel.
+    """
+    return order_buckets_counted(df, order_col, bucket_rows, use_cores)[0]
 
 
 def order_buckets_counted(
-    df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS
+    df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS, use_cores: bool = False
 ) -> tuple[Column, int]:
     """``order_buckets`` and the number of buckets it cuts the rows into."""
     stats = df.agg(
@@ -59,7 +66,11 @@ def order_buckets_counted(
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return F.lit(0).cast("long"), 1
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, bucket_rows))))
+    buckets = math.ceil(n / max(1, bucket_rows))
+    if use_cores:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        buckets = max(buckets, min(cores, n // MIN_BUCKET_ROWS))
+    buckets = max(1, min(MAX_BUCKETS, buckets))
     width = max(1, (hi - lo) // buckets + 1)
     return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"), buckets
 
@@ -72,16 +83,22 @@ def running_aggregates(
     exclusive: bool = False,
     distinct_on: Sequence[str] | None = None,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates over ``order_by`` within each ``partition_by`` group.
 
     ``aggs`` maps an output column to ``(kind, input column)``. Order columns
     must be numeric and together identify a row within its group, so that the
     order is total. Rows with a null first order column are not supported.
+
+    ``bounds_from`` may name a cheaper frame holding the same first order column
+    (the raw table a parsed frame comes from, say) from which the bucket ranges
+    are measured; any superset of the rows' values gives the same results.
     """
     keys = list(partition_by)
     order = list(order_by)
-    bucket = order_buckets(df, order[0], bucket_rows)
+    measured = bounds_from.select(order[0]) if bounds_from is not None else df
+    bucket = order_buckets(measured, order[0], bucket_rows, use_cores=True)
     data = df.withColumn(_B, bucket)
     # One non-null struct stands for the key columns: null keys group together
     # (as in a window) and the carry join below is a plain equi-join on exactly

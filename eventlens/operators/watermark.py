@@ -30,6 +30,7 @@ def assign_watermark(
     out_col: str = "watermark_ms",
     distinct_on: Sequence[str] | None = None,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the watermark (ms) in force when each row arrives, null for the first."""
     marked = running_aggregates(
@@ -39,6 +40,7 @@ def assign_watermark(
         exclusive=True,
         distinct_on=distinct_on,
         bucket_rows=bucket_rows,
+        bounds_from=bounds_from,
     )
     return marked.withColumn(
         out_col, F.col("_prev_max") - F.lit(delay_ms) - F.lit(1)
@@ -52,10 +54,11 @@ def route_late(
     delay_ms: int = 0,
     distinct_on: Sequence[str] | None = None,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``watermark_ms`` and ``is_late`` (``time < watermark``; the first row is on time)."""
     marked = assign_watermark(
-        df, arrival_col, time_col, delay_ms, "watermark_ms", distinct_on, bucket_rows
+        df, arrival_col, time_col, delay_ms, "watermark_ms", distinct_on, bucket_rows, bounds_from
     )
     return marked.withColumn(
         "is_late", F.coalesce(F.col(time_col) < F.col("watermark_ms"), F.lit(False))

@@ -177,6 +177,7 @@ def view_watermarks(
     return running_aggregates(
         views, ["line_no"], {"prev_max_ms": ("max", "ts_ms")}, exclusive=True,
         bucket_rows=bucket_rows,
+        bounds_from=read_table(spark, tables_dir, "behavior_lines", spread=False),
     )
 
 

@@ -46,7 +46,9 @@ def assign_watermark(
 ) -> DataFrame:
     """Each valid line with ``watermark_ms``, the watermark in force when it arrived."""
     records = parse_keyed_times(spark, tables_dir)
-    return watermark_column(records, "line_id", "ts_ms", delay_ms, bucket_rows=bucket_rows)
+    raw = read_table(spark, tables_dir, "keyed_time_lines", spread=False)
+    return watermark_column(records, "line_id", "ts_ms", delay_ms, bucket_rows=bucket_rows,
+                            bounds_from=raw)
 
 
 def keyed_late_routing(
@@ -55,7 +57,9 @@ def keyed_late_routing(
 ) -> DataFrame:
     """Records flagged on time or late, none dropped, with their ``(key,ts)`` display text."""
     records = parse_keyed_times(spark, tables_dir)
-    routed = route_late(records, "line_id", "ts_ms", delay_ms, bucket_rows=bucket_rows)
+    raw = read_table(spark, tables_dir, "keyed_time_lines", spread=False)
+    routed = route_late(records, "line_id", "ts_ms", delay_ms, bucket_rows=bucket_rows,
+                        bounds_from=raw)
     return routed.select(
         "line_id", "key", "ts_ms", "is_late", pair_text(F.col("key"), F.col("ts_ms")).alias("text")
     )

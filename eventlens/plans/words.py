@@ -1,8 +1,8 @@
 """Word-count jobs over text lines (``word_lines``: ``line_id, line``).
 
-Lines split into words at single U+0020 spaces exactly as the historical word
-count did: case, punctuation and Unicode form are kept, consecutive spaces
-give empty words, and the empty line gives one empty word.
+Lines split into words at single U+0020 spaces the way Java's ``String.split``
+does: case, punctuation and Unicode form are kept, consecutive spaces give
+empty words, and the empty line gives one empty word.
 """
 
 from __future__ import annotations
@@ -47,10 +47,13 @@ def running_word_count(
     return running_counts(tokenize_lines(spark, tables_dir), bucket_rows)
 
 
-def running_counts(words: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def running_counts(
+    words: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, bounds_from: DataFrame | None = None
+) -> DataFrame:
     """Add ``n``, the running occurrence count of each word, to tokenized words."""
     counted = running_aggregates(
-        words, ["line_id", "pos"], {"n": ("count", "pos")}, ["word"], bucket_rows=bucket_rows
+        words, ["line_id", "pos"], {"n": ("count", "pos")}, ["word"], bucket_rows=bucket_rows,
+        bounds_from=bounds_from,
     )
     return counted.select("line_id", "pos", "word", "n")
 

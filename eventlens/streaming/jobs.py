@@ -298,8 +298,8 @@ def sliding_item_counts_stream(
 ) -> DataFrame:
     """Per-window item counts released in append mode when the watermark closes a window.
 
-    As in the historical window job, views behind the watermark do not count
-    toward windows that have already closed. Windows still open when the input
+    Views behind the watermark do not count toward windows that have already
+    closed. Windows still open when the input
     ends stay in state until later data moves the watermark past them.
     """
     work = _work(spark, "sliding_item_counts_stream", work_dir)
