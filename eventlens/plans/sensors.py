@@ -21,6 +21,10 @@ from eventlens.sources.tables import read_table
 ALERT_MS = 1_000
 TIMER_DELAY_MS = 10_000
 
+# Temperatures are summed as exact decimals, so averages do not depend on the
+# order in which partial sums are combined; the total is divided once, in double.
+EXACT_SUM = "decimal(38,10)"
+
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_readings")
@@ -48,11 +52,12 @@ def sensor_running_stats(
 ) -> DataFrame:
     """Per-sensor running count, average, minimum and maximum at every reading."""
     scanned = running_aggregates(
-        usable(readings(spark, tables_dir)),
+        usable(readings(spark, tables_dir)).withColumn(
+            "_temp", F.col("temperature").cast(EXACT_SUM)),
         ["ts_ms", "reading_id"],
         {
             "n": ("count", "temperature"),
-            "_sum": ("sum", "temperature"),
+            "_sum": ("sum", "_temp"),
             "min_temp": ("min", "temperature"),
             "max_temp": ("max", "temperature"),
         },
@@ -62,7 +67,7 @@ def sensor_running_stats(
     )
     return scanned.select(
         "reading_id", "sensor_id", "n",
-        (F.col("_sum") / F.col("n")).alias("avg_temp"), "min_temp", "max_temp",
+        (F.col("_sum").cast("double") / F.col("n")).alias("avg_temp"), "min_temp", "max_temp",
     )
 
 
@@ -116,12 +121,14 @@ def sensor_timer_average(
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Per sensor, the cumulative average temperature emitted by a re-arming timer."""
+    good = usable(readings(spark, tables_dir)).withColumn(
+        "_temp", F.col("temperature").cast(EXACT_SUM))
     fired = timer_totals(
-        usable(readings(spark, tables_dir)), ["sensor_id"], "ts_ms", "reading_id",
-        "temperature", delay_ms, distinct_on=["reading_id"], bucket_rows=bucket_rows,
+        good, ["sensor_id"], "ts_ms", "reading_id", "_temp", delay_ms,
+        distinct_on=["reading_id"], bucket_rows=bucket_rows,
     )
     return fired.select(
-        "sensor_id", "due_ms", "n", (F.col("total") / F.col("n")).alias("avg_temp")
+        "sensor_id", "due_ms", "n", (F.col("total").cast("double") / F.col("n")).alias("avg_temp")
     )
 
 

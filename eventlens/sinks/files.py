@@ -41,3 +41,20 @@ def write_text(
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Write a result table."""
     df.write.mode(mode).format(fmt).save(path)
+
+
+def stream_text(
+    df: DataFrame, text: Column | str, path: str, checkpoint: str, label: str | None = None
+):
+    """A streaming writer of one text line per row (``label> `` prefixed when labelled).
+
+    The file sink's commit log makes the output exactly-once across restarts.
+    Returns the ``DataStreamWriter``; start it with a trigger of your choice.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    return (
+        df.select(labelled(col, label).alias("value"))
+        .writeStream.format("text")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )

@@ -34,3 +34,18 @@ def numbered_lines(
     return spark.read.format(fmt).load(path).select(
         F.col(id_col).cast("bigint"), F.col("line").cast("string")
     )
+
+
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text lines arriving as files in ``folder``, as a stream of ``file, line`` rows.
+
+    This is the replayable form of a socket feed: producers drop files, the
+    stream picks up each new file once, and a checkpoint records which files
+    were read. Lines end at ``\\n`` only.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(
+        F.input_file_name().alias("file"), F.col("value").alias("line")
+    )

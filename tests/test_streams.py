@@ -135,3 +135,22 @@ def test_running_word_count_stream_restart(spark, sf01, scratch):
     _deliver(files[2:], target)
     got = jobs.running_word_count_stream(spark, tables, work_dir=work, max_files_per_trigger=1)
     assert rows_of(got) == rows_of(words.running_word_count(spark, tables))
+
+
+def test_text_line_stream_to_labelled_text_sink(spark, scratch):
+    from eventlens.sinks.files import stream_text
+    from eventlens.sources.text import line_stream
+    from eventlens.streaming.runner import run_available
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "a.txt"), "w") as fh:
+        fh.write("hello java\nhello world\r\n")
+    lines = line_stream(spark, inbox)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_available(stream_text(lines, "line", out, ck, label="in"))
+    with open(os.path.join(inbox, "b.txt"), "w") as fh:
+        fh.write("last line\n")
+    run_available(stream_text(lines, "line", out, ck, label="in"))
+    got = sorted(r.value for r in spark.read.option("lineSep", "\n").text(out).collect())
+    assert got == ["in> hello java", "in> hello world\r", "in> last line"]
