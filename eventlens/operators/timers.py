@@ -82,7 +82,7 @@ def timer_firings(
         return nxt, exit_due
 
     table_schema = T.StructType(key_fields + [
-        T.StructField("_chunk", T.LongType()), T.StructField("_cand", T.LongType()),
+        T.StructField("_chunk", T.LongType()), T.StructField("_until", T.LongType()),
         T.StructField("_exit", T.LongType()),
     ])
 
@@ -90,9 +90,14 @@ def timer_firings(
         t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
         _, exit_due = chain_links(t)
         stop = min(len(t), int(np.searchsorted(t, t[0] + delay, side="left")) + 1)
-        out = pdf.iloc[:stop][keys + ["_chunk"]].reset_index(drop=True)
-        out["_cand"] = t[:stop]
-        out["_exit"] = exit_due[:stop]
+        cand, ex = t[:stop], exit_due[:stop]
+        # Chains from neighbouring entry records merge quickly: keep one row per run
+        # of equal exits, holding the run's last entry time.
+        last_of_run = np.append(ex[1:] != ex[:-1], True)
+        out = pdf[keys].iloc[[0] * int(last_of_run.sum())].reset_index(drop=True)
+        out["_chunk"] = pdf["_chunk"].iloc[0]
+        out["_until"] = cand[last_of_run]
+        out["_exit"] = ex[last_of_run]
         return out
 
     def walk_whole(pdf: "pd.DataFrame") -> "pd.DataFrame":
@@ -112,20 +117,20 @@ def timer_firings(
 
     tables = chunked.groupBy(*keys, "_chunk").applyInPandas(transfer_table, table_schema)
     entry_schema = T.StructType(key_fields + [
-        T.StructField("_chunk", T.LongType()), T.StructField("_entry", T.LongType()),
+        T.StructField("_chunk", T.LongType()), T.StructField("_pending", T.LongType()),
     ])
 
     def compose(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        pdf = pdf.sort_values(["_chunk", "_cand"], ignore_index=True)
+        pdf = pdf.sort_values(["_chunk", "_until"], ignore_index=True)
         pending = None
         rows = []
         head = pdf.iloc[0][keys].tolist()
         for chunk, part in pdf.groupby("_chunk", sort=True):
-            cand = part["_cand"].to_numpy(dtype=np.int64)
+            until = part["_until"].to_numpy(dtype=np.int64)
             exits = part["_exit"].to_numpy(dtype=np.int64)
-            p = 0 if pending is None else int(np.searchsorted(cand, pending, side="left"))
-            if p < len(cand):
-                rows.append((*head, int(chunk), int(cand[p])))
+            p = 0 if pending is None else int(np.searchsorted(until, pending, side="left"))
+            if p < len(until):
+                rows.append((*head, int(chunk), pending))
                 pending = int(exits[p])
         return pd.DataFrame(rows, columns=entry_schema.fieldNames())
 
@@ -133,15 +138,16 @@ def timer_firings(
     on = [F.col(k).eqNullSafe(F.col(f"_e{i}")) for i, k in enumerate(keys)]
     with_entry = chunked.join(
         entries.select(*[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)],
-                       F.col("_chunk").alias("_echunk"), "_entry"),
+                       F.col("_chunk").alias("_echunk"), "_pending"),
         on=on + [F.col("_chunk") == F.col("_echunk")],
         how="inner",
-    ).select(*keys, "_chunk", "_t", "_entry")
+    ).select(*keys, "_chunk", "_t", "_pending")
 
     def emit(pdf: "pd.DataFrame") -> "pd.DataFrame":
         t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
         nxt, _ = chain_links(t)
-        i = int(np.searchsorted(t, int(pdf["_entry"].iloc[0]), side="left"))
+        pending = pdf["_pending"].iloc[0]
+        i = 0 if pd.isna(pending) else int(np.searchsorted(t, int(pending), side="left"))
         dues = []
         while i < len(t):
             dues.append(int(t[i]) + delay)
@@ -286,21 +292,27 @@ def rising_alerts(
         return out
 
     table_schema = T.StructType(key_fields + [
-        T.StructField("_chunk", T.LongType()), T.StructField("_pos", T.LongType()),
-        T.StructField("_ct", T.LongType()), T.StructField("_cdrop", T.BooleanType()),
-        T.StructField("_exit", T.LongType()),
+        T.StructField("_chunk", T.LongType()), T.StructField("_until", T.LongType()),
+        T.StructField("_exit", T.LongType()), T.StructField("_drop_t", T.LongType()),
     ])
 
     def transfer_table(pdf: "pd.DataFrame") -> "pd.DataFrame":
         t, rise, drop = sorted_steps(pdf)
         ex = exits(t, rise, drop)
         stop = min(len(t), int(np.searchsorted(t, t[0] + dur, side="left")) + 1)
-        out = pdf[keys].iloc[[0] * stop].reset_index(drop=True)
+        drops = np.flatnonzero(drop[:stop])
+        # An entering timer is settled at the first record at or after its due, or
+        # at the first drop, whichever comes first: records after that drop never are.
+        if len(drops):
+            stop = int(drops[0]) + 1
+        cand, cex = t[:stop], ex[:stop]
+        # Neighbouring entry records usually lead to the same exit: one row per run.
+        last_of_run = np.append(cex[1:] != cex[:-1], True)
+        out = pdf[keys].iloc[[0] * int(last_of_run.sum())].reset_index(drop=True)
         out["_chunk"] = pdf["_chunk"].iloc[0]
-        out["_pos"] = np.arange(stop, dtype=np.int64)
-        out["_ct"] = t[:stop]
-        out["_cdrop"] = drop[:stop]
-        out["_exit"] = [None if x == none else int(x) for x in ex[:stop]]
+        out["_until"] = cand[last_of_run]
+        out["_exit"] = [None if x == none else int(x) for x in cex[last_of_run]]
+        out["_drop_t"] = int(t[drops[0]]) if len(drops) else None
         return out
 
     def walk_whole(pdf: "pd.DataFrame") -> "pd.DataFrame":
@@ -326,32 +338,31 @@ def rising_alerts(
 
     tables = chunked.groupBy(*keys, "_chunk").applyInPandas(transfer_table, table_schema)
     entry_schema = T.StructType(key_fields + [
-        T.StructField("_chunk", T.LongType()), T.StructField("_start", T.LongType()),
+        T.StructField("_chunk", T.LongType()), T.StructField("_pending", T.LongType()),
         T.StructField("_fired", T.LongType()),
     ])
 
     def compose(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        pdf = pdf.sort_values(["_chunk", "_pos"], ignore_index=True)
+        pdf = pdf.sort_values(["_chunk", "_until"], ignore_index=True)
         head = pdf.iloc[0][keys].tolist()
         pending, rows = None, []
         for chunk, part in pdf.groupby("_chunk", sort=True):
-            ct = part["_ct"].to_numpy(dtype=np.int64)
-            cdrop = part["_cdrop"].to_numpy(dtype=bool)
+            until = part["_until"].to_numpy(dtype=np.int64)
             cexit = part["_exit"].tolist()
+            drop_t = part["_drop_t"].iloc[0]
             if pending is None:
-                rows.append((*head, int(chunk), 0, None))
-                pending = None if pd.isna(cexit[0]) else int(cexit[0])
-                continue
-            settled = None
-            for j in range(len(ct)):
-                if ct[j] >= pending or cdrop[j]:
-                    settled = j
-                    break
-            if settled is None:
-                continue
-            fired = pending if ct[settled] >= pending else None
-            rows.append((*head, int(chunk), int(settled), fired))
-            nxt = cexit[settled]
+                rows.append((*head, int(chunk), None, None))
+                nxt = cexit[0]
+            elif not pd.isna(drop_t) and int(drop_t) < pending:
+                # A drop comes before the due time: the entering timer is cancelled.
+                rows.append((*head, int(chunk), pending, None))
+                nxt = cexit[-1]
+            else:
+                p = int(np.searchsorted(until, pending, side="left"))
+                if p >= len(until):
+                    continue
+                rows.append((*head, int(chunk), pending, pending))
+                nxt = cexit[p]
             pending = None if pd.isna(nxt) else int(nxt)
         if pending is not None:
             rows.append((*head, None, None, pending))
@@ -363,15 +374,22 @@ def rising_alerts(
     on = [F.col(k).eqNullSafe(F.col(f"_e{i}")) for i, k in enumerate(keys)]
     with_start = chunked.join(
         starts.select(*[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)],
-                      F.col("_chunk").alias("_echunk"), "_start"),
+                      F.col("_chunk").alias("_echunk"), "_pending"),
         on=on + [F.col("_chunk") == F.col("_echunk")],
         how="inner",
-    ).select(*keys, "_chunk", "_t", "_i", "_rise", "_drop", "_start")
+    ).select(*keys, "_chunk", "_t", "_i", "_rise", "_drop", "_pending")
 
     def emit(pdf: "pd.DataFrame") -> "pd.DataFrame":
         t, rise, drop = sorted_steps(pdf)
         next_drop, reach = settle_points(t, drop)
-        i, n, fires = int(pdf["_start"].iloc[0]), len(t), []
+        n, fires = len(t), []
+        pending = pdf["_pending"].iloc[0]
+        if pd.isna(pending):
+            i = 0
+        else:
+            # Start where the entering timer was settled (its firing is emitted by the
+            # composition step), with no timer pending.
+            i = int(min(np.searchsorted(t, int(pending), side="left"), next_drop[0]))
         while i < n:
             if not rise[i]:
                 i += 1
