@@ -55,7 +55,8 @@ def parse_behavior_lines(lines: DataFrame, fail_fast: bool = False) -> DataFrame
     time_ok = (
         secs_text.rlike(SIGNED_DIGITS)
         & secs.isNotNull()
-        & (F.abs(secs) <= F.lit(MAX_EPOCH_SECONDS))
+        # A range test, not abs(): the smallest 64-bit value has no absolute value.
+        & secs.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     )
     out = (
         lines.withColumn("_f", fields)

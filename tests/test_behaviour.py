@@ -41,6 +41,9 @@ def test_parse_golden_cases(spark):
             (9, "u1,A,c1,pv,99999999999999"),
             (10, "u1,A,c1,pv,-9223372036854"),
             (11, ",,,,7,,"),
+            (12, "u1,A,c1,pv,-9223372036854775808"),
+            (13, "u1,A,c1,pv,+0000000000000000000000000000001"),
+            (14, "u1,A,c1,pv,12\n"),
         ],
         "line_no bigint, line string",
     )
@@ -54,6 +57,9 @@ def test_parse_golden_cases(spark):
     assert parsed[7]["reason"] is None and parsed[7]["category_id"] == ""
     assert parsed[10]["reason"] is None
     assert parsed[11]["reason"] is None and parsed[11]["user_id"] == ""
+    assert parsed[12]["reason"] == "time"
+    assert parsed[13]["reason"] is None and parsed[13]["ts"] == 1
+    assert parsed[14]["reason"] == "time"
 
 
 def test_fail_fast_stops_at_invalid_line(spark):
