@@ -122,7 +122,7 @@ def sensor_alerts_job(
         alerts = rising_alerts(good, ["sensor_id"], "ts_ms", "reading_id", "temperature",
                                duration_ms, distinct_on=["reading_id"])
     else:
-        alerts = above_baseline_alerts(good.dropDuplicates(["reading_id"]), ["sensor_id"],
+        alerts = above_baseline_alerts(good.distinct(), ["sensor_id"],
                                        "ts_ms", "reading_id", "temperature", duration_ms)
     write_text(alerts.orderBy("sensor_id", "alert_ms"),
                F.concat_ws(",", "sensor_id", F.col("alert_ms").cast("string")), output)

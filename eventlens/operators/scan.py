@@ -25,8 +25,9 @@ Supported aggregate kinds: ``sum``, ``count`` (non-null values), ``min``,
 counts) or exclusive (``exclusive=True``: only earlier rows) for sum, count,
 min and max.
 
-Optionally ``distinct_on`` removes repeated records (redeliveries that are full
-copies) inside the same partitioning, so de-duplication costs no extra shuffle.
+Optionally ``distinct_on`` (the record id) marks input whose repeated records
+are full copies; they are removed inside the same partitioning, so
+de-duplication costs no extra shuffle.
 """
 
 from __future__ import annotations
@@ -108,7 +109,10 @@ def running_aggregates(
     part = ([_K] if keys else []) + [_B]
     data = data.repartition(*[F.col(c) for c in part])
     if distinct_on:
-        data = data.dropDuplicates(part + [c for c in distinct_on if c not in part])
+        # Redeliveries are full copies of a record, so removing exact copies keeps one
+        # row per id; unlike keeping the first of each id it is a plain hash aggregate
+        # and gives the same rows on every run.
+        data = data.distinct()
     rows = data
 
     w_local = Window.partitionBy(*part).orderBy(*order)
@@ -157,9 +161,10 @@ def running_aggregates(
         elif kind == "next":
             totals.append(F.min_by(F.struct(c.alias("v")), order_struct).alias(f"_t_{name}"))
     # Grouping by the partitioning columns needs no new shuffle. Touching every
-    # column keeps this branch's input identical to the window's, so Spark
-    # reuses one exchange for both instead of computing the rows twice.
-    everything = F.first(F.struct(*[F.col(c) for c in rows.columns])).alias("_all")
+    # column (with a hash aggregate, which needs no sort) keeps this branch's
+    # input identical to the window's, so Spark reuses one exchange for both
+    # instead of computing the rows twice.
+    everything = F.max(F.xxhash64(*[F.col(c) for c in rows.columns])).alias("_all")
     bucket_totals = rows.groupBy(*part).agg(*totals, everything).where(F.col("_all").isNotNull())
     w_b = Window.partitionBy(*part[:-1]).orderBy(_B)
     earlier = w_b.rowsBetween(Window.unboundedPreceding, -1)

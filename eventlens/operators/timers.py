@@ -65,7 +65,7 @@ def timer_firings(
     keys = list(keys)
     records = df.select(*keys, time_col, *([id_col] if distinct_on else []))
     if distinct_on:
-        records = records.dropDuplicates(list(distinct_on))
+        records = records.distinct()
     records = records.select(*keys, F.col(time_col).alias("_t"))
     chunk, chunks = order_buckets_counted(records, "_t", bucket_rows)
     chunked = records.withColumn("_chunk", chunk)
@@ -176,7 +176,7 @@ def timer_totals(
     """
     records = df.select(*keys, time_col, id_col, value_col)
     if distinct_on:
-        records = records.dropDuplicates(list(distinct_on))
+        records = records.distinct()
     fires = timer_firings(records, keys, time_col, id_col, delay_ms, bucket_rows=bucket_rows)
     value_type = records.schema[value_col].dataType
     events = records.select(

@@ -99,7 +99,7 @@ def hot_urls(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
         clicks(spark, tables_dir)
         .where(F.col("url").isNotNull())
         .select("click_id", "url", "ts_ms")
-        .dropDuplicates(["click_id"])
+        .distinct()
     )
     counts = sliding_counts(feed, F.col("ts_ms"), ["url"], HOUR_MS, FIVE_MINUTES_MS, "clicks")
     ranked = top_n(counts, ["window_start"], "clicks", ["url"], n)

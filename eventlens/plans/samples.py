@@ -136,7 +136,7 @@ def channel_rolling_fold(
 
     base = (
         samples(spark, tables_dir)
-        .dropDuplicates(["sample_id"])
+        .distinct()
         .select("sample_id", "channel", F.col("value").alias("total"),
                 F.lit(1).cast("bigint").alias("n"), F.col("value").alias("max_value"))
     )

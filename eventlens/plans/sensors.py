@@ -110,7 +110,7 @@ def sensor_above_baseline_alerts(
     spark: SparkSession, tables_dir: str, duration_ms: int = ALERT_MS
 ) -> DataFrame:
     """An alert ``duration_ms`` after every reading above the sensor's first reading."""
-    good = usable(readings(spark, tables_dir)).dropDuplicates(["reading_id"])
+    good = usable(readings(spark, tables_dir)).distinct()
     return above_baseline_alerts(
         good, ["sensor_id"], "ts_ms", "reading_id", "temperature", duration_ms
     )
@@ -144,6 +144,6 @@ def rising_alerts_by_processor(
     from eventlens.operators.keyed import keyed_process
     from eventlens.streaming.stateful import RisingAlert
 
-    good = usable(readings(spark, tables_dir)).dropDuplicates(["reading_id"])
+    good = usable(readings(spark, tables_dir)).distinct()
     processor = RisingAlert("ts_ms", "temperature", "sensor_id", duration_ms)
     return keyed_process(good, ["sensor_id"], ["ts_ms", "reading_id"], processor)
