@@ -154,3 +154,53 @@ def test_text_line_stream_to_labelled_text_sink(spark, scratch):
     run_available(stream_text(lines, "line", out, ck, label="in"))
     got = sorted(r.value for r in spark.read.option("lineSep", "\n").text(out).collect())
     assert got == ["in> hello java", "in> hello world\r", "in> last line"]
+
+
+def _stream_folder(spark, scratch, table, rows, schema, parts):
+    folder = os.path.join(scratch, "tables", f"{table}.parquet")
+    os.makedirs(folder)
+    size = (len(rows) + parts - 1) // parts
+    for i in range(parts):
+        chunk = spark.createDataFrame(rows[i * size:(i + 1) * size], schema)
+        staged = os.path.join(scratch, "staged", f"{table}-{i}")
+        chunk.coalesce(1).write.parquet(staged)
+        files = glob.glob(os.path.join(staged, "part-*.parquet"))
+        _deliver(files, folder)
+    return os.path.join(scratch, "tables")
+
+
+def test_event_time_streams_match_batch_on_ordered_input(spark, scratch):
+    from eventlens.plans import sensors as sensor_jobs
+
+    # Made-up readings in time order; the last sensor's reading lies a day later,
+    # moving the watermark past every pending timer.
+    rows, rid = [], 1
+    for sensor, temps in [("s1", [1, 2, 3, 3, 4, 2, 5]), ("s2", [5, 4, 6, 7, 7, 1])]:
+        for k, temp in enumerate(temps):
+            rows.append((rid, sensor, float(temp), 1_000_000 + k * 400 + (sensor == "s2")))
+            rid += 1
+    rows.sort(key=lambda r: r[3])
+    rows.append((rid, "later", 1.0, 1_000_000 + 86_400_000))
+    tables = _stream_folder(
+        spark, scratch, "sensor_readings", rows,
+        "reading_id long, sensor_id string, temperature double, ts_ms long", parts=3,
+    )
+    streamed = jobs.sensor_rising_alerts_stream(spark, tables, max_files_per_trigger=1)
+    batch = sensor_jobs.sensor_rising_alerts(spark, tables)
+    assert batch.count() > 0
+    assert rows_of(streamed) == rows_of(batch)
+
+
+def test_timer_average_stream_matches_batch_on_ordered_input(spark, scratch):
+    # Made-up samples in time order, with a far later sample on another channel.
+    rows = [(i + 1, "a" if i % 3 else "b", (i * 37) % 100, 1_000_000 + i * 4_000)
+            for i in range(30)]
+    rows.append((31, "later", 1, 1_000_000 + 86_400_000))
+    tables = _stream_folder(
+        spark, scratch, "int_samples", rows,
+        "sample_id long, channel string, value int, ts_ms long", parts=3,
+    )
+    streamed = jobs.channel_timer_average_stream(spark, tables, max_files_per_trigger=1)
+    batch = samples.channel_timer_average(spark, tables).where("channel != 'later'")
+    assert batch.count() > 0
+    assert rows_of(streamed.where("channel != 'later'")) == rows_of(batch)
