@@ -3,12 +3,13 @@
 Two texts link when the Jaccard similarity of their shingle sets is at least
 ``MIN_PERCENT`` per cent, and every text gets the least id that links reach.
 
-All shingles have one global order: rare ones first, by hash, then those found
-in many texts, by how common they are. A text whose similarity reaches the
-limit shares a shingle with its partner among the first fifth of its own in
-this order, so only those are shuffled. Overlaps of candidate pairs are counted
-by vertical partitioning: the order is cut into ``FRAGMENTS`` pieces, each pair's
-overlap is counted in every piece apart, and the counts are summed per pair.
+All shingles have one global order, rare ones first: those found in many texts
+come last, and of the others the longest come first, because unrelated texts
+share only short ones, made of common words. A text whose similarity reaches
+the limit shares a shingle with its partner among the first fifth of its own
+in this order, so only those are shuffled, once for all equal sets. Overlaps of candidate pairs are counted
+by vertical partitioning: the order is cut into fragments, each pair's
+overlap is counted in every fragment apart, and the counts are summed per pair.
 
 Not all pairs of a group of copies are compared. First every text is compared
 with one leader of each shingle list it is in, the text least changed before
@@ -37,7 +38,8 @@ from eventlens.llm.components import connected_components
 
 SHINGLE = 5
 MIN_PERCENT = 80
-FRAGMENTS = 4
+#: Bytes in a shingle's words at which the global order is cut into fragments.
+FRAGMENT_LENGTHS = (18, 22, 27)
 #: Cells for counting common shingles; a task reports those that hold over one in ``COMMON`` of its texts.
 CELL_BITS = 20
 COMMON = 500
@@ -46,10 +48,10 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words, kept until there are a million."""
+    """64-bit hashes of words, kept until there are half a million."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 500_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -59,46 +61,48 @@ _WORDS = _WordHashes()
 
 
 def shingles(text: str | None) -> np.ndarray:
-    """The distinct shingle hashes of a text, sorted."""
+    """The distinct shingles of a text, longest first: eight bits of length, then 56 bits of hash."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE, len(words))
     count = len(words) - width + 1
-    mixed = np.full(count, width, np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    mixed, size = np.full(count, width, np.uint64), np.zeros(count, np.int64)
     for k in range(width):
         mixed += hashes[k:k + count] * _FACTORS[k]
+        size += lengths[k:k + count]
     mixed ^= mixed >> np.uint64(31)
     mixed *= _FACTORS[0]
     mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return np.unique((255 - np.minimum(size, 255)).astype(np.uint64) << np.uint64(56) | mixed >> np.uint64(8))
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text with its set's size and digest, then a row for each common cell of this task's texts."""
-    cells, texts = np.zeros(1 << CELL_BITS, np.int64), 0
+def _cells(found: np.ndarray) -> np.ndarray:
+    return (found & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
+
+
+def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``cell`` and ``times`` of the cells that over one in ``COMMON`` of this task's texts fall into."""
+    cells, texts, held = np.zeros(1 << CELL_BITS, np.int64), 0, []
     for batch in batches:
-        sizes, digests = [], []
         for text in batch["text"]:
-            found = shingles(text.as_py())
-            np.add.at(cells, (found >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
-            sizes.append(len(found))
-            digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-        texts += len(sizes)
-        none = pa.nulls(len(sizes), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), none, none],
-            ["doc_id", "n_shingles", "digest", "cell", "times"])
-    common = np.flatnonzero(cells > max(8, texts / COMMON))
-    none = pa.nulls(len(common), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, pa.nulls(len(common), pa.binary()), pa.array(common), pa.array(cells[common])],
-                                     ["doc_id", "n_shingles", "digest", "cell", "times"])
+            held.append(_cells(shingles(text.as_py())))
+            texts += 1
+            if len(held) == 2000:
+                cells += np.bincount(np.concatenate(held), minlength=len(cells))
+                held = []
+    cells += np.bincount(np.concatenate([np.empty(0, np.int64), *held]), minlength=len(cells))
+    # By chance, cells hold the same number of shingles each, give or take its root.
+    mean = cells.mean()
+    common = np.flatnonzero(cells > mean + 6 * mean**0.5 + max(8, texts / COMMON))
+    yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(cells[common])], ["cell", "times"])
 
 
 def _ordered(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A sorted set in the global order."""
-    common = weights[(found >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+    common = weights[_cells(found)]
     return found[np.lexsort((found, common))] if common.any() else found
 
 
@@ -113,46 +117,35 @@ class _SetReader:
     def __init__(self, common: dict[int, int]):
         self.common = common
 
-    def _sets(self, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    def _sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
         weights = np.zeros(1 << CELL_BITS, np.int64)
         weights[list(self.common)] = list(self.common.values())
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            found = shingles(text.as_py())
-            if len(found):
-                yield doc_id, _ordered(found, weights)
+        for batch in batches:
+            yield batch["doc_id"].to_pylist(), [_ordered(shingles(text.as_py()), weights) for text in batch["text"]]
 
     def firsts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``shingle``, ``doc_id``, ``place`` and ``size`` for the first shingles of each set."""
-        for batch in batches:
-            ids, sizes, cuts, parts = [], [], [], [np.empty(0, np.uint64)]
-            for doc_id, ordered in self._sets(batch):
-                ids.append(doc_id)
-                sizes.append(len(ordered))
-                cuts.append(_cut(len(ordered)))
-                parts.append(ordered[:cuts[-1]])
-            places = np.concatenate([np.empty(0, np.int32), *(np.arange(c, dtype=np.int32) for c in cuts)])
+        """``doc_id``, ``size``, ``digest`` and ``firsts``, the first shingles, of each set."""
+        for ids, sets in self._sets(batches):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), cuts)),
-                 pa.array(places), pa.array(np.repeat(np.array(sizes, np.int32), cuts))],
-                ["shingle", "doc_id", "place", "size"])
+                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
+                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                 pa.array([s[:_cut(len(s))].view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "size", "digest", "firsts"])
 
     def fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``doc_id``, ``fragment`` and ``shingles``: each set, cut where the global order is cut.
-
-        The rare part of the order goes by hash, so equal ranges of hashes hold about as many shingles each; the
-        common part is cut in the same way.
-        """
-        for batch in batches:
-            rows = [(doc_id, k, part.view(np.int64)) for doc_id, ordered in self._sets(batch)
-                    for k, part in enumerate(self._pieces(ordered)) if len(part)]
+        """``class``, ``fragment`` and ``shingles``: each set, cut where the global order is cut."""
+        for ids, sets in self._sets(batches):
+            rows = [(doc_id, k, part.view(np.int64)) for doc_id, found in zip(ids, sets)
+                    for k, part in enumerate(self._pieces(found)) if len(part)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
-                 pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["doc_id", "fragment", "shingles"])
+                 pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["class", "fragment", "shingles"])
 
     @staticmethod
-    def _pieces(ordered: np.ndarray) -> list[np.ndarray]:
-        piece = (ordered >> np.uint64(62)).astype(np.int64) * FRAGMENTS // 4
-        return [ordered[piece == k] for k in range(FRAGMENTS)]
+    def _pieces(found: np.ndarray) -> list[np.ndarray]:
+        """The set in pieces between fixed lengths of shingles, which are fixed places of the global order."""
+        bounds = np.searchsorted(np.array(FRAGMENT_LENGTHS), (255 - (found >> np.uint64(56))).astype(np.int64))
+        return [found[bounds == k] for k in range(len(FRAGMENT_LENGTHS) + 1)]
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -163,8 +156,8 @@ def _may_link(a: str, b: str) -> Column:
 
 def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """The candidate pairs (``a``, ``b``, and the sum ``sizes`` of their sets') whose similarity reaches the limit."""
-    one = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("ours"))
-    other = fragments.select(F.col("doc_id").alias("b"), "fragment", F.col("shingles").alias("theirs"))
+    one = fragments.select(F.col("class").alias("a"), "fragment", F.col("shingles").alias("ours"))
+    other = fragments.select(F.col("class").alias("b"), "fragment", F.col("shingles").alias("theirs"))
     partial = pairs.join(one, "a").join(other, ["b", "fragment"]).select(
         "a", "b", "sizes", F.size(F.array_intersect("ours", "theirs")).alias("shared"))
     summed = partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
@@ -180,32 +173,25 @@ def _labelled(lists: DataFrame, edges: DataFrame) -> DataFrame:
 def find_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``)."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = settled(texts.mapInArrow(
-        _described, "doc_id long, n_shingles long, digest binary, cell long, times long"))
-    rows = described.where(F.col("cell").isNull()).select("doc_id", "n_shingles", "digest")
-    known = rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    # Each task reports at most COMMON cells for each shingle of an average text, and there are 2**CELL_BITS cells.
-    common = {r["cell"]: r["times"] for r in described.where(F.col("cell").isNotNull()).groupBy("cell").agg(
-        F.sum("times").alias("times")).collect()}
-    reader = _SetReader(common)
-
-    classes = settled(known.groupBy("digest").agg(F.min("doc_id").alias("class")))
-    members = settled(known.join(classes, "digest").select("doc_id", "class").distinct())
-    firsts = texts.where(F.col("doc_id").isNotNull()).mapInArrow(reader.firsts, "shingle long, doc_id long, place int, size int")
-    shared = firsts.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where(
-        F.col("least") != F.col("most")).select("shingle")
-    in_lists = firsts.join(settled(shared), "shingle").join(members, "doc_id").select("shingle", "class", "place", "size").distinct()
-    lists = settled(in_lists)
+    # At most 2**CELL_BITS rows, and in practice the few cells of phrases that recur.
+    cells = texts.select("text").mapInArrow(_common_cells, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times"))
+    reader = _SetReader({r["cell"]: r["times"] for r in cells.collect()})
+
+    sets = settled(texts.mapInArrow(reader.firsts, "doc_id long, size int, digest binary, firsts array<long>"))
+    known = sets.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+    classes = known.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "firsts")).alias("c"))
+    places = classes.select(F.col("c.doc_id").alias("class"), F.col("c.size").alias("size"), F.posexplode("c.firsts").alias("place", "shingle"))
+    shared = settled(places.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
+        F.col("least") != F.col("most")).select("shingle"))
+    lists = settled(places.join(shared, "shingle"))
     leaders = settled(lists.groupBy("shingle").agg(
-        F.min(F.struct("place", "size", "class")).alias("leader"), F.count(F.lit(1)).alias("length")).where(
-        F.col("length") > 1).drop("length"))
+        F.min(F.struct("place", "size", "class")).alias("leader")))
 
     own = F.struct("class", "place", "size")
     led = lists.select("shingle", "class", own.alias("member")).join(leaders, "shingle")
     to_leader = _pairs(led.where(_may_link("member", "leader")), "member", "leader")
-    wanted = lists.join(leaders, "shingle", "left_semi").select("class").distinct()
-    fragments = settled(_chosen(texts, settled(wanted)).mapInArrow(
-        reader.fragments, "doc_id long, fragment int, shingles array<long>").dropDuplicates(["doc_id", "fragment"]))
+    fragments = settled(_chosen(texts, settled(lists.select("class").distinct())).mapInArrow(
+        reader.fragments, "class long, fragment int, shingles array<long>").dropDuplicates(["class", "fragment"]))
     found = settled(_links(to_leader, fragments))
 
     labelled = settled(_labelled(lists, found))
@@ -217,10 +203,12 @@ def find_groups(docs: DataFrame) -> DataFrame:
     apart = one.join(other, "shingle").where((F.col("its") != F.col("theirs")) & _may_link("stray", "member"))
     more = settled(_links(_pairs(apart, "stray", "member"), fragments))
 
-    links = found.unionByName(more).unionByName(members.select(F.col("doc_id").alias("a"), F.col("class").alias("b")))
+    least = known.groupBy("digest").agg(F.min("doc_id").alias("b"))
+    copies = known.select(F.col("doc_id").alias("a"), "digest").join(least, "digest").select("a", "b")
+    links = found.unionByName(more).unionByName(copies)
     component = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "component_id"})
-    return rows.join(component, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(component, "doc_id", "left").select(
+        "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _pairs(joined: DataFrame, one: str, other: str) -> DataFrame:
