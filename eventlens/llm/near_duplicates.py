@@ -154,8 +154,12 @@ def _may_link(a: str, b: str) -> Column:
     return (100 + MIN_PERCENT) * rest >= MIN_PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, reader: _SetReader) -> DataFrame:
     """The candidate pairs (``a``, ``b``, and the sum ``sizes`` of their sets') whose similarity reaches the limit."""
+    pairs = settled(pairs)
+    wanted = settled(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
+    fragments = settled(_chosen(texts, wanted).mapInArrow(
+        reader.fragments, "class long, fragment int, shingles array<long>").dropDuplicates(["class", "fragment"]))
     one = fragments.select(F.col("class").alias("a"), "fragment", F.col("shingles").alias("ours"))
     other = fragments.select(F.col("class").alias("b"), "fragment", F.col("shingles").alias("theirs"))
     partial = pairs.join(one, "a").join(other, ["b", "fragment"]).select(
@@ -190,9 +194,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     own = F.struct("class", "place", "size")
     led = lists.select("shingle", "class", own.alias("member")).join(leaders, "shingle")
     to_leader = _pairs(led.where(_may_link("member", "leader")), "member", "leader")
-    fragments = settled(_chosen(texts, settled(lists.select("class").distinct())).mapInArrow(
-        reader.fragments, "class long, fragment int, shingles array<long>").dropDuplicates(["class", "fragment"]))
-    found = settled(_links(to_leader, fragments))
+    found = settled(_links(to_leader, texts, reader))
 
     labelled = settled(_labelled(lists, found))
     heads = leaders.join(labelled.select(F.col("shingle"), F.struct("place", "size", "class").alias("leader"), F.col(
@@ -201,7 +203,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     one = strays.select("shingle", own.alias("stray"), F.col("component").alias("its"))
     other = labelled.select("shingle", own.alias("member"), F.col("component").alias("theirs"))
     apart = one.join(other, "shingle").where((F.col("its") != F.col("theirs")) & _may_link("stray", "member"))
-    more = settled(_links(_pairs(apart, "stray", "member"), fragments))
+    more = settled(_links(_pairs(apart, "stray", "member"), texts, reader))
 
     least = known.groupBy("digest").agg(F.min("doc_id").alias("b"))
     copies = known.select(F.col("doc_id").alias("a"), "digest").join(least, "digest").select("a", "b")
