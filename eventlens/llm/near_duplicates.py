@@ -7,7 +7,8 @@ All shingles have one global order, rare ones first: those found in many texts
 come last, and of the others the longest come first, because unrelated texts
 share only short ones, made of common words. A text whose similarity reaches
 the limit shares a shingle with its partner among the first fifth of its own
-in this order, so only those are shuffled, once for all equal sets. Overlaps of candidate pairs are counted
+in this order, so only those are shuffled, once for all equal sets. Candidate
+pairs whose bit maps are too far apart are dropped. Overlaps of candidate pairs are counted
 by vertical partitioning: the order is cut into fragments, each pair's
 overlap is counted in every fragment apart, and the counts are summed per pair.
 
@@ -44,39 +45,61 @@ FRAGMENT_LENGTHS = (18, 22, 27)
 CELL_BITS = 20
 COMMON = 500
 MAX_BROADCAST_IDS = 1_000_000
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+#: Longs in a set's bit map.
+BIT_WORDS = 16
 
+_FACTOR, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
+#: A random value for each byte, the same for A-Z as for a-z, and what marks the first byte of a word.
+_BYTES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 257, np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
-class _WordHashes(dict):
-    """64-bit hashes of words, kept until there are half a million."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+class _Powers:
+    """Powers of the hash's factor and of its inverse, modulo 2**64, as far as the longest text so far needs them."""
 
+    up = down = np.ones(1, np.uint64)
 
-_WORDS = _WordHashes()
+    @classmethod
+    def reach(cls, length: int) -> None:
+        if length > len(cls.up):
+            size = 2 * length
+            powers = lambda factor: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, factor, np.uint64)]))
+            cls.up, cls.down = powers(_FACTOR), powers(_INVERSE)
 
 
 def shingles(text: str | None) -> np.ndarray:
-    """The distinct shingles of a text, longest first: eight bits of length, then 56 bits of hash."""
-    words = (text or "").encode().lower().split()
-    if not words:
+    """The distinct shingles of a text, longest first: eight bits of length, then 56 bits of hash.
+
+    A shingle's hash is a polynomial in the bytes of its words, read off running sums over the whole text.
+    """
+    raw = np.frombuffer((text or "").encode(), np.uint8)
+    space = _SPACE[raw]
+    inside = ~space
+    first = inside.copy()
+    first[1:] &= space[:-1]
+    starts = np.flatnonzero(first[inside])
+    if not len(starts):
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE, len(words))
-    count = len(words) - width + 1
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    mixed, size = np.full(count, width, np.uint64), np.zeros(count, np.int64)
-    for k in range(width):
-        mixed += hashes[k:k + count] * _FACTORS[k]
-        size += lengths[k:k + count]
+    values = _BYTES[raw[inside]]
+    values[starts] += _BYTES[256]
+    _Powers.reach(len(values))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _Powers.up[:len(values)])])
+    width = min(SHINGLE, len(starts))
+    ends = np.append(starts[1:], len(values))[width - 1:]
+    starts = starts[:len(ends)]
+    mixed = (sums[ends] - sums[starts]) * _Powers.down[starts]
     mixed ^= mixed >> np.uint64(31)
-    mixed *= _FACTORS[0]
+    mixed *= np.uint64(_FACTOR)
     mixed ^= mixed >> np.uint64(29)
-    return np.unique((255 - np.minimum(size, 255)).astype(np.uint64) << np.uint64(56) | mixed >> np.uint64(8))
+    length = (255 - np.minimum(ends - starts, 255)).astype(np.uint64)
+    return np.unique(length << np.uint64(56) | mixed >> np.uint64(8))
+
+
+def _bits(found: np.ndarray) -> np.ndarray:
+    """A bit map that each shingle of the set flips one bit of; two maps differ in no more bits than the sets in shingles."""
+    flips = np.bincount((found >> np.uint64(20) & np.uint64(64 * BIT_WORDS - 1)).astype(np.int64), minlength=64 * BIT_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
 def _cells(found: np.ndarray) -> np.ndarray:
@@ -124,13 +147,14 @@ class _SetReader:
             yield batch["doc_id"].to_pylist(), [_ordered(shingles(text.as_py()), weights) for text in batch["text"]]
 
     def firsts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``doc_id``, ``size``, ``digest`` and ``firsts``, the first shingles, of each set."""
+        """``doc_id``, ``size``, ``digest``, ``bits`` and ``firsts``, the first shingles, of each set."""
         for ids, sets in self._sets(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                 pa.array([_bits(s) for s in sets], pa.list_(pa.int64())),
                  pa.array([s[:_cut(len(s))].view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "size", "digest", "firsts"])
+                ["doc_id", "size", "digest", "bits", "firsts"])
 
     def fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``class``, ``fragment`` and ``shingles``: each set, cut where the global order is cut."""
@@ -154,9 +178,17 @@ def _may_link(a: str, b: str) -> Column:
     return (100 + MIN_PERCENT) * rest >= MIN_PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, reader: _SetReader) -> DataFrame:
+def _near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose bit maps differ in no more places than sets that reach the limit may."""
+    bits = lambda name, held: classes.select(F.col("class").alias(name), F.col("bits").alias(held)).dropDuplicates([name])
+    joined = pairs.join(bits("a", "ours"), "a").join(bits("b", "theirs"), "b")
+    apart = F.aggregate(F.zip_with("ours", "theirs", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return joined.where((100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * F.col("sizes")).select("a", "b", "sizes")
+
+
+def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, reader: _SetReader) -> DataFrame:
     """The candidate pairs (``a``, ``b``, and the sum ``sizes`` of their sets') whose similarity reaches the limit."""
-    pairs = settled(pairs)
+    pairs = settled(_near(pairs, classes))
     wanted = settled(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
     fragments = settled(_chosen(texts, wanted).mapInArrow(
         reader.fragments, "class long, fragment int, shingles array<long>").dropDuplicates(["class", "fragment"]))
@@ -181,10 +213,11 @@ def find_groups(docs: DataFrame) -> DataFrame:
     cells = texts.select("text").mapInArrow(_common_cells, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times"))
     reader = _SetReader({r["cell"]: r["times"] for r in cells.collect()})
 
-    sets = settled(texts.mapInArrow(reader.firsts, "doc_id long, size int, digest binary, firsts array<long>"))
+    sets = settled(texts.mapInArrow(reader.firsts, "doc_id long, size int, digest binary, bits array<long>, firsts array<long>"))
     known = sets.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    classes = known.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "firsts")).alias("c"))
-    places = classes.select(F.col("c.doc_id").alias("class"), F.col("c.size").alias("size"), F.posexplode("c.firsts").alias("place", "shingle"))
+    classes = settled(known.groupBy("digest").agg(F.min(F.struct(
+        F.col("doc_id").alias("class"), "size", "bits", "firsts")).alias("c")).select("digest", "c.*"))
+    places = classes.select("class", "size", F.posexplode("firsts").alias("place", "shingle"))
     shared = settled(places.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
         F.col("least") != F.col("most")).select("shingle"))
     lists = settled(places.join(shared, "shingle"))
@@ -194,7 +227,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     own = F.struct("class", "place", "size")
     led = lists.select("shingle", "class", own.alias("member")).join(leaders, "shingle")
     to_leader = _pairs(led.where(_may_link("member", "leader")), "member", "leader")
-    found = settled(_links(to_leader, texts, reader))
+    found = settled(_links(to_leader, classes, texts, reader))
 
     labelled = settled(_labelled(lists, found))
     heads = leaders.join(labelled.select(F.col("shingle"), F.struct("place", "size", "class").alias("leader"), F.col(
@@ -203,10 +236,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     one = strays.select("shingle", own.alias("stray"), F.col("component").alias("its"))
     other = labelled.select("shingle", own.alias("member"), F.col("component").alias("theirs"))
     apart = one.join(other, "shingle").where((F.col("its") != F.col("theirs")) & _may_link("stray", "member"))
-    more = settled(_links(_pairs(apart, "stray", "member"), texts, reader))
+    more = settled(_links(_pairs(apart, "stray", "member"), classes, texts, reader))
 
-    least = known.groupBy("digest").agg(F.min("doc_id").alias("b"))
-    copies = known.select(F.col("doc_id").alias("a"), "digest").join(least, "digest").select("a", "b")
+    copies = known.select(F.col("doc_id").alias("a"), "digest").join(
+        classes.select("digest", F.col("class").alias("b")), "digest").select("a", "b")
     links = found.unionByName(more).unionByName(copies)
     component = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "component_id"})
     return sets.join(component, "doc_id", "left").select(
