@@ -67,9 +67,10 @@ class PairMerger:
         self.split = regex.compile(steps[0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.suffix: str = model["end_of_word_suffix"]
         characters = _byte_characters()
         self.inner = np.array([vocab[c] for c in characters], np.int64)
-        self.last = np.array([vocab[c + model["end_of_word_suffix"]] for c in characters], np.int64)
+        self.last = np.array([vocab[c + self.suffix] for c in characters], np.int64)
         self.names = {i: t for t, i in (vocab | self.special).items()}
 
     def _words(self, piece: str) -> list[str | int]:

@@ -55,7 +55,7 @@ _BYTES[65:91] = _BYTES[97:123]
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-class _Powers:
+class Powers:
     """Powers of the hash's factor and of its inverse, modulo 2**64, as far as the longest text so far needs them."""
 
     up = down = np.ones(1, np.uint64)
@@ -83,12 +83,12 @@ def shingles(text: str | None) -> np.ndarray:
         return np.empty(0, np.uint64)
     values = _BYTES[raw[inside]]
     values[starts] += _BYTES[256]
-    _Powers.reach(len(values))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _Powers.up[:len(values)])])
+    Powers.reach(len(values))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * Powers.up[:len(values)])])
     width = min(SHINGLE, len(starts))
     ends = np.append(starts[1:], len(values))[width - 1:]
     starts = starts[:len(ends)]
-    mixed = (sums[ends] - sums[starts]) * _Powers.down[starts]
+    mixed = (sums[ends] - sums[starts]) * Powers.down[starts]
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(_FACTOR)
     mixed ^= mixed >> np.uint64(29)
