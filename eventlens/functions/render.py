@@ -27,8 +27,10 @@ def utc_text(ts: Column, fraction: str = "trimmed") -> Column:
     least one digit kept; ``fraction='none'`` appends nothing.
     """
     us = F.unix_micros(ts)
-    days = F.floor(us / F.lit(MICROS_PER_DAY))
-    of_day = us - days * F.lit(MICROS_PER_DAY)
+    # Whole-number arithmetic that stays in range for the earliest and latest timestamps.
+    of_day = F.pmod(us, F.lit(MICROS_PER_DAY))
+    whole = F.call_function("div", us, F.lit(MICROS_PER_DAY))
+    days = whole - F.when((us < 0) & (of_day != 0), 1).otherwise(0)
     secs = F.floor(of_day / F.lit(1_000_000))
     date = F.date_from_unix_date(days.cast("int")).cast("string")
     clock = F.format_string(

@@ -1,9 +1,10 @@
 """Generic per-key operators with caller-supplied Python logic, on tables.
 
 ``keyed_reduce`` folds each key's records in order with a two-argument
-function and emits the fold after every record. The function must be
-associative (sums, minima, maxima, concatenations...), which lets the fold
-run as a bucketed prefix scan: each ``(key, order bucket)`` group is folded on
+function and emits the fold after every record. Any function will do: a key's
+records are walked in order by one task. A caller who declares the function
+associative (sums, minima, maxima, concatenations...) gets the same result from
+a bucketed prefix scan: each ``(key, order bucket)`` group is folded on
 its own, the bucket totals are folded per key into carries, and each row's
 result is ``fn(carry, local fold)``. No group is larger than a bucket, so a
 hot key is spread over many tasks.
@@ -32,6 +33,27 @@ from eventlens.operators.scan import DEFAULT_BUCKET_ROWS, order_buckets
 _B = "_reduce_bucket"
 
 
+def _walked_fold(
+    df: DataFrame, keys: list[str], order: list[str], values: list[str], acc_cols: list[str],
+    fn: Callable[[tuple, tuple], tuple],
+) -> DataFrame:
+    """The rolling fold of each key in one walk over sorted partitions, one batch in memory at a time."""
+    schema = T.StructType(df.schema.fields + [T.StructField(a, df.schema[c].dataType) for a, c in zip(acc_cols, values)])
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
+        for pdf in batches:
+            out = []
+            heads = pdf[keys].astype(object).where(pdf[keys].notna(), None)
+            for key, rec in zip(heads.itertuples(index=False, name=None), pdf[values].itertuples(index=False, name=None)):
+                acc = tuple(rec) if acc is None or key != current else tuple(fn(acc, tuple(rec)))
+                current = key
+                out.append(acc)
+            yield pd.concat([pdf, pd.DataFrame(out, columns=acc_cols, index=pdf.index)], axis=1)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(walk, schema)
+
+
 def keyed_reduce(
     df: DataFrame,
     keys: Sequence[str],
@@ -39,14 +61,18 @@ def keyed_reduce(
     value_cols: Sequence[str],
     fn: Callable[[tuple, tuple], tuple],
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    associative: bool = False,
 ) -> DataFrame:
     """Add ``<value>_acc`` columns: the ordered rolling fold of ``value_cols`` per key.
 
     ``fn(acc, value)`` takes and returns tuples of the value columns. The first
-    record of a key seeds its fold.
+    record of a key seeds its fold. With ``associative``, a key's records are
+    folded in buckets of about ``bucket_rows`` rows, by as many tasks.
     """
     keys, order, values = list(keys), list(order_by), list(value_cols)
     acc_cols = [f"{c}_acc" for c in values]
+    if not associative:
+        return _walked_fold(df, keys, order, values, acc_cols, fn)
     data = df.withColumn(_B, order_buckets(df, order[0], bucket_rows))
     base_fields = list(data.schema.fields)
     acc_fields = [T.StructField(a, data.schema[c].dataType) for a, c in zip(acc_cols, values)]

@@ -428,8 +428,11 @@ def above_baseline_alerts(
     baseline = df.groupBy(*keys).agg(
         F.min_by(F.col(value_col), F.struct(*[F.col(c) for c in order])).alias("_baseline")
     )
-    above = df.join(baseline, on=list(keys)).where(F.col(value_col) > F.col("_baseline"))
-    return above.select(*keys, (F.col(time_col) + F.lit(duration_ms)).alias("alert_ms")).distinct()
+    # One row for each key and time first: nothing after the join needs a key's rows together,
+    # so Spark can split a hot key's share of it.
+    highest = df.groupBy(*keys, time_col).agg(F.max(value_col).alias("_highest"))
+    above = highest.join(baseline, on=list(keys)).where(F.col("_highest") > F.col("_baseline"))
+    return above.select(*keys, (F.col(time_col) + F.lit(duration_ms)).alias("alert_ms"))
 
 
 def keyed_timer_notices(

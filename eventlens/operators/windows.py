@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 FIVE_MINUTES_MS = 300_000
+#: The latest and, negated, the earliest millisecond that a timestamp can hold.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
 
 def _panes(size_ms: int, slide_ms: int) -> int:
@@ -56,7 +58,8 @@ def panes_to_windows(
     A pane ``p`` belongs to the windows whose first pane is ``p - k + 1 .. p``
     with ``k = size / slide``. When ``first_pane_col`` is given, only windows
     whose first pane is at least that value are counted (used to leave out
-    windows already closed when an event arrived).
+    windows already closed when an event arrived). Windows whose bounds lie
+    beyond the range of timestamps are left out.
     """
     k = _panes(size_ms, slide_ms)
     lowest = F.col("pane") - F.lit(k - 1)
@@ -65,7 +68,7 @@ def panes_to_windows(
         panes = panes.where(F.col(first_pane_col) <= F.col("pane"))
     expanded = panes.select(
         F.explode(F.sequence(lowest, F.col("pane"))).alias("start_pane"), *keys, count_col
-    )
+    ).where(F.col("start_pane").between(-(MAX_TIMESTAMP_MS // slide_ms), (MAX_TIMESTAMP_MS - size_ms) // slide_ms))
     return (
         expanded.groupBy("start_pane", *keys)
         .agg(F.sum(count_col).alias(count_col))

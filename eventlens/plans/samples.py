@@ -142,7 +142,7 @@ def channel_rolling_fold(
     )
     folded = keyed_reduce(
         base, ["channel"], ["sample_id"], ["total", "n", "max_value"], _sum_count_max,
-        bucket_rows=bucket_rows,
+        bucket_rows=bucket_rows, associative=True,
     )
     return folded.select(
         "sample_id", "channel", F.col("total_acc").alias("total"), F.col("n_acc").alias("n"),

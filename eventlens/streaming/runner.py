@@ -4,7 +4,8 @@ Checkpoints and stream outputs live in the shared folder that the cluster
 names in ``spark.checkpoint.dir``; nothing is written to a machine-local
 temporary folder. A query is started with ``availableNow``, which processes
 everything that has arrived (in as many micro-batches as the source's rate
-limits ask for) and stops; the wait always has a timeout.
+limits ask for) and stops. It runs as long as that takes, unless the caller
+sets a timeout.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-DEFAULT_TIMEOUT_S = 1800
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the session."""
@@ -30,12 +29,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/eventlens/{name}-{uuid.uuid4().hex}"
 
 
-def run_available(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
     """Start ``writer`` with ``availableNow``, wait for it to finish, and stop it."""
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     finally:
         query.stop()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators.keyed import keyed_reduce
 from eventlens.plans import samples, sensors
 from tests.conftest import rows_of
 
@@ -23,3 +24,10 @@ def test_keyed_process_matches_segmented_alerts(spark, sf01):
     by_processor = sensors.rising_alerts_by_processor(spark, sf01)
     segmented = sensors.sensor_rising_alerts(spark, sf01)
     assert rows_of(by_processor) == rows_of(segmented)
+
+
+def test_any_function_folds_in_order(spark):
+    rows = spark.createDataFrame([(i, "a", float(i)) for i in range(1, 7)] + [(7, None, 3.0)], "id long, k string, v double")
+    halved = keyed_reduce(rows, ["k"], ["id"], ["v"], lambda acc, new: ((acc[0] + new[0]) / 2,), bucket_rows=2)
+    found = {r.id: r.v_acc for r in halved.collect()}
+    assert found[6] == pytest.approx(5.03125) and found[7] == 3.0
