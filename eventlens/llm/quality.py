@@ -231,10 +231,14 @@ def _judged(counted: DataFrame, groups: DataFrame, estimates: DataFrame) -> Data
 
 
 def _counted(docs: DataFrame) -> DataFrame:
-    """Packed rows with ``lang``, ``source`` and ``counts``; a missing column counts as null."""
+    """Packed rows with ``lang``, ``source`` and ``counts``; a missing column counts as null.
+
+    The counts come out of an ``explode``, which filters do not pass, so that each text is counted once.
+    """
     field = lambda name: F.col("row")[name] if name in docs.columns else F.lit(None)
     return packed(docs).select("row", field("lang").cast("string").alias("lang"),
-                               field("source").cast("string").alias("source"), text_counts(field("text")).alias("counts"))
+                               field("source").cast("string").alias("source"),
+                               F.explode(F.array(text_counts(field("text").cast("string")))).alias("counts"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
