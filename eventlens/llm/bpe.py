@@ -39,7 +39,7 @@ from eventlens.llm.token_counts import read_definition
 #: Encoded pieces that a worker keeps before it starts afresh.
 MAX_CACHED = 500_000
 #: Bytes of text that are split into pieces at a time.
-SPLIT_BYTES = 4_000_000
+SPLIT_BYTES = 12_000_000
 
 
 def _byte_characters() -> list[str]:
@@ -114,6 +114,7 @@ class PairMerger:
         ``stops`` tells where words start and end; no pair crosses them.
         """
         places = np.arange(len(ids))
+        last_seen = np.empty(len(ids), np.int64)
         after, before = places + 1, places - 1
         after[stops[1:] - 1] = before[stops[:-1]] = -1
         where: dict[int, list[np.ndarray]] = {}  # positions of each pair that has a rank, by that rank
@@ -138,7 +139,10 @@ class PairMerger:
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
-            at = np.unique(np.concatenate(where.pop(rank)))
+            at = np.concatenate(where.pop(rank))
+            order = np.arange(len(at))
+            last_seen[at] = order
+            at = at[last_seen[at] == order]  # each position once
             while len(at):
                 at = at[(ids[at] == left) & (after[at] >= 0)]
                 at = at[ids[after[at]] == right]  # else an earlier merge has taken one of the two
@@ -151,7 +155,7 @@ class PairMerger:
                 after[first] = beyond
                 before[beyond[beyond >= 0]] = first[beyond >= 0]
                 ahead = before[first]
-                index(np.unique(np.concatenate([first[beyond >= 0], ahead[ahead >= 0]])))
+                index(np.concatenate([first[beyond >= 0], ahead[ahead >= 0]]))
                 at = at if left == right else at[:0]
 
 
