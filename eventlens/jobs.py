@@ -29,7 +29,6 @@ from eventlens.operators.watermark import route_late
 from eventlens.plans.behaviour import hot_items_of, page_views_of, render_hot_items
 from eventlens.plans.clicks import last_click_values, merge_latest_urls, url_writes
 from eventlens.plans.words import running_counts, tokenize
-from eventlens.sinks.fanout import fan_out
 from eventlens.sinks.files import write_table, write_text
 from eventlens.sinks.kv import KeyValueClient, write_latest_values
 from eventlens.sinks.latest_table import LatestValueTable
@@ -47,10 +46,8 @@ def parse_behaviors_job(
 ) -> None:
     """Parse a behaviour log into a record table and a quarantine of bad lines."""
     parsed = parse_behavior_lines(spread_small(numbered_lines(spark, log, "line_no", fmt)), fail_fast)
-    fan_out(parsed, [
-        lambda p: write_table(valid_rows(p, BEHAVIOR_COLUMNS), output),
-        lambda p: write_table(rejected_rows(p, "line_no"), quarantine),
-    ])
+    write_table(valid_rows(parsed, BEHAVIOR_COLUMNS), output)
+    write_table(rejected_rows(parsed, "line_no"), quarantine)
 
 
 def hot_items_report_job(
@@ -63,15 +60,10 @@ def hot_items_report_job(
     kept before event time is assigned. Reports are written as text.
     """
     parsed = parse_behavior_lines(spread_small(numbered_lines(spark, log, "line_no", fmt)))
-
-    def reports(p: DataFrame) -> None:
-        ranked = hot_items_of(page_views_of(valid_rows(p, BEHAVIOR_COLUMNS)), n)
-        write_text(render_hot_items(ranked).orderBy("window_start"), "report", output)
-
-    branches: list[Callable[[DataFrame], None]] = [reports]
+    ranked = hot_items_of(page_views_of(valid_rows(parsed, BEHAVIOR_COLUMNS)), n)
+    write_text(render_hot_items(ranked).orderBy("window_start"), "report", output)
     if quarantine:
-        branches.append(lambda p: write_table(rejected_rows(p, "line_no"), quarantine))
-    fan_out(parsed, branches)
+        write_table(rejected_rows(parsed, "line_no"), quarantine)
 
 
 def word_count_job(
@@ -134,17 +126,26 @@ def keyed_late_routing_job(
 ) -> None:
     """Parse 'key millis' lines; write on-time records, late records and malformed lines apart."""
     parsed = parse_keyed_time_lines(spread_small(numbered_lines(spark, lines, "line_id", fmt)))
+    marked = route_late(valid_rows(parsed, KEYED_TIME_COLUMNS), "line_id", "ts_ms", delay_ms).withColumn(
+        "text", pair_text(F.col("key"), F.col("ts_ms")))
+    _write_apart(marked, output, late_output)
+    write_table(rejected_rows(parsed, "line_id"), quarantine)
+
 
-    def routed(p: DataFrame) -> None:
-        records = valid_rows(p, KEYED_TIME_COLUMNS)
-        marked = route_late(records, "line_id", "ts_ms", delay_ms).withColumn(
-            "text", pair_text(F.col("key"), F.col("ts_ms")))
-        fan_out(marked, [
-            lambda m: write_table(m.where(~F.col("is_late")), output),
-            lambda m: write_table(m.where(F.col("is_late")), late_output),
-        ])
+def _write_apart(marked: DataFrame, output: str, late_output: str) -> None:
+    write_table(marked.where(~F.col("is_late")), output)
+    write_table(marked.where(F.col("is_late")), late_output)
+
+
+def late_rows_job(
+    spark: SparkSession, tables_dir: str, output: str, late_output: str, kind: str
+) -> None:
+    """Write on-time and late rows apart, for ``kind`` clicks or sensors in ``tables_dir``."""
+    from eventlens.plans.clicks import click_late_routing
+    from eventlens.plans.sensors import sensor_late_routing
 
-    fan_out(parsed, [routed, lambda p: write_table(rejected_rows(p, "line_id"), quarantine)])
+    routing = {"clicks": click_late_routing, "sensors": sensor_late_routing}[kind]
+    _write_apart(routing(spark, tables_dir), output, late_output)
 
 
 def click_feed_job(spark: SparkSession, clicks: str, output: str, users_only: bool = False) -> None:
@@ -159,12 +160,10 @@ def click_feed_job(spark: SparkSession, clicks: str, output: str, users_only: bo
 def one_user_branches_job(
     spark: SparkSession, clicks: str, records_output: str, text_output: str, user: str
 ) -> None:
-    """Read the feed once; one user's records go to one sink, their display strings to another."""
+    """Write one user's records to one sink and their display strings to another."""
     matching = _records(spark, clicks, "click_events").where(F.col("user") == F.lit(user))
-    fan_out(matching, [
-        lambda m: write_table(m, records_output),
-        lambda m: write_text(m, event_text(F.col("user"), F.col("url"), F.col("ts_ms")), text_output),
-    ])
+    write_table(matching, records_output)
+    write_text(matching, event_text(F.col("user"), F.col("url"), F.col("ts_ms")), text_output)
 
 
 def click_url_upsert_job(

@@ -37,6 +37,11 @@ def _fail_if(df: DataFrame, id_col: str, fail_fast: bool, what: str) -> DataFram
     )
 
 
+def _split_once(separator: str) -> Column:
+    """The fields of ``line``. Filters cannot move below ``explode``, so no copy of the split goes with them."""
+    return F.explode(F.array(F.split(F.col("line"), separator, -1)))
+
+
 def parse_behavior_lines(lines: DataFrame, fail_fast: bool = False) -> DataFrame:
     """Parse ``user_id,item_id,category_id,behavior,seconds`` lines.
 
@@ -49,7 +54,7 @@ def parse_behavior_lines(lines: DataFrame, fail_fast: bool = False) -> DataFrame
     Output: ``line_no, line, user_id, item_id, category_id, behavior, ts, reason``
     where ``reason`` is null, ``'fields'`` or ``'time'``.
     """
-    fields = F.split(F.col("line"), ",", -1)
+    fields = _split_once(",")
     secs_text = F.get(F.col("_f"), 4)
     secs = to_long(secs_text)
     time_ok = (
@@ -91,7 +96,7 @@ def parse_keyed_time_lines(lines: DataFrame, fail_fast: bool = False) -> DataFra
 
     Output: ``line_id, line, key, ts_ms, reason``.
     """
-    fields = F.split(F.col("line"), " ", -1)
+    fields = _split_once(" ")
     ms_text = F.get(F.col("_f"), 1)
     ms = to_long(ms_text)
     time_ok = ms_text.rlike(SIGNED_DIGITS) & ms.isNotNull()

@@ -1,9 +1,9 @@
-"""Feed one input to several sinks while reading it once.
+"""Feed one micro-batch to several sinks while reading it once.
 
-The input is persisted, every branch writes its own projection of it, and the
+The batch is persisted, every branch writes its own projection of it, and the
 cached data is released. Each branch is a function taking the shared frame.
-On a stream, call this inside ``foreachBatch`` so that every micro-batch is
-read once for all branches.
+Call this inside ``foreachBatch``; whole tables are read once for each sink
+instead, since caching them costs more than their column-pruned scans.
 """
 
 from __future__ import annotations

@@ -11,18 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Bytes; no split of a file is smaller, unless the file is.
+SPLIT_UNIT = 1 << 16
+MAX_BROADCAST_FILES = 100_000
+
+
 def text_lines(spark: SparkSession, path: str, id_col: str = "line_no") -> DataFrame:
     """Read text files as ``(id_col, line)`` rows, one row per line.
 
     Lines end at ``\n`` only, so a carriage return stays part of its line, as
-    the parsers expect. Line numbers follow the file order:
-    ``monotonically_increasing_id`` puts the split index in the upper bits, so
-    numbers grow along each file. They are unique but not consecutive, which is
-    all the jobs need from an arrival order.
+    the parsers expect. Line numbers follow the order of file names, then the
+    position in the file: their upper part is where the line's split starts,
+    in units of ``SPLIT_UNIT`` bytes over all files, and their lower part counts
+    rows. They are unique but not consecutive, which is all the jobs need from
+    an arrival order.
     """
-    return spark.read.option("lineSep", "\n").text(path).select(
-        F.monotonically_increasing_id().alias(id_col), F.col("value").alias("line")
+    split_start = F.floor(F.col("_metadata.file_block_start") / SPLIT_UNIT)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_file"), split_start.alias("_split"),
+        F.monotonically_increasing_id().bitwiseAND(2**32 - 1).alias("_row"), F.col("value").alias("line"),
     )
+    # Names and sizes only: the same list of files that planning the scan needs.
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length").collect()
+    starts, passed = [], 0
+    for name, length in sorted(files):
+        starts.append((name, passed))
+        passed += length // SPLIT_UNIT + 1
+    first = F.lit(0)
+    if len(starts) > 1:
+        lines = lines.join(spark.createDataFrame(starts, "_file string, _first long").hint(
+            "broadcast" if len(starts) <= MAX_BROADCAST_FILES else "merge"), "_file")
+        first = F.col("_first")
+    return lines.select((F.shiftleft(first + F.col("_split"), 32) + F.col("_row")).alias(id_col), "line")
 
 
 def numbered_lines(

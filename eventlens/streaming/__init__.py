@@ -3,6 +3,5 @@
 * ``jobs``: each job over a table folder read as a stream, run to completion
   with ``availableNow`` and checkpointed for restarts.
 * ``stateful``: per-key processors on ``applyInPandasWithState``.
-* ``processors``: processors on ``transformWithStateInPandas`` with map state.
 * ``runner``: working folders under ``spark.checkpoint.dir`` and the run loop.
 """

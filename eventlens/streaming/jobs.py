@@ -15,6 +15,10 @@ the sink unchanged:
   their state from the checkpoint.
 
 ``max_files_per_trigger`` bounds the size of a micro-batch.
+
+Jobs with windows or event-time timers take ``ended``: whether the input ends
+with this run, so that the last windows close and the last timers fire. By
+default it does when no ``work_dir`` is given, since nothing can resume then.
 """
 
 from __future__ import annotations
@@ -36,17 +40,22 @@ from eventlens.plans.clicks import last_click_values, merge_latest_urls, render_
 from eventlens.plans.words import count_words, tokenize
 from eventlens.sinks.fanout import fan_out
 from eventlens.sinks.files import read_batches, write_batch
-from eventlens.sinks.kv import FileKeyValueStore, write_latest_values
+from eventlens.sinks.kv import write_latest_values
 from eventlens.sinks.latest_table import LatestValueTable
 from eventlens.sources.tables import read_table, stream_table
-from eventlens.streaming.runner import new_work_dir, run_available
+from eventlens.streaming.runner import new_work_dir, run_available, run_to_end, use_rocksdb_state, with_end
 
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return (work_dir or new_work_dir(spark, name)).rstrip("/")
 
 
+def _ends(ended: bool | None, work_dir: str | None) -> bool:
+    return work_dir is None if ended is None else ended
+
+
 def _checkpointed(df: DataFrame, work: str, name: str = "checkpoint"):
+    use_rocksdb_state(df.sparkSession)
     return df.writeStream.option("checkpointLocation", f"{work}/{name}")
 
 
@@ -185,14 +194,6 @@ def running_sum_count_stream(
     return current if current is not None else spark.createDataFrame([], "total bigint, n bigint")
 
 
-def _local_path(path: str) -> str:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError("the folder-backed key-value store needs a local or mounted folder")
-    return path
-
-
 def click_kv_last_value_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None,
     max_files_per_trigger: int | None = None, client_factory=None,
@@ -201,20 +202,21 @@ def click_kv_last_value_stream(
 
     Each micro-batch reduces to its newest click (two rows) and writes them
     with their ``click_id`` stamp, so an older click never overwrites a newer
-    one. ``client_factory`` supplies the store client; by default a
-    folder-backed store under ``work_dir``.
+    one. The store is a latest-value table under ``work_dir``; with
+    ``client_factory``, the same writes also go to that client's store.
     """
     work = _work(spark, "click_kv_last_value_stream", work_dir)
-    store_root = _local_path(f"{work}/kv")
-    factory = client_factory or (lambda: FileKeyValueStore(store_root))
+    store = LatestValueTable(spark, f"{work}/kv", ["key"], ["click_id"], ["key", "value", "click_id"])
     feed = stream_table(spark, tables_dir, "click_events", max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_latest_values(last_click_values(batch), factory)
+        store.merge(last_click_values(batch), batch_id + 1)
+        if client_factory:
+            write_latest_values(last_click_values(batch), client_factory)
 
     run_available(_checkpointed(feed, work).foreachBatch(each_batch))
-    items = factory().items() if client_factory is None else []
-    return spark.createDataFrame(items, "key string, value string")
+    current = store.read()
+    return current.select("key", "value") if current is not None else spark.createDataFrame([], "key string, value string")
 
 
 URL_COLUMNS = ["user", "url", "click_id", "updated_at"]
@@ -294,18 +296,19 @@ def _windowed_counts(views: DataFrame, delay: str) -> DataFrame:
 
 def sliding_item_counts_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = "0 seconds",
+    max_files_per_trigger: int | None = None, delay: str = "0 seconds", ended: bool | None = None,
 ) -> DataFrame:
     """Per-window item counts released in append mode when the watermark closes a window.
 
     Views behind the watermark do not count toward windows that have already
-    closed. Windows still open when the input
-    ends stay in state until later data moves the watermark past them.
+    closed. Windows stay open until later data, or the end of the input, moves
+    the watermark past them.
     """
     work = _work(spark, "sliding_item_counts_stream", work_dir)
-    counts = _windowed_counts(_views_stream(spark, tables_dir, max_files_per_trigger), delay)
-    run_available(_checkpointed(counts, work).outputMode("append").format("parquet")
-                  .option("path", f"{work}/counts"))
+    views = _views_stream(spark, tables_dir, max_files_per_trigger)
+    counts = _windowed_counts(with_end(views, work), delay)
+    run_to_end(_checkpointed(counts, work).outputMode("append").format("parquet")
+               .option("path", f"{work}/counts"), views, "ts", work, _ends(ended, work_dir))
     return spark.read.parquet(f"{work}/counts").select(
         "window_start", "window_end", "item_id", "views"
     )
@@ -316,7 +319,7 @@ HOT_ITEM_COLUMNS = ["window_start", "window_end", "rank", "item_id", "views"]
 
 def hot_items_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = "0 seconds", n: int = 3,
+    max_files_per_trigger: int | None = None, delay: str = "0 seconds", n: int = 3, ended: bool | None = None,
 ) -> DataFrame:
     """Top items per sliding window on the streamed log.
 
@@ -326,13 +329,15 @@ def hot_items_stream(
     from eventlens.operators.windows import top_n
 
     work = _work(spark, "hot_items_stream", work_dir)
-    counts = _windowed_counts(_views_stream(spark, tables_dir, max_files_per_trigger), delay)
+    views = _views_stream(spark, tables_dir, max_files_per_trigger)
+    counts = _windowed_counts(with_end(views, work), delay)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ranked = top_n(batch, ["window_start"], "views", ["item_id"], n)
         write_batch(ranked.select(*HOT_ITEM_COLUMNS), f"{work}/ranked", batch_id)
 
-    run_available(_checkpointed(counts, work).outputMode("append").foreachBatch(each_batch))
+    run_to_end(_checkpointed(counts, work).outputMode("append").foreachBatch(each_batch), views, "ts", work,
+               _ends(ended, work_dir))
     return read_batches(spark, f"{work}/ranked", HOT_ITEM_COLUMNS)
 
 
@@ -420,37 +425,45 @@ def sensor_above_baseline_alerts_stream(
 ) -> DataFrame:
     """Alerts for readings above each sensor's first-arrived reading, kept across restarts.
 
-    One stateful processor per sensor keeps the baseline (the reading with the
-    smallest ``reading_id``) as value state and the alert times already written
-    as map state in the RocksDB state store, so each ``(sensor_id, alert_ms)`` is
-    written once however readings fall into micro-batches.
+    A later micro-batch may bring a reading with a smaller ``reading_id``, which
+    moves the baseline. So each batch writes its first reading per sensor and its
+    highest per sensor and time, and alerts follow from both when they are read.
     """
-    from eventlens.streaming.processors import AboveBaselineProcessor, use_rocksdb_state
+    from eventlens.plans.sensors import usable
 
-    use_rocksdb_state(spark)
     work = _work(spark, "sensor_above_baseline_alerts_stream", work_dir)
-    readings = _usable_readings(
-        stream_table(spark, tables_dir, "sensor_readings", max_files_per_trigger)
-    ).select("sensor_id", "reading_id", "temperature", "ts_ms")
-    alerts = readings.groupBy("sensor_id").transformWithStateInPandas(
-        statefulProcessor=AboveBaselineProcessor(duration_ms),
-        outputStructType="sensor_id string, alert_ms bigint",
-        outputMode="Append",
-        timeMode="None",
-    )
-    run_available(_checkpointed(alerts, work).format("parquet").option("path", f"{work}/alerts"))
-    return spark.read.parquet(f"{work}/alerts").select("sensor_id", "alert_ms")
+    readings = usable(stream_table(spark, tables_dir, "sensor_readings", max_files_per_trigger))
+
+    def first(rows: DataFrame) -> DataFrame:
+        earliest = F.min_by(F.struct("reading_id", "temperature"), "reading_id").alias("r")
+        return rows.groupBy("sensor_id").agg(earliest).select("sensor_id", "r.*")
+
+    def highest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sensor_id", "ts_ms").agg(F.max("temperature").alias("highest"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        fan_out(batch, [
+            lambda b: write_batch(first(b), f"{work}/first", batch_id),
+            lambda b: write_batch(highest(b), f"{work}/highest", batch_id),
+        ])
+
+    run_available(_checkpointed(readings, work).foreachBatch(each_batch))
+    baselines = first(read_batches(spark, f"{work}/first", ["sensor_id", "reading_id", "temperature"]))
+    peaks = highest(read_batches(spark, f"{work}/highest", ["sensor_id", "ts_ms", "highest"]).withColumnRenamed(
+        "highest", "temperature"))
+    return peaks.join(baselines, "sensor_id").where(F.col("highest") > F.col("temperature")).select(
+        "sensor_id", (F.col("ts_ms") + duration_ms).alias("alert_ms"))
 
 
 def sensor_rising_alerts_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None,
     max_files_per_trigger: int | None = None, duration_ms: int = 1000,
-    delay: str = "2 minutes",
+    delay: str = "2 minutes", ended: bool | None = None,
 ) -> DataFrame:
     """Rising-temperature alerts with per-sensor state and event-time timers.
 
-    Readings up to ``delay`` behind the newest one are still taken; a pending
-    timer fires when a later reading reaches it or when the watermark passes it.
+    Readings up to ``delay`` behind the newest one of earlier micro-batches are
+    still taken in their order; a pending timer fires when the watermark passes it.
     """
     from eventlens.streaming.stateful import RisingAlert, keyed_state_stream
 
@@ -460,16 +473,17 @@ def sensor_rising_alerts_stream(
     ).withColumn("ts", F.timestamp_millis("ts_ms"))
     processor = RisingAlert("ts_ms", "temperature", "sensor_id", duration_ms)
     alerts = keyed_state_stream(
-        readings, ["sensor_id"], ["ts_ms", "reading_id"], processor, event_time="ts", delay=delay
+        with_end(readings, work), ["sensor_id"], ["ts_ms", "reading_id"], processor, event_time="ts", delay=delay
     )
-    run_available(_checkpointed(alerts, work).format("parquet").option("path", f"{work}/alerts"))
+    run_to_end(_checkpointed(alerts, work).format("parquet").option("path", f"{work}/alerts"), readings, "ts", work,
+               _ends(ended, work_dir))
     return spark.read.parquet(f"{work}/alerts").select("sensor_id", "alert_ms")
 
 
 def channel_timer_average_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None,
     max_files_per_trigger: int | None = None, delay_ms: int = 10_000,
-    delay: str = "1 hour",
+    delay: str = "1 hour", ended: bool | None = None,
 ) -> DataFrame:
     """Per-channel timer averages with totals, count and due time kept as state."""
     from eventlens.streaming.stateful import TimerAverage, keyed_state_stream
@@ -484,9 +498,10 @@ def channel_timer_average_stream(
     )
     processor = TimerAverage("ts_ms", "value", "channel", delay_ms)
     fired = keyed_state_stream(
-        samples, ["channel"], ["ts_ms", "sample_id"], processor, event_time="ts", delay=delay
+        with_end(samples, work), ["channel"], ["ts_ms", "sample_id"], processor, event_time="ts", delay=delay
     )
-    run_available(_checkpointed(fired, work).format("parquet").option("path", f"{work}/averages"))
+    run_to_end(_checkpointed(fired, work).format("parquet").option("path", f"{work}/averages"), samples, "ts", work,
+               _ends(ended, work_dir))
     return spark.read.parquet(f"{work}/averages").select("channel", "due_ms", "total", "n", "avg")
 
 
@@ -501,8 +516,8 @@ def word_timer_notices(
 
     Each micro-batch stamps its words with the processing time at which it
     runs; every word sets a timer for that time plus ``delay_ms``, and the timer
-    of each distinct word and time fires once (emitted with the batch, since
-    its time has then come).
+    of each distinct word and time fires once: its notice can be read as soon as
+    its time has come.
     """
     work = _work(spark, "word_timer_notices", work_dir)
     occurrences = tokenize(stream_table(spark, tables_dir, "word_lines", max_files_per_trigger))
@@ -510,18 +525,18 @@ def word_timer_notices(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         now = F.unix_millis(F.current_timestamp())
         due = now + F.lit(delay_ms)
-        stamped = batch.select("line_id", "pos", "word", due.alias("t_ms"))
+        stamped = batch.select("line_id", "pos", "word", now.alias("now"), due.alias("due"))
         notices = stamped.select(
             F.explode(F.array(
-                F.struct(F.lit("arrival").alias("kind"),
-                         F.concat(F.lit("arrival at "), F.col("t_ms").cast("string")).alias("text")),
-                F.struct(F.lit("key").alias("kind"), F.col("word").alias("text")),
-                F.struct(F.lit("timer_set").alias("kind"),
-                         F.concat(F.lit("timer registered for "), F.col("t_ms").cast("string")).alias("text")),
+                F.struct(F.lit("arrival").alias("kind"), F.col("now").alias("t_ms"),
+                         F.concat(F.lit("arrival at "), F.col("now").cast("string")).alias("text")),
+                F.struct(F.lit("key").alias("kind"), F.col("now").alias("t_ms"), F.col("word").alias("text")),
+                F.struct(F.lit("timer_set").alias("kind"), F.col("due").alias("t_ms"),
+                         F.concat(F.lit("timer registered for "), F.col("due").cast("string")).alias("text")),
             )).alias("x"),
-            "line_id", "pos", "word", "t_ms",
-        ).select("x.kind", "line_id", "pos", "word", "t_ms", "x.text")
-        fired = stamped.select("word", "t_ms").distinct().select(
+            "line_id", "pos", "word",
+        ).select("x.kind", "line_id", "pos", "word", "x.t_ms", "x.text")
+        fired = stamped.select("word", F.col("due").alias("t_ms")).distinct().select(
             F.lit("timer_fired").alias("kind"), F.lit(None).cast("bigint").alias("line_id"),
             F.lit(None).cast("int").alias("pos"), "word", "t_ms",
             F.concat(F.lit("timer fired at "), F.col("t_ms").cast("string")).alias("text"),
@@ -529,4 +544,5 @@ def word_timer_notices(
         write_batch(notices.unionByName(fired), f"{work}/notices", batch_id)
 
     run_available(_checkpointed(occurrences, work).foreachBatch(each_batch))
-    return read_batches(spark, f"{work}/notices", WORD_NOTICE_COLUMNS)
+    due = (F.col("kind") != "timer_fired") | (F.col("t_ms") <= F.unix_millis(F.current_timestamp()))
+    return read_batches(spark, f"{work}/notices", WORD_NOTICE_COLUMNS).where(due)

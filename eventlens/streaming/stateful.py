@@ -8,17 +8,23 @@ columns, its previous state, and the current event-time watermark; it returns
 output rows, the new state and an optional timer (epoch ms). When the
 watermark passes a key's timer, the processor's ``expire`` is called.
 
-A key's rows of one micro-batch are held together, which
-``maxFilesPerTrigger`` bounds; history lives in the state store, not in memory.
+With an event time, rows wait in the state store until the watermark reaches
+them, so the processor sees each key's rows in order of time however they fall
+into micro-batches.
+
+A key's waiting rows and those of one micro-batch are held together, which the
+watermark's delay and ``maxFilesPerTrigger`` bound.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -45,40 +51,58 @@ def keyed_state_stream(
     """Apply ``processor`` per key with state kept across micro-batches (append mode).
 
     With ``event_time`` (a timestamp column), a watermark with ``delay`` drives
-    timers; rows behind the watermark are dropped by Spark before they reach
-    the processor. Without it, the processor keeps state but sets no timers.
+    timers and releases rows in order; rows that arrive behind the watermark are
+    dropped by Spark before they reach the processor. Without it, the processor
+    takes rows as they arrive, keeps state and sets no timers.
     """
     order = list(order_by)
     out_fields = processor.output_schema.fieldNames()
 
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs() if event_time else -1
-        current = state.get if state.exists else None
-        if state.hasTimedOut:
-            out, new_state, timer = processor.expire(key, current, watermark)
-        else:
-            frames = [b for b in batches if len(b)]
-            rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-            if len(rows):
-                rows = rows.sort_values(order, kind="stable", ignore_index=True)
-            out, new_state, timer = processor.process(key, rows, current, watermark)
+    def as_they_arrive(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches)).sort_values(order, kind="stable", ignore_index=True)
+        out, new_state, _ = processor.process(key, rows, state.get if state.exists else None, -1)
         if new_state is None:
             state.remove()
         else:
             state.update(new_state)
-            if event_time and timer is not None:
-                state.setTimeoutTimestamp(max(int(timer), watermark + 1))
         if out:
             yield pd.DataFrame(out, columns=out_fields)
 
-    if event_time:
-        df = df.withWatermark(event_time, delay)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    else:
-        timeout = GroupStateTimeout.NoTimeout
-    return df.groupBy(*keys).applyInPandasWithState(
-        run, processor.output_schema, processor.state_schema, "append", timeout
-    )
+    def in_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        held, timer, current = pickle.loads(state.get[0]) if state.exists else (None, None, None)
+        frames = [f for f in [held, *([] if state.hasTimedOut else batches)] if f is not None and len(f)]
+        out = []
+        if frames:
+            rows = pd.concat(frames, ignore_index=True)
+            reached = rows["_event_ms"] <= watermark
+            ready, held = rows[reached], rows[~reached]
+            if len(ready):
+                ready = ready.sort_values(order, kind="stable", ignore_index=True)
+                out, current, timer = processor.process(key, ready, current, watermark)
+        while timer is not None and timer <= watermark:
+            passed = timer
+            fired, current, timer = processor.expire(key, current, watermark)
+            out = out + fired
+            if timer is not None and timer <= passed:
+                raise ValueError(f"a timer that fired at {passed} was set again for {timer}")
+        waits = held is not None and len(held) > 0
+        if current is None and not waits:
+            state.remove()
+        else:
+            state.update((pickle.dumps((held if waits else None, timer, current)),))
+            next_times = [t for t in (timer, held["_event_ms"].min() if waits else None) if t is not None]
+            if next_times:
+                state.setTimeoutTimestamp(max(int(min(next_times)), watermark + 1))
+        if out:
+            yield pd.DataFrame(out, columns=out_fields)
+
+    if not event_time:
+        return df.groupBy(*keys).applyInPandasWithState(
+            as_they_arrive, processor.output_schema, processor.state_schema, "append", GroupStateTimeout.NoTimeout)
+    timed = df.withColumn("_event_ms", F.unix_millis(event_time)).withWatermark(event_time, delay)
+    return timed.groupBy(*keys).applyInPandasWithState(
+        in_order, processor.output_schema, "held binary", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 class RunningCount:
@@ -134,8 +158,9 @@ class RisingAlert:
 
     def expire(self, key, state, watermark_ms):
         last, due = state
-        out = [(key[0], due)] if due is not None and due <= watermark_ms else []
-        return out, (last, None), None
+        if due is not None and due <= watermark_ms:
+            return [(key[0], due)], (last, None), None
+        return [], state, due
 
 
 class TimerAverage:
