@@ -71,9 +71,8 @@ def test_blocks_reach_aliases_and_allows_come_first(spark):
     assert found == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "block", 8: "allow"}
 
 
-def test_gradient_matches_differences(monkeypatch):
+def test_gradient_matches_differences():
     draw = np.random.default_rng(0)
-    monkeypatch.setattr(language_model, "_MASK", language_model._MASK.astype(np.float64))
     weights = language_model.first_weights(np.arange(language_model.HEAD + 1.0)).astype(np.float64)
     inputs, targets = draw.integers(0, 60, (3, language_model.WINDOW)), draw.integers(-1, 60, (3, language_model.WINDOW))
     _, slope = language_model.gradient(weights, inputs, targets)
