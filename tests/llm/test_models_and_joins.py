@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -83,6 +84,16 @@ def test_gradient_matches_differences():
         assert slope[at] == pytest.approx(change / 2e-4, abs=1e-6)
 
 
+def test_training_reads_whole_texts(tokenizer_path, monkeypatch):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        scorer = language_model.Scorer(file.read(), np.ones(50_000), [])
+    seen, learn = [], language_model.gradient
+    monkeypatch.setattr(language_model, "gradient", lambda weights, inputs, targets: (
+        seen.append((targets >= 0).sum()), learn(weights, inputs, targets))[1])
+    list(scorer.train(iter([pa.RecordBatch.from_pydict({"text": ["the house was open " * 60, None]})])))
+    assert sum(seen) >= 240
+
+
 def test_windows_score_each_id_once():
     lengths = [1, 31, 32, 33, 56, 57, 200]
     _, targets, places = language_model.windows([np.zeros(n, np.int64) for n in lengths])
