@@ -86,7 +86,7 @@ def test_gradient_matches_differences():
 
 def test_training_reads_whole_texts(tokenizer_path, monkeypatch):
     with open(tokenizer_path, encoding="utf-8") as file:
-        scorer = language_model.Scorer(file.read(), np.ones(50_000), [])
+        scorer = language_model.Scorer(file.read(), np.ones(50_000))
     seen, learn = [], language_model.gradient
     monkeypatch.setattr(language_model, "gradient", lambda weights, inputs, targets: (
         seen.append((targets >= 0).sum()), learn(weights, inputs, targets))[1])
@@ -94,6 +94,18 @@ def test_training_reads_whole_texts(tokenizer_path, monkeypatch):
     assert sum(seen) >= 240
 
 
+def test_scores_are_the_models_own(tokenizer_path):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        definition = file.read()
+    ids = bpe._encoder(definition).encode(["the house was open"])[0].values.to_numpy()
+    counts = np.ones(50_000)
+    counts[[*ids, -1]] = 9
+    scorer = language_model.Scorer(definition, counts)
+    inputs, targets, _ = language_model.windows([scorer.classes[[*ids, -1]]])
+    loss, _ = language_model.gradient(scorer.weights, inputs, targets)
+    assert scorer.score(["the house was open"])[0] == pytest.approx(-loss * (len(ids) + 1) / np.log(10), rel=1e-5)
+
+
 def test_windows_score_each_id_once():
     lengths = [1, 31, 32, 33, 56, 57, 200]
     _, targets, places = language_model.windows([np.zeros(n, np.int64) for n in lengths])
