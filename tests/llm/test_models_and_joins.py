@@ -74,22 +74,42 @@ def test_blocks_reach_aliases_and_allows_come_first(spark):
 
 def test_gradient_matches_differences():
     draw = np.random.default_rng(0)
-    weights = language_model.first_weights(np.arange(language_model.HEAD + 1.0)).astype(np.float64)
+    model = language_model.Attention(np.arange(60.0)[::-1])
+    model.weights = model.weights.astype(np.float64)
     inputs, targets = draw.integers(0, 60, (3, language_model.WINDOW)), draw.integers(-1, 60, (3, language_model.WINDOW))
-    _, slope = language_model.gradient(weights, inputs, targets)
-    for at in draw.integers(0, len(weights), 20):
-        step = np.zeros(len(weights))
-        step[at] = 1e-4
-        change = language_model.gradient(weights + step, inputs, targets)[0] - language_model.gradient(weights - step, inputs, targets)[0]
-        assert slope[at] == pytest.approx(change / 2e-4, abs=1e-6)
+    _, rows, found = model.gradient(inputs, targets)
+    slope = np.zeros_like(model.weights)
+    slope[rows] = found
+    assert len(set(rows.tolist())) == len(rows)
+    for part in model.at.values():
+        for at in zip(draw.integers(part.start, part.stop, 10), draw.integers(0, language_model.WIDTH + 1, 10)):
+            losses = []
+            for step in (1e-4, -2e-4):
+                model.weights[at] += step
+                losses.append(model.gradient(inputs, targets)[0])
+            model.weights[at] += 1e-4
+            assert slope[at] == pytest.approx((losses[0] - losses[1]) / 2e-4, abs=1e-6)
+
+
+def test_each_id_has_a_probability_of_its_own():
+    model = language_model.Attention(np.ones(300))
+    every = np.full((300, language_model.WINDOW), -1)
+    every[:, 1] = np.arange(300)
+    inputs = np.zeros((300, language_model.WINDOW), np.int64)
+    found = []
+    for before in (290, 299):
+        inputs[:, 1] = before
+        found.append(model.probabilities(inputs, every))
+        assert found[-1].sum() == pytest.approx(1, abs=1e-4) and len(set(found[-1].tolist())) > 250
+    assert not np.allclose(*found, rtol=1e-4)
 
 
 def test_training_reads_whole_texts(tokenizer_path, monkeypatch):
     with open(tokenizer_path, encoding="utf-8") as file:
         scorer = language_model.Scorer(file.read(), np.ones(50_000))
-    seen, learn = [], language_model.gradient
-    monkeypatch.setattr(language_model, "gradient", lambda weights, inputs, targets: (
-        seen.append((targets >= 0).sum()), learn(weights, inputs, targets))[1])
+    seen, learn = [], scorer.model.gradient
+    monkeypatch.setattr(scorer.model, "gradient", lambda inputs, targets: (
+        seen.append((targets >= 0).sum()), learn(inputs, targets))[1])
     list(scorer.train(iter([pa.RecordBatch.from_pydict({"text": ["the house was open " * 60, None]})])))
     assert sum(seen) >= 240
 
@@ -101,8 +121,8 @@ def test_scores_are_the_models_own(tokenizer_path):
     counts = np.ones(50_000)
     counts[[*ids, -1]] = 9
     scorer = language_model.Scorer(definition, counts)
-    inputs, targets, _ = language_model.windows([scorer.classes[[*ids, -1]]])
-    loss, _ = language_model.gradient(scorer.weights, inputs, targets)
+    inputs, targets, _ = language_model.windows([scorer.numbers[[*ids, -1]]], scorer.model.start)
+    loss, _, _ = scorer.model.gradient(inputs, targets)
     assert scorer.score(["the house was open"])[0] == pytest.approx(-loss * (len(ids) + 1) / np.log(10), rel=1e-5)
 
 
