@@ -2,7 +2,7 @@
 
 Regular expressions propose spans; validators confirm them: byte range for
 IP addresses, length and the Luhn digit for payment cards, length for phone
-numbers, the mod-97 remainder for bank accounts (IBAN). Each span starts with a
+numbers, the country's length and the mod-97 remainder for bank accounts (IBAN). Each span starts with a
 score for its kind, and words near it that name such data raise the score. A
 kind whose pattern alone proves little, such as a nine-digit national number,
 counts only with such a word beside it.
@@ -40,13 +40,24 @@ class Kind:
     bonus: float = 0.3
 
 
+#: Characters of an account number (IBAN) by country.
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in ACCOUNTS.items())
+
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.7,
          r"(?i)\b(?:e-?mail|mail|contact|write|kontakt|correo|courriel)\b"),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", 0.6, r"(?i)\b(?:ip|host|server|address|login)\b"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", 0.6, r"(?i)\b(?:card|visa|credit|carte|tarjeta|karte|payment)\b"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.6, r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|t[ée]l[ée]fono?)\b"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.7,
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.7,
          r"(?i)\b(?:iban|account|bank|konto|cuenta|compte)\b"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]", 0.3,
          r"(?i)\b(?:ssn|social security|national|identity|id number)\b"),

@@ -76,6 +76,10 @@ def test_personal_data(spark):
         "card 4111 1111 1111 1111 not 4111 1111 1111 1112": ["card:5:24"],
         "at 10.0.0.1 and 999.1.1.1 call +1 (555) 010-9999": ["ip:3:11", "phone:31:48"],
         "iban GB82 WEST 1234 5698 7654 32": ["iban:5:32"],
+        "iban GB82 WEST 1234 5698 7654 32 Please": ["iban:5:32"],
+        "iban GB82 WEST 1234 5698 7654 32 BIC 2024": ["iban:5:32"],
+        "iban GB82WEST12345698765432 7 DE89 3704 0044 0532 0130 00 A": ["iban:5:27", "iban:30:57"],
+        "iban GB82 WEST 1234 5698 7654 33 Please": [],
         "ssn 078-05-1120": ["national_id:4:15"],
         "order 078-05-1120": [],
         "1" * 30_000 + " " + "x" * 30_000 + "@": [],
