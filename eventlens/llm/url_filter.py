@@ -63,20 +63,47 @@ def canonical(url: Column) -> Column:
         p["host"] != "", F.concat(F.lit("http://"), p["host"], p["path"], F.when(p["query"] != "", "?").otherwise(""), p["query"])))
 
 
-def linked_url(html: Column, url: Column) -> Column:
-    """The absolute URL that a page redirects to or names as its canonical form, or null."""
-    tag = F.coalesce(
-        F.nullif(F.regexp_extract(html, r"""(?is)<meta[^>]*http-equiv=["']?refresh["']?[^>]*url=['"]?([^"'>\s]+)""", 1), F.lit("")),
-        F.nullif(F.regexp_extract(html, r"""(?is)<link[^>]*rel=["']?canonical["']?[^>]*href=["']?([^"'>\s]+)""", 1), F.lit("")),
-        F.nullif(F.regexp_extract(html, r"""(?is)<link[^>]*href=["']?([^"'>\s]+)["']?[^>]*rel=["']?canonical""", 1), F.lit("")))
-    found = F.when(html.rlike("(?i)canonical|http-equiv"), tag)
-    return F.when(found.contains("://"), found).when(
-        found.startswith("/"), F.concat(F.regexp_extract(url, r"\A[^/]*://[^/?#]*", 0), found))
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of an attribute, or "" where the tag has none."""
+    value = F.regexp_extract(tag, rf"""(?is)[\s"'/]{name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1)
+    return F.btrim(value, F.lit(" \t\r\n\"'"))
+
+
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments followed."""
+    none = F.array().cast("array<string>")
+    return F.array_join(F.aggregate(F.split(path, "/"), none, lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(part)))), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The absolute URL that ``target`` stands for on the page ``url``."""
+    origin = F.regexp_extract(url, r"\A[^/?#]*://[^/?#]*", 0)
+    folder = F.concat(F.regexp_extract(path_of(url), r"(?s)\A(.*)/", 1), F.lit("/"))
+    path, rest = F.regexp_extract(target, r"(?s)\A[^?#]*", 0), F.regexp_extract(target, r"(?s)\A[^?#]*(.*)", 1)
+    return F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), target).when(
+        target.startswith("//"), F.concat(F.regexp_extract(url, r"\A[^/?#]*:", 0), target)).when(
+        target.startswith("/"), F.concat(origin, _without_dots(path), rest)).when(
+        path == "", F.concat(origin, path_of(url), rest)).otherwise(
+        F.concat(origin, _without_dots(F.concat(folder, path)), rest))
+
+
+def linked_urls(html: Column, url: Column) -> Column:
+    """The absolute URLs that a page redirects to or names as its canonical form."""
+    tags = F.regexp_extract_all(html, F.lit(r"""(?i)<(?:meta|link)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""), F.lit(0))
+    refresh = lambda tag: F.regexp_extract(_attribute(tag, "content"), (
+        r"""(?is)\A(?:[0-9.]+\s*[;,\s]\s*(?:url\s*=\s*)?+|url\s*=\s*)["']?\s*([^"'\s][^"']*)"""), 1)
+    target = lambda tag: F.when(
+        tag.rlike(r"(?i)\A<meta") & (F.lower(_attribute(tag, "http-equiv")) == "refresh"), refresh(tag)).when(
+        tag.rlike(r"(?i)\A<link") & _attribute(tag, "rel").rlike(r"(?i)(?:\A|\s)canonical(?:\s|\z)"), _attribute(tag, "href"))
+    found = F.filter(F.transform(tags, target), lambda t: t != "")
+    return F.when(html.rlike("(?i)canonical|http-equiv"), F.transform(found, lambda t: resolved(t, url)))
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:
     """``a`` and ``b``: canonical forms of pages (``url``, ``html``) that are one page by redirect or canonical link."""
-    linked = pages.select(canonical(F.col("url")).alias("a"), canonical(linked_url(F.col("html"), F.col("url"))).alias("b"))
+    linked = pages.select("url", F.explode(linked_urls(F.col("html"), F.col("url"))).alias("target")).select(
+        canonical(F.col("url")).alias("a"), canonical(F.col("target")).alias("b"))
     return linked.where(F.col("a") != F.col("b"))
 
 

@@ -72,6 +72,24 @@ def test_blocks_reach_aliases_and_allows_come_first(spark):
     assert found == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "block", 8: "allow"}
 
 
+def test_all_links_of_a_page_make_aliases(spark):
+    """Made-up pages; the rules block ``b.com/de/``."""
+    base = "http://b.com/de/x/1?q"
+    targets = {"next.html": "http://b.com/de/x/next.html", "../2?a=/..#f": "http://b.com/de/2?a=/..#f", "/a/./b/": "http://b.com/a/b/",
+               "//c.net/x": "http://c.net/x", "?p=2": "http://b.com/de/x/1?p=2", "https://d.net": "https://d.net", "/go?u=http://e.net": "http://b.com/go?u=http://e.net"}
+    found = spark.createDataFrame(list(targets.items()), "t string, want string").select("want", url_filter.resolved(F.col("t"), F.lit(base)).alias("got"))
+    assert [r.got for r in found.collect()] == list(targets.values())
+    pages = [
+        ("http://a.net/1", '<meta http-equiv="refresh" content="30"><link rel="canonical" href="http://b.com/de/1">'),
+        ("http://a.net/2", '<meta http-equiv="refresh" content="5; url=http://a.net/2"><link href=http://b.com/de/2 rel=canonical>'),
+        ("http://a.net/3", """<META content="0;URL='http://b.com/de/3'" http-equiv=refresh>"""),
+        ("http://a.net/4", '<link rel="canonical" href="//b.com/de/4">'), ("http://a.net/d/5", '<meta http-equiv="refresh" content="0; url=6">'),
+        ("http://a.net/d/6", '<link rel="canonical" href="http://b.com/de/6">'), ("http://a.net/7", '<link rel="next" href="http://b.com/de/7">'),
+        *((f"http://b.com/de/{i}", "") for i in (1, 2, 3, 4, 6, 7))]
+    judged = url_filter.judge_urls(spark.createDataFrame(pages, "url string, html string")).where("url like 'http://a%'")
+    assert {r.url[-1]: r.verdict for r in judged.collect()} == dict.fromkeys("123456", "block") | {"7": "allow"}
+
+
 def test_gradient_matches_differences():
     draw = np.random.default_rng(0)
     model = language_model.Attention(np.arange(60.0)[::-1])
