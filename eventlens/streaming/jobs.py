@@ -464,8 +464,9 @@ def sensor_rising_alerts_stream(
 
     Readings up to ``delay`` behind the newest one of earlier micro-batches are
     still taken in their order; a pending timer fires when the watermark passes it.
+    Later ones that no longer fit in go to a side output, see ``late_readings``.
     """
-    from eventlens.streaming.stateful import RisingAlert, keyed_state_stream
+    from eventlens.streaming.stateful import RisingAlert, keyed_state_stream, on_time_rows
 
     work = _work(spark, "sensor_rising_alerts_stream", work_dir)
     readings = _usable_readings(
@@ -477,7 +478,14 @@ def sensor_rising_alerts_stream(
     )
     run_to_end(_checkpointed(alerts, work).format("parquet").option("path", f"{work}/alerts"), readings, "ts", work,
                _ends(ended, work_dir))
-    return spark.read.parquet(f"{work}/alerts").select("sensor_id", "alert_ms")
+    return on_time_rows(spark.read.parquet(f"{work}/alerts")).select("sensor_id", "alert_ms")
+
+
+def late_readings(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The readings that came too late for ``sensor_rising_alerts_stream`` in ``work_dir``."""
+    from eventlens.streaming.stateful import late_rows
+
+    return late_rows(spark.read.parquet(f"{work_dir.rstrip('/')}/alerts"))
 
 
 def channel_timer_average_stream(
@@ -485,8 +493,12 @@ def channel_timer_average_stream(
     max_files_per_trigger: int | None = None, delay_ms: int = 10_000,
     delay: str = "1 hour", ended: bool | None = None,
 ) -> DataFrame:
-    """Per-channel timer averages with totals, count and due time kept as state."""
-    from eventlens.streaming.stateful import TimerAverage, keyed_state_stream
+    """Per-channel timer averages with totals, count and due time kept as state.
+
+    Samples that come too late to be taken in their order go to a side output,
+    see ``late_samples``.
+    """
+    from eventlens.streaming.stateful import TimerAverage, keyed_state_stream, on_time_rows
 
     work = _work(spark, "channel_timer_average_stream", work_dir)
     feed = stream_table(spark, tables_dir, "int_samples", max_files_per_trigger)
@@ -502,7 +514,14 @@ def channel_timer_average_stream(
     )
     run_to_end(_checkpointed(fired, work).format("parquet").option("path", f"{work}/averages"), samples, "ts", work,
                _ends(ended, work_dir))
-    return spark.read.parquet(f"{work}/averages").select("channel", "due_ms", "total", "n", "avg")
+    return on_time_rows(spark.read.parquet(f"{work}/averages")).select("channel", "due_ms", "total", "n", "avg")
+
+
+def late_samples(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The samples that came too late for ``channel_timer_average_stream`` in ``work_dir``."""
+    from eventlens.streaming.stateful import late_rows
+
+    return late_rows(spark.read.parquet(f"{work_dir.rstrip('/')}/averages"))
 
 
 WORD_NOTICE_COLUMNS = ["kind", "line_id", "pos", "word", "t_ms", "text"]

@@ -10,7 +10,8 @@ watermark passes a key's timer, the processor's ``expire`` is called.
 
 With an event time, rows wait in the state store until the watermark reaches
 them, so the processor sees each key's rows in order of time however they fall
-into micro-batches.
+into micro-batches. A row whose time the processor has already passed for its key
+cannot be taken in order any more; it is given out as a late row.
 
 A key's waiting rows and those of one micro-batch are held together, which the
 watermark's delay and ``maxFilesPerTrigger`` bound.
@@ -29,6 +30,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
+#: Marks late rows, and starts the names of their columns.
+IS_LATE, LATE = "is_late", "late_"
+
+
 class Processor(Protocol):
     state_schema: T.StructType
     output_schema: T.StructType
@@ -51,12 +56,19 @@ def keyed_state_stream(
     """Apply ``processor`` per key with state kept across micro-batches (append mode).
 
     With ``event_time`` (a timestamp column), a watermark with ``delay`` drives
-    timers and releases rows in order; rows that arrive behind the watermark are
-    dropped by Spark before they reach the processor. Without it, the processor
+    timers and releases rows in order. The result then also has each late row, with
+    the columns of ``df`` but the event time named ``late_...`` and all others null;
+    ``on_time_rows`` and ``late_rows`` tell the two apart. Without it, the processor
     takes rows as they arrive, keeps state and sets no timers.
     """
     order = list(order_by)
     out_fields = processor.output_schema.fieldNames()
+    late_fields = [T.StructField(f"{LATE}{f.name}", f.dataType) for f in df.schema if f.name != event_time]
+
+    def filled(frame: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.Series([None] * len(frame), dtype=object)
+        names = [*out_fields, IS_LATE, *(f.name for f in late_fields)]
+        return pd.DataFrame({n: frame[n].reset_index(drop=True) if n in frame else empty for n in names})
 
     def as_they_arrive(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches)).sort_values(order, kind="stable", ignore_index=True)
@@ -70,16 +82,22 @@ def keyed_state_stream(
 
     def in_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         watermark = state.getCurrentWatermarkMs()
-        held, timer, current = pickle.loads(state.get[0]) if state.exists else (None, None, None)
+        held, timer, current, passed = pickle.loads(state.get[0]) if state.exists else (None, None, None, None)
         frames = [f for f in [held, *([] if state.hasTimedOut else batches)] if f is not None and len(f)]
         out = []
         if frames:
             rows = pd.concat(frames, ignore_index=True)
+            if passed is not None:
+                late = rows["_event_ms"] <= passed
+                if late.any():
+                    yield filled(rows[late].add_prefix(LATE).assign(**{IS_LATE: True}))
+                    rows = rows[~late]
             reached = rows["_event_ms"] <= watermark
             ready, held = rows[reached], rows[~reached]
             if len(ready):
                 ready = ready.sort_values(order, kind="stable", ignore_index=True)
                 out, current, timer = processor.process(key, ready, current, watermark)
+                passed = int(ready["_event_ms"].max())
         while timer is not None and timer <= watermark:
             passed = timer
             fired, current, timer = processor.expire(key, current, watermark)
@@ -90,19 +108,33 @@ def keyed_state_stream(
         if current is None and not waits:
             state.remove()
         else:
-            state.update((pickle.dumps((held if waits else None, timer, current)),))
+            state.update((pickle.dumps((held if waits else None, timer, current, passed)),))
             next_times = [t for t in (timer, held["_event_ms"].min() if waits else None) if t is not None]
             if next_times:
                 state.setTimeoutTimestamp(max(int(min(next_times)), watermark + 1))
         if out:
-            yield pd.DataFrame(out, columns=out_fields)
+            yield filled(pd.DataFrame(out, columns=out_fields).assign(**{IS_LATE: False}))
 
     if not event_time:
         return df.groupBy(*keys).applyInPandasWithState(
             as_they_arrive, processor.output_schema, processor.state_schema, "append", GroupStateTimeout.NoTimeout)
     timed = df.withColumn("_event_ms", F.unix_millis(event_time)).withWatermark(event_time, delay)
+    # Spark would drop rows whose time is behind the watermark, so the column that carries it is null from here on.
+    timed = timed.withColumn(event_time, F.lit(None).cast("timestamp").alias(
+        event_time, metadata=timed.schema[event_time].metadata))
+    schema = T.StructType([*processor.output_schema, T.StructField(IS_LATE, T.BooleanType()), *late_fields])
     return timed.groupBy(*keys).applyInPandasWithState(
-        in_order, processor.output_schema, "held binary", "append", GroupStateTimeout.EventTimeTimeout)
+        in_order, schema, "held binary", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def on_time_rows(result: DataFrame) -> DataFrame:
+    """The processor's output in what ``keyed_state_stream`` gave with an event time."""
+    return result.where(~F.col(IS_LATE)).select(*[c for c in result.columns if c != IS_LATE and not c.startswith(LATE)])
+
+
+def late_rows(result: DataFrame) -> DataFrame:
+    """The late input rows in what ``keyed_state_stream`` gave with an event time."""
+    return result.where(IS_LATE).select(*[F.col(c).alias(c.removeprefix(LATE)) for c in result.columns if c.startswith(LATE)])
 
 
 class RunningCount:

@@ -44,6 +44,26 @@ def test_timer_averages_follow_event_time_after_a_restart(spark, scratch):
     assert streamed and streamed == rows_of(samples.channel_timer_average(spark, tables))
 
 
+def test_late_rows_go_to_a_side_output(spark, scratch):
+    # Made-up rows; the third file's first row is an hour or more behind.
+    hour = 3_600_000
+    rows = [(1, "a", 1.0, 9 * hour), (2, "a", 2.0, 9 * hour + 500), (3, "a", 3.0, 12 * hour), (4, "b", 1.0, 15 * hour),
+            (5, "a", 9.0, 8 * hour), (6, "b", 5.0, 16 * hour)]
+    for table, job, late, schema in (
+            ("sensor_readings", jobs.sensor_rising_alerts_stream, jobs.late_readings, READINGS),
+            ("int_samples", jobs.channel_timer_average_stream, jobs.late_samples, "sample_id long, channel string, value int, ts_ms long")):
+        data = [(i, k, int(v) if table == "int_samples" else v, t) for i, k, v, t in rows]
+        tables, work = os.path.join(scratch, table), os.path.join(scratch, f"work-{table}")
+        for part in (data[:2], data[2:4], data[4:]):
+            new = os.path.join(scratch, f"{table}-{part[0][0]}")
+            spark.createDataFrame(part, schema).coalesce(1).write.parquet(new)
+            os.makedirs(f"{tables}/{table}.parquet", exist_ok=True)
+            _deliver([os.path.join(new, f) for f in os.listdir(new) if f.startswith("part-")], f"{tables}/{table}.parquet")
+            found = job(spark, tables, work_dir=work, ended=part[-1][0] == 6)
+        assert found.count() > 0
+        assert [r[0] for r in late(spark, work).select(schema.split()[0]).collect()] == [5]
+
+
 def test_windows_close_when_the_input_ends(spark, sf001):
     assert rows_of(jobs.hot_items_stream(spark, sf001)) == rows_of(behaviour.hot_items(spark, sf001))
     assert rows_of(jobs.sliding_item_counts_stream(spark, sf001)) == rows_of(behaviour.sliding_item_counts(spark, sf001))
