@@ -2,7 +2,7 @@
 
 from eventlens.sinks.fanout import fan_out
 from eventlens.sinks.files import read_batches, write_batch, write_table, write_text
-from eventlens.sinks.kv import FileKeyValueStore, put_if_newer, write_latest_values
+from eventlens.sinks.kv import put_if_newer, write_latest_values
 from eventlens.sinks.latest_table import LatestValueTable
 
 __all__ = [
@@ -11,7 +11,6 @@ __all__ = [
     "write_batch",
     "write_table",
     "write_text",
-    "FileKeyValueStore",
     "put_if_newer",
     "write_latest_values",
     "LatestValueTable",

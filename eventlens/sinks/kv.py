@@ -6,16 +6,11 @@ connection and cannot be shipped). Each value is stored together with its
 order stamp; a write only replaces a value whose stamp is older, so writing
 the same records again, or an older record after a newer one, changes
 nothing.
-
-``FileKeyValueStore`` is a small store over a folder, one file per key, for
-local runs and tests.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import tempfile
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
@@ -69,36 +64,3 @@ def write_latest_values(
             put_if_newer(client, r[key_col], r[value_col], int(r[stamp_col]))
 
     keyed.foreachPartition(write_partition)
-
-
-class FileKeyValueStore:
-    """A key-value store over a folder: one JSON file per key, replaced atomically."""
-
-    def __init__(self, root: str) -> None:
-        self.root = root
-        os.makedirs(root, exist_ok=True)
-
-    def _path(self, key: str) -> str:
-        return os.path.join(self.root, key.encode("utf-8").hex() + ".json")
-
-    def get(self, key: str) -> str | None:
-        try:
-            with open(self._path(key), encoding="utf-8") as fh:
-                return fh.read()
-        except FileNotFoundError:
-            return None
-
-    def set(self, key: str, value: str) -> None:
-        fd, tmp = tempfile.mkstemp(dir=self.root, suffix=".part")
-        with os.fdopen(fd, "w", encoding="utf-8") as fh:
-            fh.write(value)
-        os.replace(tmp, self._path(key))
-
-    def items(self) -> list[tuple[str, str | None]]:
-        """All keys with their current values (stamps removed)."""
-        out = []
-        for name in sorted(os.listdir(self.root)):
-            if name.endswith(".json"):
-                key = bytes.fromhex(name[:-5]).decode("utf-8")
-                out.append((key, decode(self.get(key))[0]))
-        return out

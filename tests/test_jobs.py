@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
-
+import tempfile
 
 from eventlens import jobs
 from eventlens.plans import behaviour, clicks, keyed_lines, words
-from eventlens.sinks.kv import FileKeyValueStore, decode, put_if_newer
+from eventlens.sinks.kv import decode, put_if_newer
 from eventlens.sinks.latest_table import LatestValueTable
 from tests.conftest import rows_of
 
@@ -61,6 +61,39 @@ def test_url_upsert_job_is_replay_safe(spark, sf001, scratch):
 
 
 def test_kv_store_never_takes_an_older_value(spark, sf001, scratch):
+    # Defined here so that Spark ships the class itself to its workers, which cannot import the tests.
+    class FileKeyValueStore:
+        """A key-value store over a folder: one JSON file per key, replaced atomically."""
+
+        def __init__(self, root: str) -> None:
+            self.root = root
+            os.makedirs(root, exist_ok=True)
+
+        def _path(self, key: str) -> str:
+            return os.path.join(self.root, key.encode("utf-8").hex() + ".json")
+
+        def get(self, key: str) -> str | None:
+            try:
+                with open(self._path(key), encoding="utf-8") as fh:
+                    return fh.read()
+            except FileNotFoundError:
+                return None
+
+        def set(self, key: str, value: str) -> None:
+            fd, tmp = tempfile.mkstemp(dir=self.root, suffix=".part")
+            with os.fdopen(fd, "w", encoding="utf-8") as fh:
+                fh.write(value)
+            os.replace(tmp, self._path(key))
+
+        def items(self) -> list[tuple[str, str | None]]:
+            """All keys with their current values (stamps removed)."""
+            out = []
+            for name in sorted(os.listdir(self.root)):
+                if name.endswith(".json"):
+                    key = bytes.fromhex(name[:-5]).decode("utf-8")
+                    out.append((key, decode(self.get(key))[0]))
+            return out
+
     root = os.path.join(scratch, "kv")
     jobs.click_kv_job(spark, f"{sf001}/click_events.parquet", lambda: FileKeyValueStore(root))
     store = FileKeyValueStore(root)
