@@ -31,6 +31,18 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--format", default="text", choices=["parquet", "text"])
     p.add_argument("--top", type=int, default=3)
 
+    p = sub.add_parser("shop-report", help="traffic, purchase funnel or next viewed items of a behaviour log")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--report", required=True, choices=["traffic", "funnel", "next-items"])
+    p.add_argument("--format", default="parquet", choices=["parquet", "text"])
+
+    p = sub.add_parser("visits", help="visits of a click feed, or what searches led to")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--report", default="visits", choices=["visits", "searches"])
+
     p = sub.add_parser("word-count", help="running word counts as text lines")
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)
@@ -65,6 +77,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "hot-items-report":
         jobs.hot_items_report_job(spark, args.input, args.output, args.quarantine, args.format,
                                   args.top)
+    elif args.job == "shop-report":
+        jobs.shop_report_job(spark, args.input, args.output, args.quarantine, args.report, args.format)
+    elif args.job == "visits":
+        jobs.visits_job(spark, args.input, args.output, args.report)
     elif args.job == "word-count":
         jobs.word_count_job(spark, args.input, args.output, args.label, args.format)
     elif args.job == "sample-running-totals":

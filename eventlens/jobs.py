@@ -28,6 +28,8 @@ from eventlens.operators.timers import rising_alerts, timer_totals
 from eventlens.operators.watermark import route_late
 from eventlens.plans.behaviour import hot_items_of, page_views_of, render_hot_items
 from eventlens.plans.clicks import last_click_values, merge_latest_urls, url_writes
+from eventlens.plans.shop_reports import funnel_of, next_viewed_of, traffic_of
+from eventlens.plans.visits import searches_of, visits_of
 from eventlens.plans.words import running_counts, tokenize
 from eventlens.sinks.files import write_table, write_text
 from eventlens.sinks.kv import KeyValueClient, write_latest_values
@@ -66,6 +68,31 @@ def hot_items_report_job(
         write_table(rejected_rows(parsed, "line_no"), quarantine)
 
 
+def shop_report_job(
+    spark: SparkSession, log: str, output: str, quarantine: str, report: str, fmt: str = "parquet"
+) -> None:
+    """Write a report on a behaviour log as a table, and the lines that do not parse as another.
+
+    ``report`` is ``traffic`` (views and visitors by window), ``funnel`` (viewed, carted
+    and bought by item) or ``next-items`` (what is viewed after each item).
+    """
+    reports = {
+        "traffic": lambda records: traffic_of(page_views_of(records)),
+        "funnel": funnel_of,
+        "next-items": lambda records: next_viewed_of(page_views_of(records)),
+    }
+    parsed = parse_behavior_lines(spread_small(numbered_lines(spark, log, "line_no", fmt)))
+    write_table(reports[report](valid_rows(parsed, BEHAVIOR_COLUMNS)), output)
+    write_table(rejected_rows(parsed, "line_no"), quarantine)
+
+
+def visits_job(spark: SparkSession, clicks: str, output: str, report: str = "visits") -> None:
+    """Write the visits of a click feed as a table, or with ``report="searches"`` what searches led to."""
+    reports = {"visits": visits_of, "searches": searches_of}
+    feed = _records(spark, clicks, "click_events").where(F.col("user").isNotNull()).distinct()
+    write_table(reports[report](feed), output)
+
+
 def word_count_job(
     spark: SparkSession, lines: str, output: str, label: str | None = None, fmt: str = "text"
 ) -> None:
@@ -140,11 +167,12 @@ def _write_apart(marked: DataFrame, output: str, late_output: str) -> None:
 def late_rows_job(
     spark: SparkSession, tables_dir: str, output: str, late_output: str, kind: str
 ) -> None:
-    """Write on-time and late rows apart, for ``kind`` clicks or sensors in ``tables_dir``."""
+    """Write on-time and late rows apart, for ``kind`` clicks, sensors or page views in ``tables_dir``."""
+    from eventlens.plans.behaviour import view_late_routing
     from eventlens.plans.clicks import click_late_routing
     from eventlens.plans.sensors import sensor_late_routing
 
-    routing = {"clicks": click_late_routing, "sensors": sensor_late_routing}[kind]
+    routing = {"clicks": click_late_routing, "sensors": sensor_late_routing, "views": view_late_routing}[kind]
     _write_apart(routing(spark, tables_dir), output, late_output)
 
 

@@ -99,6 +99,45 @@ def sliding_counts(
     return panes_to_windows(panes, keys, size_ms, slide_ms, count_col)
 
 
+def sliding_visitors(
+    df: DataFrame, time_ms: Column, who: str, size_ms: int = HOUR_MS, slide_ms: int = FIVE_MINUTES_MS,
+    count_col: str = "n", distinct_col: str = "visitors",
+) -> DataFrame:
+    """Rows and distinct values of ``who`` in every sliding window, exactly.
+
+    Someone seen in pane ``p`` is in the windows whose first pane is ``p - k + 1 .. p``.
+    Those up to their previous pane have counted them already, so only the others are
+    new. How many rows and newcomers share a pane and its first new window is then a
+    table of at most ``k`` rows a pane, and only that is expanded to windows. The walk
+    over someone's panes holds one row for each pane that has them, however many
+    rows they have.
+
+    Output: ``window_start, window_end, count_col, distinct_col``. ``who`` must not be null.
+    """
+    k = _panes(size_ms, slide_ms)
+    seen = pane_counts(df, time_ms, [who], slide_ms, "_rows")
+    previous = F.lag("pane").over(Window.partitionBy(who).orderBy("pane"))
+    spans = (
+        seen.withColumn("_new_from", F.greatest(F.col("pane") - F.lit(k - 1), previous + 1))
+        .groupBy("pane", "_new_from")
+        .agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_newcomers"))
+    )
+    first_pane = F.explode(F.sequence(F.col("pane") - F.lit(k - 1), F.col("pane")))
+    windows = spans.withColumn("_first", first_pane).groupBy("_first").agg(
+        F.sum("_rows").alias(count_col),
+        F.sum(F.when(F.col("_first") >= F.col("_new_from"), F.col("_newcomers")).otherwise(F.lit(0))).alias(distinct_col),
+    )
+    return _with_bounds(windows, "_first", size_ms, slide_ms).select("window_start", "window_end", count_col, distinct_col)
+
+
+def _with_bounds(windows: DataFrame, first_pane: str, size_ms: int, slide_ms: int) -> DataFrame:
+    """``windows`` with the bounds of each, without those that a timestamp cannot hold."""
+    lowest, highest = -(MAX_TIMESTAMP_MS // slide_ms), (MAX_TIMESTAMP_MS - size_ms) // slide_ms
+    start = F.col(first_pane) * F.lit(slide_ms)
+    return windows.where(F.col(first_pane).between(lowest, highest)).select(
+        "*", F.timestamp_millis(start).alias("window_start"), F.timestamp_millis(start + F.lit(size_ms)).alias("window_end"))
+
+
 def top_n(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -181,13 +181,18 @@ def view_watermarks(
     )
 
 
+def view_late_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page view with the watermark it met (null for the first) and whether it is behind it."""
+    watermark = F.col("prev_max_ms") - F.lit(1)
+    return view_watermarks(spark, tables_dir).select(
+        "line_no", "item_id", "ts", F.timestamp_millis(watermark).alias("watermark"),
+        F.coalesce(F.col("ts_ms") < watermark, F.lit(False)).alias("is_late"),
+    )
+
+
 def late_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views behind the watermark (the window job's silently dropped rows), as a side table."""
-    marked = view_watermarks(spark, tables_dir)
-    wm = F.col("prev_max_ms") - F.lit(1)
-    return marked.where(F.col("ts_ms") < wm).select(
-        "line_no", "item_id", "ts", F.timestamp_millis(wm).alias("watermark")
-    )
+    return view_late_routing(spark, tables_dir).where("is_late").drop("is_late")
 
 
 def hot_items_closed_windows(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
