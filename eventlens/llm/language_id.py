@@ -12,9 +12,8 @@ first by name.
 Words are parsed one by one, so equal words cost the same, and each worker parses the
 distinct words of a batch once. Whole texts are read; nothing is shuffled but the sample.
 
-The sample takes distinct texts in order of a hash of their content until they have
-``SAMPLE_CHARS`` characters for the language, ``SAMPLE_TEXTS`` of them at most; an automaton
-is made from no more than ``SAMPLE_CHARS`` characters of distinct words. Automata are broadcast, at about 15 MB for each language in a worker's memory, so
+The sample takes distinct texts, chosen by a hash of their content, until they have
+``SAMPLE_CHARS`` characters for the language, ``SAMPLE_TEXTS`` of them at most; an automaton is made from no more than ``SAMPLE_CHARS`` characters of distinct words. Automata are broadcast, at about 15 MB for each language in a worker's memory, so
 there may be ``MAX_LANGUAGES`` at most; more labels than that are an error.
 
 Odd input: a text that is null or has no letter is ``und``, with score 0, and so is every
@@ -113,16 +112,16 @@ def spelled(word: str) -> str:
 
 
 def _sample(labelled: DataFrame, texts: int, chars: int) -> DataFrame:
-    """``lang`` and ``text`` of the distinct labelled texts with the least hashes, for each language."""
+    """``lang`` and ``text`` of at most ``texts`` distinct labelled texts for each language.
+
+    Hashes are dealt into so many slots, each of which gives its least one. Texts are taken until they have ``chars`` characters.
+    """
     keyed = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]")).select(
         "lang", "text", F.xxhash64("text").alias("hash"))
-    by_hash = Window.partitionBy("lang").orderBy("hash")
-    picked = (
-        keyed.groupBy("lang", "hash").agg(F.max(F.length("text").cast("long")).alias("chars"))
-        .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts)
-        .withColumn("before", F.sum("chars").over(by_hash) - F.col("chars")).where(F.col("before") < chars)
-        .select("lang", "hash")
-    )
+    slots = keyed.groupBy("lang", F.pmod("hash", F.lit(texts)).alias("slot")).agg(
+        F.min(F.struct("hash", F.length("text").cast("long").alias("chars"))).alias("least"))
+    before = F.sum("least.chars").over(Window.partitionBy("lang").orderBy("slot")) - F.col("least.chars")
+    picked = slots.withColumn("before", before).where(F.col("before") < chars).select("lang", "least.hash")
     return keyed.join(F.broadcast(picked), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
 
