@@ -40,7 +40,8 @@ MIN_DOCUMENTS = 3
 SCALE = 1_000_000_000
 TOP_TERMS = 200
 TREE_TERMS = 16_384
-GROUP_BYTES = 32_000_000
+#: Texts of about so many bytes are counted together.
+GROUP_BYTES = 8_000_000
 COUNTS = "lang string, source string, term string, n bigint, texts bigint"
 DIFFERENCES = "lang string, source string, part string, item string, value bigint"
 
