@@ -29,6 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,8 @@ class PairMerger:
         characters = _byte_characters()
         self.inner = np.array([vocab[c] for c in characters], np.int64)
         self.last = np.array([vocab[c + self.suffix] for c in characters], np.int64)
-        self.names = {i: t for t, i in (vocab | self.special).items()}
+        names = {i: t for t, i in (vocab | self.special).items()}
+        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
 
     def _words(self, piece: str) -> list[str | int]:
         """The words of a piece, and the ids of special strings between them."""
@@ -210,8 +212,10 @@ def codec(spark: SparkSession, tokenizer_path: str) -> tuple[Callable[[Column],
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        name = _encoder(shared.value).merger.names.__getitem__
-        return pa.array([None if row.as_py() is None else " ".join(map(name, row.values.to_pylist())) for row in ids], pa.string())
+        names = _encoder(shared.value).merger.names.take(ids.values)
+        if names.null_count > ids.values.null_count:
+            raise ValueError("ids that the vocabulary does not have")
+        return pc.if_else(ids.is_valid(), pc.binary_join(pa.ListArray.from_arrays(ids.offsets, names), " "), None)
 
     return encode, decode
 
