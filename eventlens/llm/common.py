@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,19 +28,41 @@ def words_of(text: Column, separators: str = SPACES) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed now and kept in the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the whole cluster shares: the session's ``spark.checkpoint.dir``."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir must name a folder that the whole cluster shares")
+    return folder
+
 
-    The folder is the session's ``spark.checkpoint.dir``. Where that is unset,
-    as in a local session, a new temporary folder is used.
-    """
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the cluster's shared folder."""
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        named = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoint-"))
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
+class Workspace:
+    """Intermediate tables of one run, written as Parquet to a new folder in the shared one and deleted after their last use."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, posixpath.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` computed now and kept under ``name``, which this run has not used yet."""
+        path = posixpath.join(self.folder, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that nothing will read any more."""
+        for name in names:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(self.folder, name))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def packed(df: DataFrame) -> DataFrame:
     """Each row of ``df`` as one struct column ``row``, so that no input column can clash with a working one."""
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"))

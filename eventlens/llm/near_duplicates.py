@@ -7,7 +7,7 @@ All shingles have one global order, rare ones first: those found in many texts
 come last, and of the others the longest come first, because unrelated texts
 share only short ones, made of common words. A text whose similarity reaches
 the limit shares a shingle with its partner among the first fifth of its own
-in this order, so only those are shuffled, once for all equal sets. Candidate
+in this order, so only those are shuffled, once, for one text of each group of copies. Candidate
 pairs whose bit maps are too far apart are dropped. Overlaps of candidate pairs are counted
 by vertical partitioning: the order is cut into fragments, each pair's
 overlap is counted in every fragment apart, and the counts are summed per pair.
@@ -31,10 +31,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import packed, settled, table, unpacked
+from eventlens.llm.common import Workspace, packed, table, unpacked
 from eventlens.llm.components import connected_components
 
 SHINGLE = 5
@@ -178,65 +178,70 @@ def _may_link(a: str, b: str) -> Column:
     return (100 + MIN_PERCENT) * rest >= MIN_PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose bit maps differ in no more places than sets that reach the limit may."""
-    bits = lambda name, held: classes.select(F.col("class").alias(name), F.col("bits").alias(held)).dropDuplicates([name])
+    bits = lambda name, held: sets.select(F.col("doc_id").alias(name), F.col("bits").alias(held))
     joined = pairs.join(bits("a", "ours"), "a").join(bits("b", "theirs"), "b")
     apart = F.aggregate(F.zip_with("ours", "theirs", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return joined.where((100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * F.col("sizes")).select("a", "b", "sizes")
+    return joined.where((100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * F.col("sizes")).select("a", "b", "sizes").distinct()
 
 
-def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, reader: _SetReader) -> DataFrame:
+def _links(work: Workspace, step: str, pairs: DataFrame, sets: DataFrame, texts: DataFrame, reader: _SetReader) -> DataFrame:
     """The candidate pairs (``a``, ``b``, and the sum ``sizes`` of their sets') whose similarity reaches the limit."""
-    pairs = settled(_near(pairs, classes))
-    wanted = settled(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
-    fragments = settled(_chosen(texts, wanted).mapInArrow(
-        reader.fragments, "class long, fragment int, shingles array<long>").dropDuplicates(["class", "fragment"]))
+    pairs = work.keep(f"{step}-pairs", _near(pairs, sets))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    fragments = work.keep(f"{step}-fragments", _chosen(texts, work.keep(f"{step}-wanted", wanted)).mapInArrow(
+        reader.fragments, "class long, fragment int, shingles array<long>"))
     one = fragments.select(F.col("class").alias("a"), "fragment", F.col("shingles").alias("ours"))
     other = fragments.select(F.col("class").alias("b"), "fragment", F.col("shingles").alias("theirs"))
-    partial = pairs.join(one, "a").join(other, ["b", "fragment"]).select(
-        "a", "b", "sizes", F.size(F.array_intersect("ours", "theirs")).alias("shared"))
+    # An id with several rows has several sets of fragments; the greatest overlap counts.
+    partial = pairs.join(one, "a").join(other, ["b", "fragment"]).groupBy("a", "b", "sizes", "fragment").agg(
+        F.max(F.size(F.array_intersect("ours", "theirs"))).alias("shared"))
     summed = partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
-    return summed.where((100 + MIN_PERCENT) * F.col("shared") >= MIN_PERCENT * F.col("sizes")).select("a", "b")
-
-
-def _labelled(lists: DataFrame, edges: DataFrame) -> DataFrame:
-    """``lists`` with the ``component`` of each row's class."""
-    found = connected_components(edges).withColumnRenamed("node", "class")
-    return lists.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    found = work.keep(f"{step}-links", summed.where(
+        (100 + MIN_PERCENT) * F.col("shared") >= MIN_PERCENT * F.col("sizes")).select("a", "b"))
+    work.drop(f"{step}-pairs", f"{step}-wanted", f"{step}-fragments")
+    return found
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``)."""
+    work = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # At most 2**CELL_BITS rows, and in practice the few cells of phrases that recur.
     cells = texts.select("text").mapInArrow(_common_cells, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times"))
     reader = _SetReader({r["cell"]: r["times"] for r in cells.collect()})
 
-    sets = settled(texts.mapInArrow(reader.firsts, "doc_id long, size int, digest binary, bits array<long>, firsts array<long>"))
+    sets = work.keep("sets", texts.mapInArrow(
+        reader.firsts, "doc_id long, size int, digest binary, bits array<long>, firsts array<long>"))
     known = sets.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    classes = settled(known.groupBy("digest").agg(F.min(F.struct(
-        F.col("doc_id").alias("class"), "size", "bits", "firsts")).alias("c")).select("digest", "c.*"))
-    places = classes.select("class", "size", F.posexplode("firsts").alias("place", "shingle"))
-    shared = settled(places.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
-        F.col("least") != F.col("most")).select("shingle"))
-    lists = settled(places.join(shared, "shingle"))
-    leaders = settled(lists.groupBy("shingle").agg(
-        F.min(F.struct("place", "size", "class")).alias("leader")))
-
-    own = F.struct("class", "place", "size")
-    led = lists.select("shingle", "class", own.alias("member")).join(leaders, "shingle")
-    to_leader = _pairs(led.where(_may_link("member", "leader")), "member", "leader")
-    found = settled(_links(to_leader, classes, texts, reader))
-
-    labelled = settled(_labelled(lists, found))
-    heads = leaders.join(labelled.select(F.col("shingle"), F.struct("place", "size", "class").alias("leader"), F.col(
-        "component").alias("led")), ["shingle", "leader"]).select("shingle", "led")
-    strays = labelled.join(heads, "shingle").where(F.col("component") != F.col("led"))
-    one = strays.select("shingle", own.alias("stray"), F.col("component").alias("its"))
-    other = labelled.select("shingle", own.alias("member"), F.col("component").alias("theirs"))
-    apart = one.join(other, "shingle").where((F.col("its") != F.col("theirs")) & _may_link("stray", "member"))
-    more = settled(_links(_pairs(apart, "stray", "member"), classes, texts, reader))
+    classes = work.keep("classes", known.groupBy("digest").agg(F.min("doc_id").alias("class")))
+    places = _chosen(known, classes.select("class")).select(
+        F.col("doc_id").alias("class"), "size", F.posexplode("firsts").alias("place", "shingle"))
+    # The one shuffle of shingles. Frequent ones come last in the order, so that few lists are long.
+    own, one_list = F.struct("place", "size", "class"), Window.partitionBy("shingle")
+    lists = work.keep("lists", places.select(
+        "shingle", own.alias("member"), F.min(own).over(one_list).alias("leader"),
+        F.min("class").over(one_list).alias("least"), F.max("class").over(one_list).alias("most"),
+    ).where(F.col("least") != F.col("most")).drop("least", "most"))
+
+    to_leader = _pairs(lists.where(_may_link("member", "leader")), "member", "leader")
+    found = _links(work, "leaders", to_leader, sets, texts, reader)
+
+    component = connected_components(found)
+    of = lambda name: component.select(F.col("node").alias(f"{name}_class"), F.col("component").alias(f"{name}_component"))
+    labelled = lists
+    for name in ("member", "leader"):
+        labelled = labelled.join(of(name), F.col(f"{name}.class") == F.col(f"{name}_class"), "left")
+    labelled = work.keep("labelled", labelled.select(
+        "shingle", "member", F.coalesce("member_component", "member.class").alias("component"),
+        F.coalesce("leader_component", "leader.class").alias("led")))
+    work.drop("lists")
+    strays = labelled.where(F.col("component") != F.col("led")).select(
+        "shingle", F.col("member").alias("stray"), F.col("component").alias("its"))
+    apart = strays.join(labelled, "shingle").where((F.col("its") != F.col("component")) & _may_link("stray", "member"))
+    more = _links(work, "strays", _pairs(apart, "stray", "member"), sets, texts, reader)
+    work.drop("labelled")
 
     copies = known.select(F.col("doc_id").alias("a"), "digest").join(
         classes.select("digest", F.col("class").alias("b")), "digest").select("a", "b")

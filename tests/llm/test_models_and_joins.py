@@ -150,6 +150,17 @@ def test_windows_score_each_id_once():
     assert sorted(places[targets >= 0]) == list(range(sum(lengths)))
 
 
+def test_texts_that_share_only_a_phrase_stay_apart(spark):
+    draw = random.Random(8)
+    phrase = "all rights reserved by the owner of this page"
+    words = lambda n: " ".join("".join(draw.choices("abcdefghij", k=draw.randint(3, 8))) for _ in range(n))
+    texts = [f"{phrase} {words(draw.randint(2, 40))}" for _ in range(400)] + [phrase] * 3
+    found = near_duplicates.find_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    groups = {r.doc_id: r.component_id for r in found.collect()}
+    # The phrase has five shingles, and two more words make seven: less than 80 per cent in common.
+    assert groups == {i: min(i, 400) if i >= 400 else i for i in range(403)}
+
+
 def test_learnt_texts_score_better_than_noise(spark, tokenizer_path):
     draw = random.Random(5)
     common = ["the house", "a small garden", "was open", "in the morning", "and then"]
