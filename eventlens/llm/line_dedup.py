@@ -1,22 +1,24 @@
 """Line de-duplication: delete passages that repeat an earlier one, by winnowing over line hashes.
 
-A text is the sequence of its lines that hold a word. From every line a window
-runs over as many lines as it takes to reach ``PASSAGE_WORDS`` words, and the
-least line hash in it (the last of equals) is its fingerprint. Two texts that
-share a run of at least that many words, in whole lines, share a window inside
-that run and so its fingerprint: none is missed. Windows with equal fingerprint
-and equal lines are joined to the first of them, by document id and position;
-the match is extended line by line, both ways, and the later run is deleted.
-
-A window extends by less than another window's words at a time; where more
-lines match, they have windows of their own. Spark pre-aggregates the first
-places, and the join's other side is read from a settled table, so that a
-passage found in a third of all texts is split over many tasks.
+A text is the sequence of its lines that hold a word. A passage is a run of whole lines with
+``PASSAGE_WORDS`` words or more. The shortest passage that starts at a line is a window, and so is the
+shortest that ends at one. The least line hash in a window (the last of equals) is its fingerprint. Two texts that
+share a passage share a window inside it, and so its fingerprint: none is missed.
+
+Winnowing keeps these minima only, a few for every text. Those found at several places are
+joined back to the windows that they stand for. All other windows occur once and drop out before any of
+their lines is compared. Of equal windows the first place, by document id and line, stays, and each
+later one is deleted. A match grows both ways with the next windows that start or end in it, each compared
+with its own first place. So a passage is cut as far as any earlier text has it, even if
+several texts have parts of it.
+
+First places are minima that Spark pre-aggregates: a passage found in a third of all texts
+is never compared pair by pair.
 
 Odd input: null and empty texts have no lines and stay as they are; white space
-around a line does not count; a text that repeats itself keeps its first run;
-rows equal in id and text are one document and get the same result. Texts that
-lose passages lose their blank lines too. An empty table gives an empty result.
+around a line does not count; a text that repeats itself keeps its first run, and
+a window that overlaps its own first place stays; rows equal in id and text are one document
+and get the same result. Texts that lose passages lose their blank lines too. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,10 +26,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import packed, settled, table, unpacked
+from eventlens.llm.common import Workspace, packed, table, unpacked
 
 PASSAGE_WORDS = 50
-_REACH = PASSAGE_WORDS - 1  # a run of fewer words has no more lines than this
 
 
 def word_lines(text: Column) -> Column:
@@ -37,7 +38,7 @@ def word_lines(text: Column) -> Column:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """Every full window: where it starts, its lines and fingerprint, and the lines before and after its first."""
+    """Every window: ``place`` of its first line, ``size`` in lines, ``fingerprint`` with its own place ``minimum``, and ``window``, a hash of its lines."""
     described = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(
         word_lines(F.col("text")), lambda line: F.struct(
             F.xxhash64(line).alias("h"), F.regexp_count(line, F.lit(r"[^ \t-\r]+")).alias("n"))).alias("lines"))
@@ -45,23 +46,22 @@ def _windows(docs: DataFrame) -> DataFrame:
     lines = once.select("doc_id", "text_hash", F.posexplode("lines").alias("at", "line")).select(
         "doc_id", "text_hash", "at", "line.*")
     document = Window.partitionBy("doc_id", "text_hash")
-    by_line = document.orderBy("at")
-    counted = lines.withColumn("words_before", F.sum("n").over(by_line) - F.col("n"))
-    reach = document.orderBy("words_before").rangeBetween(0, PASSAGE_WORDS - 1)
-    return counted.select(
-        "doc_id", "text_hash", "at", F.sum("n").over(reach).alias("words"), F.count("h").over(reach).cast("int").alias("size"),
-        F.min(F.struct("h", -F.col("at"))).over(reach)["h"].alias("fingerprint"),
-        F.xxhash64(F.collect_list("h").over(reach)).alias("window"),
-        F.collect_list("h").over(by_line.rowsBetween(-_REACH, -1)).alias("before"),
-        F.collect_list("h").over(by_line.rowsBetween(1, 2 * _REACH)).alias("after"),
-    ).where(F.col("words") >= PASSAGE_WORDS)
+    counted = lines.withColumn("upto", F.sum("n").over(document.orderBy("at"))).withColumn("before", F.col("upto") - F.col("n"))
 
+    def window(frame: Window) -> Column:
+        return F.struct(F.sum("n").over(frame).alias("words"), F.min("at").over(frame).alias("start"),
+                        F.min(F.struct("h", (-F.col("at")).alias("turned"))).over(frame).alias("least"), F.collect_list("h").over(frame).alias("hashes"))
 
-def _alike(one: Column, other: Column) -> Column:
-    """How many places, from the first on, hold equal hashes."""
-    same = F.transform(F.sequence(F.lit(0), F.lit(_REACH)), lambda k: F.coalesce(
-        (F.get(one, k) == F.get(other, k)) & (k < _REACH), F.lit(False)))
-    return F.array_position(same, False).cast("int") - 1
+    onward = window(document.orderBy("before").rangeBetween(0, PASSAGE_WORDS - 1))
+    back = window(document.orderBy("upto").rangeBetween(1 - PASSAGE_WORDS, 0))
+    both = counted.select("doc_id", "text_hash", "n", onward.alias("onward"), back.alias("back"))
+    # A window back that would be too short without its last line is also the window onward from its first one.
+    again = F.col("back.words") - F.col("n") < PASSAGE_WORDS
+    found = both.select("doc_id", "text_hash", F.explode(F.array("onward", F.when(~again, F.col("back")))).alias("w"))
+    place = lambda line: F.struct("doc_id", "text_hash", line.alias("line"))
+    return found.where(F.col("w.words") >= PASSAGE_WORDS).select(
+        place(F.col("w.start")).alias("place"), F.size("w.hashes").alias("size"), F.col("w.least.h").alias("fingerprint"),
+        place(-F.col("w.least.turned")).alias("minimum"), F.xxhash64("w.hashes").alias("window"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -69,25 +69,23 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     Lines count as in ``word_lines``. Only documents that have such lines are returned.
     """
-    windows = settled(_windows(docs))
-    place = F.struct("doc_id", "text_hash", "at")
-    firsts = settled(windows.groupBy("fingerprint", "window").agg(
-        F.min(F.struct(place.alias("place"), "before", "after")).alias("first"), F.count(F.lit(1)).alias("times")).where(
-        F.col("times") > 1).drop("times"))
-    first = F.col("first.place")
-    own = F.col("doc_id").eqNullSafe(first["doc_id"]) & (F.col("text_hash") == first["text_hash"])
-    later = windows.join(firsts, ["fingerprint", "window"]).where(
-        F.when(own, F.col("at") - first["at"] >= F.col("size")).otherwise(F.lit(True)))
-    rest = lambda after: F.slice(after, F.col("size"), 2 * _REACH)
-    spread = later.select(
-        "doc_id", "text_hash", "at", "size",
-        F.when(own, 0).otherwise(_alike(F.reverse("before"), F.reverse("first.before"))).alias("back"),
-        F.when(own, 0).otherwise(_alike(rest(F.col("after")), rest(F.col("first.after")))).alias("on"))
-    runs = spread.select("doc_id", "text_hash", F.struct(
-        (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("size") + F.col("on") - 1).alias("end")).alias("run"))
-    return runs.groupBy("doc_id", "text_hash").agg(F.collect_set("run").alias("runs")).select(
-        "doc_id", "text_hash", F.array_distinct(F.flatten(F.transform(
-            "runs", lambda r: F.sequence(r["start"], r["end"])))).alias("lines"))
+    work = Workspace(docs.sparkSession, "line-dedup")
+    windows = work.keep("windows", _windows(docs))
+    met_again = windows.groupBy("fingerprint").agg(F.min("minimum").alias("first"), F.max("minimum").alias("last")).where(
+        F.col("first") != F.col("last")).select("fingerprint")
+    matches = work.keep("matches", windows.join(met_again, "fingerprint").select("fingerprint", "window", "place", "size"))
+    work.drop("windows")
+    firsts = matches.groupBy("fingerprint", "window").agg(F.min("place").alias("first"), F.max("place").alias("last")).where(
+        F.col("first") != F.col("last")).drop("last")
+    own = F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.text_hash") == F.col("first.text_hash"))
+    later = matches.join(firsts, ["fingerprint", "window"]).where(
+        F.when(own, F.col("place.line") - F.col("first.line") >= F.col("size")).otherwise(F.lit(True)))
+    runs = later.groupBy("place.doc_id", "place.text_hash", "place.line").agg(F.max("size").alias("size"))
+    found = runs.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list(
+        F.sequence(F.col("line"), F.col("line") + F.col("size") - 1)))).alias("lines"))
+    found = work.keep("found", found)
+    work.drop("matches")
+    return found
 
 
 def _shortened(docs: DataFrame) -> DataFrame:

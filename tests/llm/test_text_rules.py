@@ -56,6 +56,43 @@ def test_short_lines_find_their_passage(spark):
     assert left == {1: rows[0][1], 2: prose(21), 3: rows[2][1]}
 
 
+def lines_left(texts: dict[int, str]) -> dict[int, list[str]]:
+    """The lines that stay if every shortest run of 50 words or more goes unless nothing before it is equal."""
+    lines = {k: [line.strip() for line in (text or "").split("\n") if line.strip()] for k, text in texts.items()}
+    places: dict[tuple, list] = {}
+    for k in sorted(lines):
+        sizes = [len(line.split()) for line in lines[k]]
+        for start in range(len(sizes)):
+            for end in range(start + 1, len(sizes) + 1):
+                words = sum(sizes[start:end])
+                if words >= 50 and (words - sizes[start] < 50 or words - sizes[end - 1] < 50):
+                    places.setdefault(tuple(lines[k][start:end]), []).append((k, start))
+    gone = {(k, line) for run, found in places.items() for k, start in found
+            if k != found[0][0] or start >= found[0][1] + len(run) for line in range(start, start + len(run))}
+    return {k: [line for i, line in enumerate(found) if (k, i) not in gone] for k, found in lines.items()}
+
+
+def test_line_dedup_equals_a_comparison_of_all_runs(spark):
+    draw = random.Random(1)
+    pool = [prose(i, draw.choice([1, 5, 10, 20, 30, 60])) for i in range(25)]
+    texts = {}
+    for number in range(120):
+        lines = []
+        while draw.random() < 0.93:
+            first = draw.randrange(20)
+            lines += pool[first:first + draw.randint(1, 6)] if draw.random() < 0.7 else [prose(draw.randrange(999), draw.randint(1, 30))]
+        texts[number] = "\n ".join(lines)
+    long, short, other = prose(1, 60), prose(2, 20), prose(3, 20)
+    # The last text's first run has parts in several texts; text 203 repeats itself; text 204 is one word on every line.
+    texts |= {200: None, 201: long, 202: f"{long}\n{short}", 203: "\n".join([prose(4), short, other] * 2), 204: "x\n" * 120,
+              205: f"{long}\n{short}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {r.doc_id: (r.text or "").split("\n") if r.text else [] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    want = lines_left(texts)
+    assert {k: [line.strip() for line in left.get(k, []) if line.strip()] for k in texts} == want
+    assert want[205] == [] and len(want[203]) == 3 and len(want[204]) == 50
+
+
 def test_benchmark_passages_are_found_and_cut(spark, documents):
     item = prose(7, 30)
     benchmark = spark.createDataFrame([("q1", item), ("q2", "Two Words"), ("q3", None), ("q4", item)], "item_id string, text string")
