@@ -91,7 +91,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 def _shortened(docs: DataFrame) -> DataFrame:
     """Packed rows with ``text`` as it is after the deletion, and ``removed``, the number of lines deleted."""
     runs = repeated_runs(docs).withColumnsRenamed({"doc_id": "run_id", "text_hash": "run_hash"})
-    joined = packed(docs).join(runs, F.col("row")["doc_id"].eqNullSafe(F.col("run_id"))
+    # Runs grow with the texts, so they are merged at every size and not broadcast while they are few.
+    joined = packed(docs).join(runs.hint("merge"), F.col("row")["doc_id"].eqNullSafe(F.col("run_id"))
                                & (F.xxhash64(F.col("row")["text"]) == F.col("run_hash")), "left")
     held = joined.withColumn("held", F.when(F.col("lines").isNotNull(), word_lines(F.col("row")["text"])))
     left = F.array_except(F.sequence(F.lit(0), F.size("held") - 1), F.col("lines"))
