@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[ \t-\r]+"
+#: Whether Spark deletes a query's shuffle files when it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,9 +53,14 @@ class Workspace:
         self.spark, self.folder = spark, posixpath.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` computed now and kept under ``name``, which this run has not used yet."""
+        """``df`` computed now and kept under ``name``, which this run has not used yet. Its shuffle files go."""
         path = posixpath.join(self.folder, name)
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

@@ -27,6 +27,7 @@ out of links and have no component. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ COMMON = 500
 MAX_BROADCAST_IDS = 1_000_000
 #: Longs in a set's bit map.
 BIT_WORDS = 16
+FRAGMENTS = "leader long, member long, sizes long, fragment int, shingles array<long>"
 
 _FACTOR, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 #: A random value for each byte, the same for A-Z as for a-z, and what marks the first byte of a word.
@@ -157,13 +159,15 @@ class _SetReader:
                 ["doc_id", "size", "digest", "bits", "firsts"])
 
     def fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``class``, ``fragment`` and ``shingles``: each set, cut where the global order is cut."""
-        for ids, sets in self._sets(batches):
-            rows = [(doc_id, k, part.view(np.int64)) for doc_id, found in zip(ids, sets)
+        """``FRAGMENTS``: the set of each text, cut where the global order is cut, with the row's ``leader`` and ``sizes``."""
+        batches, again = tee(batches)
+        for batch, (ids, sets) in zip(batches, self._sets(again)):
+            rows = [(leader, doc_id, sizes, k, part.view(np.int64))
+                    for leader, doc_id, sizes, found in zip(batch["leader"].to_pylist(), ids, batch["sizes"].to_pylist(), sets)
                     for k, part in enumerate(self._pieces(found)) if len(part)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
-                 pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["class", "fragment", "shingles"])
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                                             ["leader", "member", "sizes", "fragment", "shingles"])
 
     @staticmethod
     def _pieces(found: np.ndarray) -> list[np.ndarray]:
@@ -186,21 +190,44 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where((100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * F.col("sizes")).select("a", "b", "sizes").distinct()
 
 
+def _verified(work: Workspace, name: str, pairs: DataFrame, texts: DataFrame, reader: _SetReader) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``, and the sum ``sizes`` of their sets') whose similarity reaches the limit.
+
+    The set of ``b`` is sent to that of ``a``, once for each pair, and each ``a`` is sent once.
+    """
+    few = pairs.count() <= MAX_BROADCAST_IDS
+
+    def fragments(wanted: DataFrame) -> DataFrame:
+        chosen = texts.join(F.broadcast(wanted) if few else wanted, F.col("doc_id") == F.col("wanted"))
+        return chosen.select("doc_id", "text", "leader", "sizes").mapInArrow(reader.fragments, FRAGMENTS)
+
+    members = fragments(pairs.select(F.col("b").alias("wanted"), F.col("a").alias("leader"), "sizes"))
+    leaders = fragments(pairs.select(F.col("a").alias("wanted"), F.col("a").alias("leader"), F.lit(0).cast("long").alias(
+        "sizes")).distinct()).select("leader", "fragment", F.col("shingles").alias("theirs"))
+    # An id with several rows has several sets of fragments; the greatest overlap counts.
+    partial = members.join(leaders, ["leader", "fragment"]).groupBy("leader", "member", "sizes", "fragment").agg(
+        F.max(F.size(F.array_intersect("shingles", "theirs"))).alias("shared"))
+    summed = partial.groupBy("leader", "member", "sizes").agg(F.sum("shared").alias("shared"))
+    return work.keep(name, summed.where((100 + MIN_PERCENT) * F.col("shared") >= MIN_PERCENT * F.col("sizes")).select(
+        F.col("leader").alias("a"), F.col("member").alias("b")))
+
+
 def _links(work: Workspace, step: str, pairs: DataFrame, sets: DataFrame, texts: DataFrame, reader: _SetReader) -> DataFrame:
-    """The candidate pairs (``a``, ``b``, and the sum ``sizes`` of their sets') whose similarity reaches the limit."""
+    """Links (``a``, ``b``) among the candidate pairs that connect all that are connected by any of them.
+
+    First each text is compared with one of its candidates. Of the other pairs, only those that this has not connected are compared.
+    """
     pairs = work.keep(f"{step}-pairs", _near(pairs, sets))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    fragments = work.keep(f"{step}-fragments", _chosen(texts, work.keep(f"{step}-wanted", wanted)).mapInArrow(
-        reader.fragments, "class long, fragment int, shingles array<long>"))
-    one = fragments.select(F.col("class").alias("a"), "fragment", F.col("shingles").alias("ours"))
-    other = fragments.select(F.col("class").alias("b"), "fragment", F.col("shingles").alias("theirs"))
-    # An id with several rows has several sets of fragments; the greatest overlap counts.
-    partial = pairs.join(one, "a").join(other, ["b", "fragment"]).groupBy("a", "b", "sizes", "fragment").agg(
-        F.max(F.size(F.array_intersect("ours", "theirs"))).alias("shared"))
-    summed = partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
-    found = work.keep(f"{step}-links", summed.where(
-        (100 + MIN_PERCENT) * F.col("shared") >= MIN_PERCENT * F.col("sizes")).select("a", "b"))
-    work.drop(f"{step}-pairs", f"{step}-wanted", f"{step}-fragments")
+    one_each = work.keep(f"{step}-chosen", pairs.groupBy("b").agg(F.min(F.struct("a", "sizes")).alias("to")).select("to.a", "b", "to.sizes"))
+    found = _verified(work, f"{step}-links", one_each, texts, reader)
+    component = connected_components(found)
+    rest = pairs.join(one_each, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        rest = rest.join(component.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
+    rest = work.keep(f"{step}-rest", rest.where(apart).select("a", "b", "sizes"))
+    found = found.unionByName(_verified(work, f"{step}-more", rest, texts, reader))
+    work.drop(f"{step}-pairs", f"{step}-chosen", f"{step}-rest")
     return found
 
 
@@ -254,7 +281,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
 def _pairs(joined: DataFrame, one: str, other: str) -> DataFrame:
     a, b = F.col(f"{one}.class"), F.col(f"{other}.class")
     return joined.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"),
-                                       (F.col(f"{one}.size") + F.col(f"{other}.size")).alias("sizes")).distinct()
+                                       (F.col(f"{one}.size") + F.col(f"{other}.size")).cast("long").alias("sizes")).distinct()
 
 
 def _chosen(texts: DataFrame, ids: DataFrame) -> DataFrame:
