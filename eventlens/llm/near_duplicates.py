@@ -27,7 +27,6 @@ out of links and have no component. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +45,8 @@ FRAGMENT_LENGTHS = (18, 22, 27)
 CELL_BITS = 20
 COMMON = 500
 MAX_BROADCAST_IDS = 1_000_000
+#: Texts whose sets a task holds at a time.
+TEXTS = 500
 #: Longs in a set's bit map.
 BIT_WORDS = 16
 FRAGMENTS = "leader long, member long, sizes long, fragment int, shingles array<long>"
@@ -142,15 +143,18 @@ class _SetReader:
     def __init__(self, common: dict[int, int]):
         self.common = common
 
-    def _sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+    def _sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int | None], list[np.ndarray]]]:
+        """``TEXTS`` rows at a time, with their ids and sets."""
         weights = np.zeros(1 << CELL_BITS, np.int64)
         weights[list(self.common)] = list(self.common.values())
         for batch in batches:
-            yield batch["doc_id"].to_pylist(), [_ordered(shingles(text.as_py()), weights) for text in batch["text"]]
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
+                yield part, part["doc_id"].to_pylist(), [_ordered(shingles(text.as_py()), weights) for text in part["text"]]
 
     def firsts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``doc_id``, ``size``, ``digest``, ``bits`` and ``firsts``, the first shingles, of each set."""
-        for ids, sets in self._sets(batches):
+        for _, ids, sets in self._sets(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
@@ -160,8 +164,7 @@ class _SetReader:
 
     def fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``FRAGMENTS``: the set of each text, cut where the global order is cut, with the row's ``leader`` and ``sizes``."""
-        batches, again = tee(batches)
-        for batch, (ids, sets) in zip(batches, self._sets(again)):
+        for batch, ids, sets in self._sets(batches):
             rows = [(leader, doc_id, sizes, k, part.view(np.int64))
                     for leader, doc_id, sizes, found in zip(batch["leader"].to_pylist(), ids, batch["sizes"].to_pylist(), sets)
                     for k, part in enumerate(self._pieces(found)) if len(part)]
