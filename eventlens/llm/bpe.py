@@ -24,7 +24,7 @@ import json
 import os
 import posixpath
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -38,9 +38,9 @@ from eventlens.llm.common import packed, table, unpacked
 from eventlens.llm.token_counts import read_definition
 
 #: Encoded pieces that a worker keeps before it starts afresh.
-MAX_CACHED = 500_000
+MAX_CACHED = 300_000
 #: Bytes of text that are split into pieces at a time.
-SPLIT_BYTES = 12_000_000
+SPLIT_BYTES = 8_000_000
 
 
 def _byte_characters() -> list[str]:
@@ -167,7 +167,7 @@ class TextEncoder:
     def __init__(self, definition: str, size: int = MAX_CACHED):
         self.merger, self.size, self.known = PairMerger(definition), size, {}
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """Lists of 32-bit ids."""
         encoded: list[bytes] = []
         group: list[list[bytes]] = []
@@ -208,7 +208,7 @@ def codec(spark: SparkSession, tokenizer_path: str) -> tuple[Callable[[Column],
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(shared.value).encode([t or "" for t in texts.to_pylist()])
+        return _encoder(shared.value).encode(text.as_py() or "" for text in texts)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
