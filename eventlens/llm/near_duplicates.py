@@ -47,7 +47,7 @@ COMMON = 500
 MAX_BROADCAST_IDS = 1_000_000
 #: Texts whose sets a task holds at a time.
 TEXTS = 500
-#: Longs in a set's bit map.
+#: Longs in the bit map of a small set; larger ones double it until it has a bit for each shingle.
 BIT_WORDS = 16
 FRAGMENTS = "leader long, member long, sizes long, fragment int, shingles array<long>"
 
@@ -100,8 +100,12 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def _bits(found: np.ndarray) -> np.ndarray:
-    """A bit map that each shingle of the set flips one bit of; two maps differ in no more bits than the sets in shingles."""
-    flips = np.bincount((found >> np.uint64(20) & np.uint64(64 * BIT_WORDS - 1)).astype(np.int64), minlength=64 * BIT_WORDS)
+    """A bit map that each shingle of the set flips one bit of; two maps differ in no more bits than the sets in shingles.
+
+    A map with its halves laid over each other by exclusive or is the set's map of half the length.
+    """
+    length = 64 * max(BIT_WORDS, 1 << (max(len(found) - 1, 0) // 64).bit_length())
+    flips = np.bincount((found >> np.uint64(20) & np.uint64(length - 1)).astype(np.int64), minlength=length)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -186,10 +190,16 @@ def _may_link(a: str, b: str) -> Column:
 
 
 def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose bit maps differ in no more places than sets that reach the limit may."""
+    """The pairs whose bit maps differ in no more places than sets that reach the limit may.
+
+    The maps of such sets have equal lengths, or one is twice as long as the other and is halved first.
+    """
     bits = lambda name, held: sets.select(F.col("doc_id").alias(name), F.col("bits").alias(held))
     joined = pairs.join(bits("a", "ours"), "a").join(bits("b", "theirs"), "b")
-    apart = F.aggregate(F.zip_with("ours", "theirs", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    length = F.least(F.size("ours"), F.size("theirs"))
+    halved = lambda held: F.zip_with(F.slice(held, 1, length), F.slice(held, length + 1, length),
+                                     lambda x, y: x.bitwiseXOR(F.coalesce(y, F.lit(0))))
+    apart = F.aggregate(F.zip_with(halved("ours"), halved("theirs"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     return joined.where((100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * F.col("sizes")).select("a", "b", "sizes").distinct()
 
 

@@ -63,6 +63,23 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
+def test_long_texts_link_at_the_limit_whatever_their_bit_maps_length(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(5204)]
+    # Sets of 1,000 to 5,200 shingles: the maps of some partners are twice as long as their own.
+    kept = {5200: 4160, 4200: 3360, 1250: 1000, 1100: 1020}
+    texts, groups = [], {}
+    for start, (whole, part) in enumerate(kept.items()):
+        own = [f"{start}{word}" for word in words[:whole + 4]]
+        first = len(texts)
+        texts += [" ".join(own), " ".join(own[:part + 4]), " ".join(own[:whole * 79 // 100 + 4] + ["end"] * 4)]
+        # The third is under the limit against the first, but at it against the second.
+        groups |= {first: first, first + 1: first, first + 2: first}
+    texts.append(" ".join(words))
+    found = near_duplicates.find_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == groups | {len(texts) - 1: len(texts) - 1}
+
+
 def test_blocks_reach_aliases_and_allows_come_first(spark):
     pages = spark.createDataFrame([
         (1, "http://a.net/x", '<meta http-equiv="refresh" content="0; url=http://b.com/de/1">'), (2, "https://www.A.net/x/?utm_source=f#t", None),
