@@ -1,8 +1,8 @@
 """Typed readers for the raw event tables.
 
-Every table has a fixed schema: nothing is inferred from the data, so a file
-whose columns do not have these types fails the read instead of silently
-changing downstream types. Batch reads go through ``spark.read`` so Catalyst
+Every table has a fixed schema: nothing is inferred from the data. Spark itself
+widens narrower types and reads a missing column as nulls; ``check_schemas``
+tells such files apart before they are read. Batch reads go through ``spark.read`` so Catalyst
 can prune columns and push filters into the Parquet scan; stream reads go
 through ``spark.readStream`` with the same schema.
 """
@@ -10,6 +10,8 @@ through ``spark.readStream`` with the same schema.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -121,7 +123,7 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(
         tables_dir.rstrip("/")
@@ -141,7 +143,31 @@ def stream_files(
     return reader.load(folder)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """``path`` of every file that table ``name`` has now. No file is opened."""
+    return spark.read.format("binaryFile").load(table_path(tables_dir, name)).select("path")
+
+
+def check_schemas(spark: SparkSession, files: Iterable[str], schema: T.StructType) -> None:
+    """Raise ``ValueError`` if a Parquet file lacks a column of ``schema`` or has it with another type.
+
+    Only the files' footers are read. Columns beyond those of ``schema`` are allowed.
+    """
+    def faults(path: str) -> list[str]:
+        held = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+        return [
+            f"{path}: column {field.name} is "
+            + (f"{held[field.name].simpleString()}, not {field.dataType.simpleString()}" if field.name in held else "missing")
+            for field in schema if held.get(field.name) != field.dataType
+        ]
+
+    with ThreadPoolExecutor(16) as pool:
+        found = [fault for each in pool.map(faults, files) for fault in each]
+    if found:
+        raise ValueError("files without the table's schema: " + "; ".join(found))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

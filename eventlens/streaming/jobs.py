@@ -42,7 +42,7 @@ from eventlens.sinks.fanout import fan_out
 from eventlens.sinks.files import read_batches, write_batch
 from eventlens.sinks.kv import write_latest_values
 from eventlens.sinks.latest_table import LatestValueTable
-from eventlens.sources.tables import read_table, stream_table
+from eventlens.sources.tables import SCHEMAS, check_schemas, is_folder, read_table, stream_table, table_files
 from eventlens.streaming.runner import new_work_dir, run_available, run_to_end, use_rocksdb_state, with_end
 
 
@@ -95,10 +95,23 @@ def click_render_stream(
     return spark.read.parquet(f"{work}/lines").select("click_id", "text")
 
 
+def _check_arrivals(spark: SparkSession, tables_dir: str, table: str, work: str) -> None:
+    """Fail if a file that arrived since the last check lacks the table's schema; ``work`` keeps what was checked."""
+    checked = f"{work}/checked"
+    arrived = table_files(spark, tables_dir, table)
+    if is_folder(spark, checked):
+        arrived = arrived.join(spark.read.schema("path string").parquet(checked), "path", "left_anti")
+    paths = [row.path for row in arrived.collect()]
+    check_schemas(spark, paths, SCHEMAS[table])
+    if paths:
+        spark.createDataFrame([(path,) for path in paths], "path string").coalesce(1).write.mode("append").parquet(checked)
+
+
 def _ingest(
     spark: SparkSession, tables_dir: str, table: str, id_col: str, work: str,
     max_files_per_trigger: int | None,
 ) -> DataFrame:
+    _check_arrivals(spark, tables_dir, table, work)
     feed = stream_table(spark, tables_dir, table, max_files_per_trigger)
     # Redeliveries are full copies under the same id; state keeps the ids seen.
     return feed.dropDuplicates([id_col]).withColumn("ts", F.timestamp_millis("ts_ms"))
@@ -112,6 +125,7 @@ def ingest_click_events(
     work = _work(spark, "ingest_click_events", work_dir)
     rows = _ingest(spark, tables_dir, "click_events", "click_id", work, max_files_per_trigger)
     run_available(_checkpointed(rows, work).format("parquet").option("path", f"{work}/table"))
+    _check_arrivals(spark, tables_dir, "click_events", work)  # files that came while it ran
     return spark.read.parquet(f"{work}/table").select("click_id", "user", "url", "ts_ms", "ts")
 
 
@@ -123,6 +137,7 @@ def ingest_int_samples(
     work = _work(spark, "ingest_int_samples", work_dir)
     rows = _ingest(spark, tables_dir, "int_samples", "sample_id", work, max_files_per_trigger)
     run_available(_checkpointed(rows, work).format("parquet").option("path", f"{work}/table"))
+    _check_arrivals(spark, tables_dir, "int_samples", work)  # files that came while it ran
     return spark.read.parquet(f"{work}/table").select(
         "sample_id", "channel", "value", "ts_ms", "ts"
     )
@@ -151,6 +166,7 @@ def ingest_sensor_readings(
         ])
 
     run_available(_checkpointed(rows, work).foreachBatch(each_batch))
+    _check_arrivals(spark, tables_dir, "sensor_readings", work)  # files that came while it ran
     return read_batches(spark, f"{work}/table", SENSOR_COLUMNS)
 
 
