@@ -5,9 +5,12 @@ A keyed timer job walks each key's records in time order, keeps a little state
 A timer due at ``d`` fires before a record stamped ``d`` or later is taken, and
 timers still pending at the end of the input fire.
 
-Walking a key's whole history in one task would put a hot key's rows in a
-single task. Instead, records are cut into chunks of bounded size by time
-ranges, and the walk is decomposed exactly: the state entering a chunk is a
+Most keys have few records. Tasks take many such keys one after the other, sorted,
+and hold one batch of records at a time, so the cost of a key is that of its records.
+
+Walking the whole history of a key with very many records would put them all in a
+single task. Its records are cut into chunks of bounded size by time
+ranges instead, and the walk is decomposed exactly: the state entering a chunk is a
 pending due time that is always below the chunk's first time plus the delay,
 so only the chunk's first records can be where that timer is settled. Each
 chunk computes a small transfer table (entry point to exit state) with a
@@ -18,12 +21,71 @@ per chunk emits the firings. Every task holds at most one chunk.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import DEFAULT_BUCKET_ROWS, running_aggregates
+from eventlens.operators.scan import DEFAULT_BUCKET_ROWS, order_buckets, running_aggregates
+
+
+def _split_by_size(
+    df: DataFrame, counted: DataFrame, keys: Sequence[str], bucket_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """``df`` without and with only the keys that have over ``bucket_rows`` rows in ``counted``; None if no key has."""
+    large = counted.groupBy(*keys).count().where(F.col("count") > bucket_rows).drop("count").collect()
+    if not large:
+        return df, None
+    # At most one row for each ``bucket_rows`` rows of the input.
+    names = [f"_large{i}" for i in range(len(keys))]
+    listed = F.broadcast(df.sparkSession.createDataFrame(large, df.select(*keys).schema).toDF(*names))
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    return df.join(listed, same, "left_anti"), df.join(listed, same, "left_semi")
+
+
+def _walk_keys(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], walk: Callable, name: str
+) -> DataFrame:
+    """The times at which each key's timer fires, as ``keys..., name``.
+
+    ``walk(due, *columns)`` takes some of a key's next records in ``order`` and the
+    time at which its timer is due (None if it has none), and returns the times fired
+    before or at those records, and the new due time. What is due after a key's last record fires.
+    """
+    import numpy as np
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    def fired(batches):
+        key, due, kinds = None, None, None
+
+        def rows(found):
+            held = [pa.array([k[i] for k, times in found for _ in times], kind) for i, kind in enumerate(kinds)]
+            return pa.RecordBatch.from_arrays([*held, pa.array([t for _, times in found for t in times], pa.int64())], [*keys, name])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            kinds, found = [batch[k].type for k in keys], []
+            codes = [batch[k].dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False) for k in keys]
+            changes = np.any([np.diff(c) != 0 for c in codes], axis=0)
+            bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
+            values = [batch[c].to_numpy(zero_copy_only=False).tolist() for c in columns]
+            for a, b in zip(bounds, bounds[1:]):
+                current = tuple(batch[k][a].as_py() for k in keys)
+                if current != key:
+                    if due is not None:
+                        found.append((key, [due]))
+                    key, due = current, None
+                times, due = walk(due, *(v[a:b] for v in values))
+                found.append((key, times))
+            yield rows(found)
+        if due is not None:
+            yield rows([(key, [due])])
+
+    schema = T.StructType([*(df.schema[k] for k in keys), T.StructField(name, T.LongType())])
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(fired, schema)
+
 
 def timer_firings(
     df: DataFrame,
@@ -42,7 +104,8 @@ def timer_firings(
     pending at the end fires. So the records that set timers form a chain
     ``c' = first record at or after c + delay``, and the firings are ``c + delay``.
 
-    The chain is computed exactly without walking a key's history in one task:
+    A key of up to ``bucket_rows`` records is walked in one task. For larger ones
+    the chain is computed exactly without that:
 
     1. Records are cut into chunks of bounded size by ranges of time. Inside a
        chunk, ``next[i]`` (the first record at or after ``t[i] + delay``) is a
@@ -60,17 +123,28 @@ def timer_firings(
     import pandas as pd
     from pyspark.sql import types as T
 
-    from eventlens.operators.scan import order_buckets_counted
-
     keys = list(keys)
     records = df.select(*keys, time_col, *([id_col] if distinct_on else []))
     if distinct_on:
         records = records.distinct()
     records = records.select(*keys, F.col(time_col).alias("_t"))
-    chunk, chunks = order_buckets_counted(records, "_t", bucket_rows)
-    chunked = records.withColumn("_chunk", chunk)
-    key_fields = [chunked.schema[k] for k in keys]
     delay = int(delay_ms)
+
+    def walk(due, times):
+        fires = []
+        for t in times:
+            if due is None or t >= due:
+                if due is not None:
+                    fires.append(due)
+                due = t + delay
+        return fires, due
+
+    small, large = _split_by_size(records, df, keys, bucket_rows)
+    walked = _walk_keys(small, keys, ["_t"], ["_t"], walk, "due_ms")
+    if large is None:
+        return walked
+    chunked = large.withColumn("_chunk", order_buckets(large, "_t", bucket_rows))
+    key_fields = [chunked.schema[k] for k in keys]
     fire_schema = T.StructType(key_fields + [T.StructField("due_ms", T.LongType())])
 
     def chain_links(t: "np.ndarray"):
@@ -100,21 +174,6 @@ def timer_firings(
         out["_exit"] = ex[last_of_run]
         return out
 
-    def walk_whole(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
-        nxt = np.searchsorted(t, t + delay, side="left")
-        i, dues = 0, []
-        while i < len(t):
-            dues.append(int(t[i]) + delay)
-            i = int(nxt[i])
-        out = pdf[keys].iloc[[0] * len(dues)].reset_index(drop=True)
-        out["due_ms"] = pd.Series(dues, dtype="int64")
-        return out
-
-    if chunks == 1:
-        # The whole input is within one chunk's size, so each key is walked in one pass.
-        return chunked.groupBy(*keys).applyInPandas(walk_whole, fire_schema)
-
     tables = chunked.groupBy(*keys, "_chunk").applyInPandas(transfer_table, table_schema)
     entry_schema = T.StructType(key_fields + [
         T.StructField("_chunk", T.LongType()), T.StructField("_pending", T.LongType()),
@@ -156,7 +215,7 @@ def timer_firings(
         out["due_ms"] = pd.Series(dues, dtype="int64")
         return out
 
-    return with_entry.groupBy(*keys, "_chunk").applyInPandas(emit, fire_schema)
+    return walked.unionByName(with_entry.groupBy(*keys, "_chunk").applyInPandas(emit, fire_schema))
 
 
 def timer_totals(
@@ -223,9 +282,9 @@ def rising_alerts(
     value or the first record changes nothing. Pending timers fire at the end.
     Output: ``keys..., alert_ms``.
 
-    The walk is exact and never holds a key's history in one task. The previous
-    value of every record comes from the bucketed prefix scan; records are then
-    cut into bounded chunks by time. Inside a chunk, a backward pass gives for
+    The previous value of every record comes from the bucketed prefix scan. A key of
+    up to ``bucket_rows`` records is then walked in one task; the records of larger ones
+    are cut into bounded chunks by time, and the walk stays exact. Inside a chunk, a backward pass gives for
     every record the timer still pending at the chunk's end if the walk reaches
     that record with no timer pending. A timer pending on entry is due before
     the chunk's first time plus the duration, so it is settled (fired or
@@ -238,8 +297,6 @@ def rising_alerts(
     import pandas as pd
     from pyspark.sql import types as T
 
-    from eventlens.operators.scan import order_buckets_counted
-
     keys = list(keys)
     marked = running_aggregates(
         df.select(*keys, time_col, id_col, value_col),
@@ -257,10 +314,26 @@ def rising_alerts(
         F.coalesce(v > pv, F.lit(False)).alias("_rise"),
         F.coalesce(v < pv, F.lit(False)).alias("_drop"),
     )
-    chunk, chunks = order_buckets_counted(steps, "_t", bucket_rows)
-    chunked = steps.withColumn("_chunk", chunk)
-    key_fields = [chunked.schema[k] for k in keys]
     dur = int(duration_ms)
+
+    def walk(due, times, rises, drops):
+        fires = []
+        for t, rise, drop in zip(times, rises, drops):
+            if due is not None and due <= t:
+                fires.append(due)
+                due = None
+            if drop:
+                due = None
+            elif rise and due is None:
+                due = t + dur
+        return fires, due
+
+    small, large = _split_by_size(steps, df, keys, bucket_rows)
+    walked = _walk_keys(small, keys, ["_t", "_i"], ["_t", "_rise", "_drop"], walk, "alert_ms")
+    if large is None:
+        return walked
+    chunked = large.withColumn("_chunk", order_buckets(large, "_t", bucket_rows))
+    key_fields = [chunked.schema[k] for k in keys]
     none = np.iinfo(np.int64).min
     fire_schema = T.StructType(key_fields + [T.StructField("alert_ms", T.LongType())])
 
@@ -315,27 +388,6 @@ def rising_alerts(
         out["_drop_t"] = int(t[drops[0]]) if len(drops) else None
         return out
 
-    def walk_whole(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        t, rise, drop = sorted_steps(pdf)
-        fires, due = [], None
-        for ti, r, dr in zip(t.tolist(), rise.tolist(), drop.tolist()):
-            if due is not None and due <= ti:
-                fires.append(due)
-                due = None
-            if dr:
-                due = None
-            elif r and due is None:
-                due = ti + dur
-        if due is not None:
-            fires.append(due)
-        out = pdf[keys].iloc[[0] * len(fires)].reset_index(drop=True)
-        out["alert_ms"] = pd.Series(fires, dtype="int64")
-        return out
-
-    if chunks == 1:
-        # The whole input is within one chunk's size, so each key is walked in one pass.
-        return chunked.groupBy(*keys).applyInPandas(walk_whole, fire_schema)
-
     tables = chunked.groupBy(*keys, "_chunk").applyInPandas(transfer_table, table_schema)
     entry_schema = T.StructType(key_fields + [
         T.StructField("_chunk", T.LongType()), T.StructField("_pending", T.LongType()),
@@ -406,7 +458,7 @@ def rising_alerts(
         return out
 
     inside = with_start.groupBy(*keys, "_chunk").applyInPandas(emit, fire_schema)
-    return inside.unionByName(carried)
+    return walked.unionByName(inside).unionByName(carried)
 
 
 def above_baseline_alerts(

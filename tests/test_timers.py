@@ -8,6 +8,7 @@ from eventlens.operators.timers import (
     above_baseline_alerts,
     keyed_timer_notices,
     rising_alerts,
+    timer_firings,
     timer_totals,
 )
 from eventlens.operators.watermark import route_late
@@ -94,8 +95,6 @@ def _sequential_firings(times, delay):
 def test_timer_firings_match_sequential_walk_on_dense_keys(spark, bucket_rows):
     import random
 
-    from eventlens.operators.timers import timer_firings
-
     rng = random.Random(bucket_rows)
     rows, idx = [], 0
     for key, n, spread in [("hot", 400, 30), ("b", 60, 200), ("c", 1, 10), (None, 20, 50)]:
@@ -161,3 +160,13 @@ def test_rising_alerts_match_sequential_walk_on_dense_keys(spark, bucket_rows):
         if fires:
             want[key] = fires
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+@pytest.mark.parametrize("job", [timer_firings, rising_alerts])
+def test_keys_with_few_records_share_a_task(spark, job):
+    rows = [(f"k{i % 50}", i * 10, i, float(i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, t long, id long, v double")
+    value = ["v"] if job is rising_alerts else []
+    fired = job(df, ["k"], "t", "id", *value, 1000, bucket_rows=100)  # over several times that, but no key is
+    assert "InPandas" not in fired._jdf.queryExecution().optimizedPlan().toString()
+    assert fired.groupBy("k").count().count() == 50
