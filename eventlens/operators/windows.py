@@ -5,14 +5,16 @@ since the epoch; they are half-open, so an event at ``t`` lies in the
 ``size / slide`` windows with ``start <= t < start + size``.
 
 Counting uses *panes*: the ``slide``-long slices that windows are made of.
-Events are first counted per ``(pane, key)``; only that much smaller table is
-expanded to the ``size / slide`` windows each pane belongs to and summed. A
-hot key therefore costs one partial-aggregate counter per map task instead of
-twelve rows per event, and nothing is held per window beyond its counters.
-
-Ranking uses ``row_number`` filtered to ``rank <= n``; Spark plans that as a
-``WindowGroupLimit`` before the shuffle, so each map task forwards at most
-``n`` rows per window.
+Events are first counted per ``(pane, key)``. In the order of time, a pane's count
+joins a key's total with the first window that holds the pane and leaves it after the
+last one, so the totals of all windows are running sums over the key's panes. Only
+finished totals are expanded to windows, and no task holds a counter for each window.
+
+Where the number of parts is given (see ``sources.tables.parts_of``), each task
+holds the rows of one part, so that its memory does not grow with the input.
+
+Ranking uses ``row_number`` filtered to ``rank <= n``. Windows hold very many keys, so
+rows that cannot be among the first ``n`` are left out before any are sorted.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ HOUR_MS = 3_600_000
 FIVE_MINUTES_MS = 300_000
 #: The latest and, negated, the earliest millisecond that a timestamp can hold.
 MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
+#: How many groups a pane's rows are dealt into by their seconds.
+SECONDS = 16
 
 
 def _panes(size_ms: int, slide_ms: int) -> int:
@@ -45,6 +49,19 @@ def pane_counts(
     )
 
 
+def split_pane_counts(
+    df: DataFrame, time_ms: Column, keys: Sequence[str], slide_ms: int, parts: int, name: str = "n"
+) -> DataFrame:
+    """``pane_counts`` in ``parts`` tasks, with up to ``SECONDS`` rows for a pane and key, which add up to its count.
+
+    Rows are dealt by their second as well, so that a hot key's rows do not meet in one task.
+    """
+    second = F.pmod(F.floor(time_ms / F.lit(1000)).cast("long"), F.lit(SECONDS)).alias("_second")
+    by = ["pane", *keys, "_second"]
+    timed = df.select(F.floor(time_ms / F.lit(slide_ms)).cast("long").alias("pane"), *keys, second)
+    return timed.repartition(parts, *by).groupBy(*by).agg(F.count(F.lit(1)).alias(name)).drop("_second")
+
+
 def panes_to_windows(
     panes: DataFrame,
     keys: Sequence[str],
@@ -52,8 +69,9 @@ def panes_to_windows(
     slide_ms: int,
     count_col: str = "n",
     first_pane_col: str | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
-    """Sum pane counts into the sliding windows that contain each pane.
+    """Sum pane counts into the sliding windows that contain each pane. Several rows for a pane add up.
 
     A pane ``p`` belongs to the windows whose first pane is ``p - k + 1 .. p``
     with ``k = size / slide``. When ``first_pane_col`` is given, only windows
@@ -66,21 +84,18 @@ def panes_to_windows(
     if first_pane_col is not None:
         lowest = F.greatest(lowest, F.col(first_pane_col))
         panes = panes.where(F.col(first_pane_col) <= F.col("pane"))
-    expanded = panes.select(
-        F.explode(F.sequence(lowest, F.col("pane"))).alias("start_pane"), *keys, count_col
-    ).where(F.col("start_pane").between(-(MAX_TIMESTAMP_MS // slide_ms), (MAX_TIMESTAMP_MS - size_ms) // slide_ms))
-    return (
-        expanded.groupBy("start_pane", *keys)
-        .agg(F.sum(count_col).alias(count_col))
-        .select(
-            F.timestamp_millis(F.col("start_pane") * F.lit(slide_ms)).alias("window_start"),
-            F.timestamp_millis(F.col("start_pane") * F.lit(slide_ms) + F.lit(size_ms)).alias(
-                "window_end"
-            ),
-            *keys,
-            F.col(count_col),
-        )
-    )
+    by = [parts, *keys] if parts else list(keys)
+    changes = (panes.repartition(*by) if by else panes).select(*keys, F.explode(F.array(
+        F.struct(lowest.alias("at"), F.col(count_col).alias("by")),
+        F.struct((F.col("pane") + 1).alias("at"), (-F.col(count_col)).alias("by")))).alias("_change"))
+    order = Window.partitionBy(*keys).orderBy("_change.at")
+    # The last of several changes at one place has the total of them all; the others end where they start.
+    spans = changes.select(
+        *keys, F.col("_change.at").alias("_from"), F.lead("_change.at").over(order).alias("_to"),
+        F.sum("_change.by").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(count_col),
+    ).where((F.col("_to") > F.col("_from")) & (F.col(count_col) > 0))
+    windows = spans.select(F.explode(F.sequence(F.col("_from"), F.col("_to") - 1)).alias("_first"), *keys, count_col)
+    return _with_bounds(windows, "_first", size_ms, slide_ms).select("window_start", "window_end", *keys, count_col)
 
 
 def sliding_counts(
@@ -90,13 +105,15 @@ def sliding_counts(
     size_ms: int = HOUR_MS,
     slide_ms: int = FIVE_MINUTES_MS,
     count_col: str = "n",
+    parts: int | None = None,
 ) -> DataFrame:
     """Rows per sliding window and key: ``window_start, window_end, keys..., count_col``.
 
     Windows without rows produce nothing.
     """
-    panes = pane_counts(df, time_ms, keys, slide_ms, count_col)
-    return panes_to_windows(panes, keys, size_ms, slide_ms, count_col)
+    panes = (split_pane_counts(df, time_ms, keys, slide_ms, parts, count_col) if parts
+             else pane_counts(df, time_ms, keys, slide_ms, count_col))
+    return panes_to_windows(panes, keys, size_ms, slide_ms, count_col, parts=parts)
 
 
 def sliding_visitors(
@@ -155,3 +172,22 @@ def top_n(
         F.col(value_col).desc(), *[F.col(c).asc() for c in tie_cols]
     )
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def top_in_windows(
+    counts: DataFrame, group_cols: Sequence[str], value_col: str, tie_cols: Sequence[str], n: int = 3
+) -> DataFrame:
+    """``top_n`` for groups of very many rows, such as all keys of a window.
+
+    Each group's rows are dealt into classes by their ``tie_cols``. The ``n``-th largest of the
+    classes' largest values is a lower bound of the ``n``-th largest value, and only rows that
+    reach it are sorted. There is at most one bound for ``n`` rows.
+    """
+    kind = F.pmod(F.hash(*tie_cols), F.lit(16 * n)).alias("_class")
+    largest = counts.groupBy(*group_cols, kind).agg(F.max(value_col).alias("_largest"))
+    bounds = largest.groupBy(*group_cols).agg(F.sort_array(F.collect_list("_largest"), asc=False).alias("_all")).where(
+        F.size("_all") >= n).select(*[F.col(c).alias(f"_of_{c}") for c in group_cols], F.element_at("_all", n).alias("_bound"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols]
+    reaching = counts.join(F.broadcast(bounds), same, "left").where(
+        F.col("_bound").isNull() | (F.col(value_col) >= F.col("_bound"))).select(*counts.columns)
+    return top_n(reaching, group_cols, value_col, tie_cols, n)

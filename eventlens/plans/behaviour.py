@@ -30,9 +30,10 @@ from eventlens.operators.windows import (
     HOUR_MS,
     panes_to_windows,
     sliding_counts,
-    top_n,
+    split_pane_counts,
+    top_in_windows,
 )
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import parts_of, read_table
 
 TOP_N = 3
 
@@ -72,6 +73,10 @@ def render_behavior_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _parts(spark: SparkSession, tables_dir: str) -> int:
+    return parts_of(read_table(spark, tables_dir, "behavior_lines", spread=False))
+
+
 def _view_ms(df: DataFrame) -> DataFrame:
     return df.withColumn("ts_ms", F.unix_millis("ts"))
 
@@ -79,19 +84,20 @@ def _view_ms(df: DataFrame) -> DataFrame:
 def sliding_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """View count of every item in every one-hour window sliding by five minutes."""
     views = _view_ms(filter_page_views(spark, tables_dir)).select("ts_ms", "item_id")
-    return sliding_counts(views, F.col("ts_ms"), ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views")
+    return sliding_counts(
+        views, F.col("ts_ms"), ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views", _parts(spark, tables_dir))
 
 
 def hot_items(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most-viewed items per sliding window, ties to the smaller item id."""
-    return hot_items_of(filter_page_views(spark, tables_dir), n)
+    return hot_items_of(filter_page_views(spark, tables_dir), n, _parts(spark, tables_dir))
 
 
-def hot_items_of(views: DataFrame, n: int = TOP_N) -> DataFrame:
+def hot_items_of(views: DataFrame, n: int = TOP_N, parts: int | None = None) -> DataFrame:
     """Top ``n`` items per sliding window of parsed page views (``item_id``, ``ts``)."""
     timed = _view_ms(views).select("ts_ms", "item_id")
-    counts = sliding_counts(timed, F.col("ts_ms"), ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views")
-    ranked = top_n(counts, ["window_start"], "views", ["item_id"], n)
+    counts = sliding_counts(timed, F.col("ts_ms"), ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views", parts)
+    ranked = top_in_windows(counts, ["window_start"], "views", ["item_id"], n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 
 
@@ -114,8 +120,9 @@ def approx_hot_items(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> Da
 def hot_categories(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most-viewed categories per sliding window (the empty category counts)."""
     views = _view_ms(filter_page_views(spark, tables_dir)).select("ts_ms", "category_id")
-    counts = sliding_counts(views, F.col("ts_ms"), ["category_id"], HOUR_MS, FIVE_MINUTES_MS, "views")
-    ranked = top_n(counts, ["window_start"], "views", ["category_id"], n)
+    counts = sliding_counts(
+        views, F.col("ts_ms"), ["category_id"], HOUR_MS, FIVE_MINUTES_MS, "views", _parts(spark, tables_dir))
+    ranked = top_in_windows(counts, ["window_start"], "views", ["category_id"], n)
     return ranked.select("window_start", "window_end", "rank", "category_id", "views")
 
 
@@ -123,9 +130,9 @@ def hot_items_by_behavior(spark: SparkSession, tables_dir: str, n: int = TOP_N)
     """Top items per sliding window for each behaviour verbatim (``pv``, ``cart``, ``PV``...)."""
     records = _view_ms(parse_behaviors(spark, tables_dir)).select("ts_ms", "behavior", "item_id")
     counts = sliding_counts(
-        records, F.col("ts_ms"), ["behavior", "item_id"], HOUR_MS, FIVE_MINUTES_MS, "events"
+        records, F.col("ts_ms"), ["behavior", "item_id"], HOUR_MS, FIVE_MINUTES_MS, "events", _parts(spark, tables_dir)
     )
-    ranked = top_n(counts, ["window_start", "behavior"], "events", ["item_id"], n)
+    ranked = top_in_windows(counts, ["window_start", "behavior"], "events", ["item_id"], n)
     return ranked.select("window_start", "window_end", "behavior", "rank", "item_id", "events")
 
 
@@ -209,17 +216,11 @@ def hot_items_closed_windows(spark: SparkSession, tables_dir: str, n: int = TOP_
     ).otherwise(
         F.floor((F.col("prev_max_ms") - F.lit(HOUR_MS)) / F.lit(FIVE_MINUTES_MS)).cast("long") + 1
     )
-    panes = (
-        marked.select(
-            F.floor(F.col("ts_ms") / F.lit(FIVE_MINUTES_MS)).cast("long").alias("pane"),
-            F.coalesce(first_pane, F.lit(-(2**62))).alias("first_pane"),
-            "item_id",
-        )
-        .groupBy("pane", "first_pane", "item_id")
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
-    counts = panes_to_windows(panes, ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views", "first_pane")
-    ranked = top_n(counts, ["window_start"], "views", ["item_id"], n)
+    parts = _parts(spark, tables_dir)
+    timed = marked.select("ts_ms", F.coalesce(first_pane, F.lit(-(2**62))).alias("first_pane"), "item_id")
+    panes = split_pane_counts(timed, F.col("ts_ms"), ["first_pane", "item_id"], FIVE_MINUTES_MS, parts, "views")
+    counts = panes_to_windows(panes, ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views", "first_pane", parts)
+    ranked = top_in_windows(counts, ["window_start"], "views", ["item_id"], n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 
 

@@ -14,8 +14,8 @@ from eventlens.functions.render import as_text, event_text
 from eventlens.operators.latest import latest_by_key
 from eventlens.operators.scan import DEFAULT_BUCKET_ROWS, running_aggregates
 from eventlens.operators.watermark import route_late
-from eventlens.operators.windows import FIVE_MINUTES_MS, HOUR_MS, sliding_counts, top_n
-from eventlens.sources.tables import read_table
+from eventlens.operators.windows import FIVE_MINUTES_MS, HOUR_MS, sliding_counts, top_in_windows
+from eventlens.sources.tables import parts_of, read_table
 
 
 def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,14 +95,16 @@ def per_user_running_clicks(
 
 def hot_urls(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The three most-clicked urls (verbatim) per sliding one-hour window."""
+    parts = parts_of(clicks(spark, tables_dir))
     feed = (
         clicks(spark, tables_dir)
         .where(F.col("url").isNotNull())
         .select("click_id", "url", "ts_ms")
+        .repartition(parts, "click_id")
         .distinct()
     )
-    counts = sliding_counts(feed, F.col("ts_ms"), ["url"], HOUR_MS, FIVE_MINUTES_MS, "clicks")
-    ranked = top_n(counts, ["window_start"], "clicks", ["url"], n)
+    counts = sliding_counts(feed, F.col("ts_ms"), ["url"], HOUR_MS, FIVE_MINUTES_MS, "clicks", parts)
+    ranked = top_in_windows(counts, ["window_start"], "clicks", ["url"], n)
     return ranked.select("window_start", "window_end", "rank", "url", "clicks")
 
 

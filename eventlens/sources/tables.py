@@ -76,6 +76,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 # Tables of raw text lines, whose parsing is the CPU-heavy part of their jobs.
 LINE_TABLES = {"behavior_lines", "word_lines", "keyed_time_lines"}
+#: Rows that one task holds together where it has to hold them.
+PART_ROWS = 500_000
 
 
 def read_table(
@@ -107,6 +109,14 @@ def spread_small(df: DataFrame) -> DataFrame:
     return df
 
 
+def parts_of(table: DataFrame) -> int:
+    """How many parts hold about ``PART_ROWS`` of the table's rows each; at least one for each core.
+
+    Counting a table as it is read takes no more than the footers of its files.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // PART_ROWS))
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
