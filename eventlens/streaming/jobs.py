@@ -35,6 +35,7 @@ from eventlens.operators.parse import (
     valid_rows,
 )
 from eventlens.operators.timers import keyed_timer_notices
+from eventlens.operators.windows import FIVE_MINUTES_MS, HOUR_MS, panes_to_windows, top_in_windows
 from eventlens.plans.behaviour import page_views_of
 from eventlens.plans.clicks import last_click_values, merge_latest_urls, render_clicks, url_writes
 from eventlens.plans.words import count_words, tokenize
@@ -42,7 +43,7 @@ from eventlens.sinks.fanout import fan_out
 from eventlens.sinks.files import read_batches, write_batch
 from eventlens.sinks.kv import write_latest_values
 from eventlens.sinks.latest_table import LatestValueTable
-from eventlens.sources.tables import SCHEMAS, check_schemas, is_folder, read_table, stream_table, table_files
+from eventlens.sources.tables import SCHEMAS, check_schemas, is_folder, parts_of, read_table, stream_table, table_files
 from eventlens.streaming.runner import new_work_dir, run_available, run_to_end, use_rocksdb_state, with_end
 
 
@@ -300,34 +301,63 @@ def _views_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     return page_views_of(valid_rows(parsed, BEHAVIOR_COLUMNS))
 
 
-def _windowed_counts(views: DataFrame, delay: str) -> DataFrame:
-    return (
-        views.withWatermark("ts", delay)
-        .groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "item_id")
-        .agg(F.count(F.lit(1)).alias("views"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "item_id", "views")
-    )
+def _run_windows(
+    spark: SparkSession, tables_dir: str, work: str, max_files_per_trigger: int | None, delay: str, ended: bool, finish,
+) -> DataFrame:
+    """Item counts of each window once the watermark closes it; ``finish`` makes them into what is written.
+
+    A micro-batch writes its views counted by five-minute pane, and then the windows that its views close.
+    These are summed from the panes of all batches, so a view costs one counter and not one in each of its
+    windows. A view whose windows have all closed is left out; otherwise it counts toward those still open.
+    The watermark is a one-row table versioned by batch, so a batch that is repeated closes the same windows.
+    """
+    views = _views_stream(spark, tables_dir, max_files_per_trigger)
+    marks = LatestValueTable(spark, f"{work}/watermark", [], ["watermark_ms"], ["watermark_ms"])
+
+    def first_open(version: int) -> int | None:
+        """The first pane of the earliest window that is open after the batches before ``version``."""
+        mark = marks.read(before=version)
+        row = mark.first() if mark is not None else None
+        return None if row is None else (row["watermark_ms"] - HOUR_MS) // FIVE_MINUTES_MS + 1
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        opened = first_open(batch_id + 1)
+        reach = HOUR_MS // FIVE_MINUTES_MS - 1
+        pane = F.floor(F.unix_millis("ts") / F.lit(FIVE_MINUTES_MS)).cast("long")
+        counted = batch.groupBy(pane.alias("pane"), "item_id").agg(
+            F.count(F.lit(1)).alias("views"), F.max(F.unix_millis("ts")).alias("last_ms"))
+        write_batch(counted if opened is None else counted.where(F.col("pane") >= opened), f"{work}/panes", batch_id)
+        panes = read_batches(batch.sparkSession, f"{work}/panes", ["batch", "pane", "item_id", "views", "last_ms"]).where(
+            F.col("batch") <= batch_id)
+        newest = F.timestamp_millis(F.max("last_ms")) - F.expr(f"interval '{delay}'")
+        marks.merge(panes.where(F.col("batch") == batch_id).agg(F.unix_millis(newest).alias("watermark_ms")).where(
+            F.col("watermark_ms").isNotNull()), batch_id + 1)
+        still_open = first_open(batch_id + 2)
+        # Without any view yet, both are null and no window is closing.
+        before, after = F.lit(opened).cast("long"), F.lit(still_open).cast("long")
+        closing = panes.where((F.col("pane") < after + reach) & (before.isNull() | (F.col("pane") >= before)))
+        counts = panes_to_windows(
+            closing.select("pane", "item_id", "views"), ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views", parts=parts_of(closing))
+        first = F.unix_millis("window_start") / F.lit(FIVE_MINUTES_MS)
+        write_batch(finish(counts.where((first < after) & (before.isNull() | (first >= before)))), f"{work}/closed", batch_id)
+
+    run_to_end(_checkpointed(with_end(views, work), work).foreachBatch(each_batch), views, "ts", work, ended)
+    return read_batches(spark, f"{work}/closed", ["*"]).drop("batch")
 
 
 def sliding_item_counts_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None,
     max_files_per_trigger: int | None = None, delay: str = "0 seconds", ended: bool | None = None,
 ) -> DataFrame:
-    """Per-window item counts released in append mode when the watermark closes a window.
+    """Per-window item counts, written once when the watermark closes a window.
 
     Views behind the watermark do not count toward windows that have already
     closed. Windows stay open until later data, or the end of the input, moves
     the watermark past them.
     """
     work = _work(spark, "sliding_item_counts_stream", work_dir)
-    views = _views_stream(spark, tables_dir, max_files_per_trigger)
-    counts = _windowed_counts(with_end(views, work), delay)
-    run_to_end(_checkpointed(counts, work).outputMode("append").format("parquet")
-               .option("path", f"{work}/counts"), views, "ts", work, _ends(ended, work_dir))
-    return spark.read.parquet(f"{work}/counts").select(
-        "window_start", "window_end", "item_id", "views"
-    )
+    return _run_windows(
+        spark, tables_dir, work, max_files_per_trigger, delay, _ends(ended, work_dir), lambda counts: counts)
 
 
 HOT_ITEM_COLUMNS = ["window_start", "window_end", "rank", "item_id", "views"]
@@ -339,22 +369,13 @@ def hot_items_stream(
 ) -> DataFrame:
     """Top items per sliding window on the streamed log.
 
-    Append mode releases all of a window's counts in the micro-batch where the
-    window closes, so ranking inside ``foreachBatch`` sees every item of it.
+    All of a window's counts are there in the micro-batch that closes it, so
+    ranking them then sees every item of it.
     """
-    from eventlens.operators.windows import top_n
-
     work = _work(spark, "hot_items_stream", work_dir)
-    views = _views_stream(spark, tables_dir, max_files_per_trigger)
-    counts = _windowed_counts(with_end(views, work), delay)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(batch, ["window_start"], "views", ["item_id"], n)
-        write_batch(ranked.select(*HOT_ITEM_COLUMNS), f"{work}/ranked", batch_id)
-
-    run_to_end(_checkpointed(counts, work).outputMode("append").foreachBatch(each_batch), views, "ts", work,
-               _ends(ended, work_dir))
-    return read_batches(spark, f"{work}/ranked", HOT_ITEM_COLUMNS)
+    return _run_windows(
+        spark, tables_dir, work, max_files_per_trigger, delay, _ends(ended, work_dir),
+        lambda counts: top_in_windows(counts, ["window_start"], "views", ["item_id"], n).select(*HOT_ITEM_COLUMNS))
 
 
 ROUTED_COLUMNS = ["line_id", "key", "ts_ms", "is_late", "text"]

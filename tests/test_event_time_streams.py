@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import behaviour, samples, sensors
 from eventlens.streaming import jobs
@@ -89,3 +90,18 @@ def test_word_timers_fire_when_their_time_has_come(spark, sf001):
     found = {r[0]: r[1] for r in times}
     assert found["timer_set"] - found["arrival"] == 3_600_000
     assert jobs.word_timer_notices(spark, sf001).where("kind = 'timer_fired'").count() > 0
+
+
+def test_stream_keeps_no_state_for_each_window(spark, scratch):
+    tables, hour = os.path.join(scratch, "tables"), 3600
+    # Made-up views: the second file has one that is late for most of its windows, and one that is late for all.
+    for i, views in enumerate([[("a", 10 * hour), ("b", 11 * hour)], [("a", 10 * hour + 1800), ("a", 9 * hour), ("b", 13 * hour)]]):
+        lines = [(10 * i + j, f"1,{item},2,pv,{t}") for j, (item, t) in enumerate(views)]
+        new = spark.createDataFrame(lines, "line_no long, line string").coalesce(1)
+        new.write.mode("append").parquet(f"{tables}/behavior_lines.parquet")
+        work = os.path.join(scratch, "work")
+        counts = jobs.sliding_item_counts_stream(spark, tables, work_dir=work, ended=i == 1)
+    found = counts.groupBy("item_id").agg(F.sum("views")).collect()
+    # At 11:00, windows that end by then have closed: six of the twelve that hold 10:30 have not.
+    assert {r[0]: r[1] for r in found} == {"a": 12 + 6, "b": 24}
+    assert not os.path.exists(f"{work}/checkpoint/state")
