@@ -7,9 +7,10 @@ where ``N`` is the source's number of kept terms, repeats included, and ``V`` ho
 different ones the language keeps. Two probabilities differ by ``floor((p - q)**2 / q)``.
 
 The counts of every source are held as hash-consed segment trees over term ids: a node is
-known by its two halves, and equal subtrees, of one source or of many, are one node. Terms
-are dealt into as many blocks as a shuffle has partitions. Within a block, their ids follow
-their frequency, so that sources share most of their nodes; a tree has ``TREE_TERMS`` ids. Two trees are compared by
+known by its two halves, and equal subtrees, of one source or of many, are one node. A language's
+terms are dealt into blocks of about ``TREE_TERMS``, so a block's results, one for each pair of sources, are few
+beside its terms however many partitions a shuffle has. Within a block, ids follow
+frequency, so that sources share most of their nodes; a tree has up to ``TREE_TERMS`` ids. Two trees are compared by
 walking both at once from the top. Pairs of nodes met more than once on a level are walked
 once and count several times, so that in the end each pair of counts is priced once.
 
@@ -33,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import table
+from eventlens.llm.common import settled, table
 from eventlens.llm.language_id import letter_words
 
 MIN_DOCUMENTS = 3
@@ -179,6 +180,22 @@ def kept_terms(docs: DataFrame) -> DataFrame:
     return marked.where(F.col("term").isNull() | (F.col("texts") >= MIN_DOCUMENTS)).drop("texts")
 
 
+def block_differences(docs: DataFrame) -> DataFrame:
+    """``DIFFERENCES`` of each block of terms by itself."""
+    kept = settled(kept_terms(docs))  # read three times
+    language = Window.partitionBy("lang")
+    members = kept.groupBy("lang", "source").agg(
+        F.sum("n").alias("total"), F.sum(F.when(F.col("term").isNotNull(), F.col("is_first"))).alias("firsts")).select(
+        "lang", "source", "total", F.coalesce(F.sum("firsts").over(language), F.lit(0)).alias("kept")).withColumn(
+        "blocks", F.greatest(F.ceil(F.col("kept") / TREE_TERMS), F.lit(1)))
+    everywhere = members.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    # One row for each language.
+    blocks = members.groupBy("lang").agg(F.max("blocks").alias("blocks"))
+    terms = kept.where(F.col("term").isNotNull()).join(F.broadcast(blocks), "lang").select(
+        "lang", F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block"), "source", "term", "n")
+    return terms.unionByName(everywhere, allowMissingColumns=True).groupBy("lang", "block").applyInArrow(_compared, DIFFERENCES)
+
+
 def source_differences(docs: DataFrame) -> DataFrame:
     """How each source of ``docs`` (``text``, ``lang``, ``source``) differs from the others of its language, and in what.
 
@@ -186,21 +203,8 @@ def source_differences(docs: DataFrame) -> DataFrame:
     sum over all kept terms. Part ``term`` has the ``TOP_TERMS`` terms that the source uses more than its
     language does, by how much. Greater values rank first, ties by ``item``.
     """
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A null term hashes to a block too; the rows without a term stay in, so that both uses of this table read one shuffle.
-    kept = kept_terms(docs).withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)))
-    language = Window.partitionBy("lang")
-    members = kept.groupBy("lang", "source").agg(
-        F.sum("n").alias("total"), F.sum(F.when(F.col("term").isNotNull(), F.col("is_first"))).alias("firsts"),
-        F.collect_set("block").alias("own_blocks"))
-    everywhere = members.select(
-        "lang", "source", "total", F.coalesce(F.sum("firsts").over(language), F.lit(0)).alias("kept"),
-        F.array_distinct(F.flatten(F.collect_list("own_blocks").over(language))).alias("blocks"),
-    ).withColumn("block", F.explode("blocks")).drop("blocks")
-    rows = kept.select("lang", "block", "source", "term", "n").unionByName(everywhere, allowMissingColumns=True)
-    found = rows.groupBy("lang", "block").applyInArrow(_compared, DIFFERENCES)
     # A term is in one block, so its sum is its value.
-    summed = found.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    summed = block_differences(docs).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), "item")
     ranked = summed.withColumn("rank", F.row_number().over(order))
     return ranked.where((F.col("part") == "pair") | (F.col("rank") <= TOP_TERMS))

@@ -93,3 +93,16 @@ def test_trees_share_equal_subtrees_and_count_every_place():
 
 def test_probabilities_of_very_frequent_terms_do_not_overflow():
     assert divergence.probabilities(np.array([10**12]), 10**13, 1).tolist() == [1 + 10**9 * (10**12 + 1) // (10**13 + 1)]
+
+
+def test_results_of_blocks_do_not_grow_with_the_partitions_of_a_shuffle(spark):
+    rows = [(" ".join(f"t{chr(97 + i % 20)}{chr(97 + j)}" for j in range(20)), "x", "abc"[i % 3]) for i in range(240)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        found = divergence.block_differences(docs)
+        assert found.where("part = 'pair'").count() == 6  # 400 terms are one block; each of 3 sources has two others
+        assert differences(spark, rows) == plain_differences(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
