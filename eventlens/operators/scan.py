@@ -41,6 +41,8 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_ROWS = 4_000_000
 MIN_BUCKET_ROWS = 10_000
 MAX_BUCKETS = 100_000
+#: Rows of a bucket where there are no keys: a task holds one bucket, or a few.
+TASK_ROWS = 500_000
 
 _B = "_scan_bucket"
 _K = "_scan_key"
@@ -99,7 +101,8 @@ def running_aggregates(
     keys = list(partition_by)
     order = list(order_by)
     measured = bounds_from.select(order[0]) if bounds_from is not None else df
-    bucket = order_buckets(measured, order[0], bucket_rows, use_cores=True)
+    bucket, buckets = order_buckets_counted(
+        measured, order[0], bucket_rows if keys else min(bucket_rows, TASK_ROWS), use_cores=True)
     data = df.withColumn(_B, bucket)
     # One non-null struct stands for the key columns: null keys group together
     # (as in a window) and the carry join below is a plain equi-join on exactly
@@ -107,7 +110,8 @@ def running_aggregates(
     if keys:
         data = data.withColumn(_K, F.struct(*[F.col(k) for k in keys]))
     part = ([_K] if keys else []) + [_B]
-    data = data.repartition(*[F.col(c) for c in part])
+    # Without keys, a fixed number of tasks would each take more buckets as the input grows.
+    data = data.repartition(*([] if keys else [2 * buckets]), *[F.col(c) for c in part])
     if distinct_on:
         # Redeliveries are full copies of a record, so removing exact copies keeps one
         # row per id; unlike keeping the first of each id it is a plain hash aggregate

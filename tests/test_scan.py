@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators.scan import running_aggregates
 from eventlens.plans import clicks, reference_sql, samples, sensors, words
@@ -87,3 +88,11 @@ SMALL = {
 def test_jobs_match_reference_sql_with_many_buckets(spark, sf01, name):
     job = SMALL[name](spark, sf01, bucket_rows=97)
     assert_same(job, sf01, reference_sql(name))
+
+
+def test_tasks_of_a_global_scan_do_not_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr("eventlens.operators.scan.TASK_ROWS", 100)
+    scanned = running_aggregates(spark.range(5000), ["id"], {"n": ("count", "id")})
+    assert scanned.where("n != id + 1").count() == 0
+    largest = scanned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest <= 500  # 50 buckets; a few may share a task
