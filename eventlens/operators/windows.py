@@ -174,20 +174,83 @@ def top_n(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def _class_bounds(rows: DataFrame, group_cols: Sequence[str], value_col: str, tie_cols: Sequence[str], n: int) -> DataFrame:
+    """For each group of ``n`` or more classes, a lower bound ``_bound`` of its ``n``-th largest value.
+
+    Each group's rows are dealt into classes by their ``tie_cols``; the bound is the ``n``-th largest
+    of the classes' largest values.
+    """
+    kind = F.pmod(F.hash(*tie_cols), F.lit(16 * n)).alias("_class")
+    largest = rows.groupBy(*group_cols, kind).agg(F.max(value_col).alias("_largest"))
+    return largest.groupBy(*group_cols).agg(F.sort_array(F.collect_list("_largest"), asc=False).alias("_all")).where(
+        F.size("_all") >= n).select(*group_cols, F.element_at("_all", n).alias("_bound"))
+
+
 def top_in_windows(
-    counts: DataFrame, group_cols: Sequence[str], value_col: str, tie_cols: Sequence[str], n: int = 3
+    counts: DataFrame, group_cols: Sequence[str], value_col: str, tie_cols: Sequence[str], n: int = 3,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """``top_n`` for groups of very many rows, such as all keys of a window.
 
-    Each group's rows are dealt into classes by their ``tie_cols``. The ``n``-th largest of the
-    classes' largest values is a lower bound of the ``n``-th largest value, and only rows that
-    reach it are sorted. There is at most one bound for ``n`` rows.
+    Only rows that reach a lower bound of their group's ``n``-th largest value are sorted.
+    ``bounds`` may give such bounds (``group_cols``, ``_bound``); otherwise they are taken from
+    ``counts``, which is then computed twice. There is at most one bound for ``n`` rows.
     """
-    kind = F.pmod(F.hash(*tie_cols), F.lit(16 * n)).alias("_class")
-    largest = counts.groupBy(*group_cols, kind).agg(F.max(value_col).alias("_largest"))
-    bounds = largest.groupBy(*group_cols).agg(F.sort_array(F.collect_list("_largest"), asc=False).alias("_all")).where(
-        F.size("_all") >= n).select(*[F.col(c).alias(f"_of_{c}") for c in group_cols], F.element_at("_all", n).alias("_bound"))
+    if bounds is None:
+        bounds = _class_bounds(counts, group_cols, value_col, tie_cols, n)
+    bounds = bounds.select(*[F.col(c).alias(f"_of_{c}") for c in group_cols], "_bound")
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols]
     reaching = counts.join(F.broadcast(bounds), same, "left").where(
         F.col("_bound").isNull() | (F.col(value_col) >= F.col("_bound"))).select(*counts.columns)
     return top_n(reaching, group_cols, value_col, tie_cols, n)
+
+
+def top_of_panes(
+    panes: DataFrame, keys: Sequence[str], value_col: str, tie_cols: Sequence[str], n: int = 3,
+    size_ms: int = HOUR_MS, slide_ms: int = FIVE_MINUTES_MS, parts: int | None = None,
+) -> DataFrame:
+    """The ``n`` largest counts of every sliding window, from counts by pane, ranked from 1.
+
+    ``keys`` that are not among ``tie_cols`` are ranked apart from each other. Several rows for a pane add up.
+
+    Windows are only formed for keys that may be among the first of one. Panes are added up in blocks of
+    half a window. Every window holds a whole block, so the block's ``n``-th largest count is a lower bound
+    of the window's. A window touches three blocks at most, so a key that reaches the bound has a third of it in
+    one of them.
+    """
+    k = _panes(size_ms, slide_ms)
+    block = (k + 1) // 2
+    groups = [c for c in keys if c not in tie_cols]
+    # One struct stands for the keys: null keys are equal then, and all steps share one shuffle of the panes.
+    key = F.struct(*keys).alias("_key")
+    dealt = panes.select("pane", key, value_col).repartition(*([parts] if parts else []), "_key")
+    halves = dealt.groupBy((F.col("pane") - F.pmod(F.col("pane"), F.lit(block))).alias("_block"), "_key").agg(
+        F.sum(value_col).alias("_half"))
+    apart = [F.col("_key").getField(c).alias(c) for c in groups]
+    bounds = _class_bounds(halves.select("_block", *apart, *[F.col("_key").getField(c).alias(c) for c in tie_cols], "_half"),
+                           ["_block", *groups], "_half", tie_cols, n)
+
+    # A window that touches a block holds it, the one before or the one after.
+    near = F.explode(F.array(*[F.col("_block") + F.lit(i * block) for i in (-1, 0, 1)])).alias("_near")
+    lowest = bounds.select(near, *[F.col(c).alias(f"_of_{c}") for c in groups], "_bound").groupBy(
+        "_near", *[f"_of_{c}" for c in groups]).agg(F.min("_bound").alias("_lowest"), F.count("_bound").alias("_known")).where("_known = 3")
+    same = [F.col("_block") == F.col("_near"), *[F.col("_key").getField(c).eqNullSafe(F.col(f"_of_{c}")) for c in groups]]
+    hopeful = halves.join(F.broadcast(lowest), same, "left").where(
+        F.col("_lowest").isNull() | (3 * F.col("_half") >= F.col("_lowest"))).select("_key").distinct()
+    kept = dealt.select("*", "_key.*").join(hopeful.hint("shuffle_hash"), "_key", "left_semi").select("pane", *keys, value_col)
+
+    first = F.explode(F.sequence(F.col("_block") + F.lit(block - k), F.col("_block"))).alias("_first")
+    of_windows = bounds.select(first, *groups, "_bound").groupBy("_first", *groups).agg(F.max("_bound").alias("_bound"))
+    return top_in_windows(
+        panes_to_windows(kept, keys, size_ms, slide_ms, value_col, parts=parts), ["window_start", *groups], value_col, tie_cols, n,
+        _with_bounds(of_windows, "_first", size_ms, slide_ms))
+
+
+def top_in_sliding_windows(
+    df: DataFrame, time_ms: Column, keys: Sequence[str], value_col: str, tie_cols: Sequence[str], n: int = 3,
+    parts: int | None = None,
+) -> DataFrame:
+    """The ``n`` largest of the ``sliding_counts`` of every one-hour window, ranked from 1."""
+    panes = (split_pane_counts(df, time_ms, keys, FIVE_MINUTES_MS, parts, value_col) if parts
+             else pane_counts(df, time_ms, keys, FIVE_MINUTES_MS, value_col))
+    return top_of_panes(panes, keys, value_col, tie_cols, n, parts=parts)

@@ -31,6 +31,7 @@ from eventlens.operators.windows import (
     panes_to_windows,
     sliding_counts,
     split_pane_counts,
+    top_in_sliding_windows,
     top_in_windows,
 )
 from eventlens.sources.tables import parts_of, read_table
@@ -96,8 +97,7 @@ def hot_items(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame
 def hot_items_of(views: DataFrame, n: int = TOP_N, parts: int | None = None) -> DataFrame:
     """Top ``n`` items per sliding window of parsed page views (``item_id``, ``ts``)."""
     timed = _view_ms(views).select("ts_ms", "item_id")
-    counts = sliding_counts(timed, F.col("ts_ms"), ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views", parts)
-    ranked = top_in_windows(counts, ["window_start"], "views", ["item_id"], n)
+    ranked = top_in_sliding_windows(timed, F.col("ts_ms"), ["item_id"], "views", ["item_id"], n, parts)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 
 
@@ -120,9 +120,8 @@ def approx_hot_items(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> Da
 def hot_categories(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most-viewed categories per sliding window (the empty category counts)."""
     views = _view_ms(filter_page_views(spark, tables_dir)).select("ts_ms", "category_id")
-    counts = sliding_counts(
-        views, F.col("ts_ms"), ["category_id"], HOUR_MS, FIVE_MINUTES_MS, "views", _parts(spark, tables_dir))
-    ranked = top_in_windows(counts, ["window_start"], "views", ["category_id"], n)
+    ranked = top_in_sliding_windows(
+        views, F.col("ts_ms"), ["category_id"], "views", ["category_id"], n, _parts(spark, tables_dir))
     return ranked.select("window_start", "window_end", "rank", "category_id", "views")
 
 
