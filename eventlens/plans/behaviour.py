@@ -128,10 +128,8 @@ def hot_categories(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> Data
 def hot_items_by_behavior(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """Top items per sliding window for each behaviour verbatim (``pv``, ``cart``, ``PV``...)."""
     records = _view_ms(parse_behaviors(spark, tables_dir)).select("ts_ms", "behavior", "item_id")
-    counts = sliding_counts(
-        records, F.col("ts_ms"), ["behavior", "item_id"], HOUR_MS, FIVE_MINUTES_MS, "events", _parts(spark, tables_dir)
-    )
-    ranked = top_in_windows(counts, ["window_start", "behavior"], "events", ["item_id"], n)
+    ranked = top_in_sliding_windows(
+        records, F.col("ts_ms"), ["behavior", "item_id"], "events", ["item_id"], n, _parts(spark, tables_dir))
     return ranked.select("window_start", "window_end", "behavior", "rank", "item_id", "events")
 
 
