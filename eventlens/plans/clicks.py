@@ -14,7 +14,7 @@ from eventlens.functions.render import as_text, event_text
 from eventlens.operators.latest import latest_by_key
 from eventlens.operators.scan import DEFAULT_BUCKET_ROWS, running_aggregates
 from eventlens.operators.watermark import route_late
-from eventlens.operators.windows import FIVE_MINUTES_MS, HOUR_MS, sliding_counts, top_in_windows
+from eventlens.operators.windows import top_in_sliding_windows
 from eventlens.sources.tables import parts_of, read_table
 
 
@@ -103,8 +103,7 @@ def hot_urls(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
         .repartition(parts, "click_id")
         .distinct()
     )
-    counts = sliding_counts(feed, F.col("ts_ms"), ["url"], HOUR_MS, FIVE_MINUTES_MS, "clicks", parts)
-    ranked = top_in_windows(counts, ["window_start"], "clicks", ["url"], n)
+    ranked = top_in_sliding_windows(feed, F.col("ts_ms"), ["url"], "clicks", ["url"], n, parts)
     return ranked.select("window_start", "window_end", "rank", "url", "clicks")
 
 
