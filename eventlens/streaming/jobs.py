@@ -35,7 +35,7 @@ from eventlens.operators.parse import (
     valid_rows,
 )
 from eventlens.operators.timers import keyed_timer_notices
-from eventlens.operators.windows import FIVE_MINUTES_MS, HOUR_MS, panes_to_windows, top_in_windows
+from eventlens.operators.windows import FIVE_MINUTES_MS, HOUR_MS, panes_to_windows, top_of_panes
 from eventlens.plans.behaviour import page_views_of
 from eventlens.plans.clicks import last_click_values, merge_latest_urls, render_clicks, url_writes
 from eventlens.plans.words import count_words, tokenize
@@ -302,9 +302,9 @@ def _views_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
 
 
 def _run_windows(
-    spark: SparkSession, tables_dir: str, work: str, max_files_per_trigger: int | None, delay: str, ended: bool, finish,
+    spark: SparkSession, tables_dir: str, work: str, max_files_per_trigger: int | None, delay: str, ended: bool, count,
 ) -> DataFrame:
-    """Item counts of each window once the watermark closes it; ``finish`` makes them into what is written.
+    """What ``count`` makes of the panes of all windows (``pane, item_id, views``), for each once the watermark closes it.
 
     A micro-batch writes its views counted by five-minute pane, and then the windows that its views close.
     These are summed from the panes of all batches, so a view costs one counter and not one in each of its
@@ -336,10 +336,9 @@ def _run_windows(
         # Without any view yet, both are null and no window is closing.
         before, after = F.lit(opened).cast("long"), F.lit(still_open).cast("long")
         closing = panes.where((F.col("pane") < after + reach) & (before.isNull() | (F.col("pane") >= before)))
-        counts = panes_to_windows(
-            closing.select("pane", "item_id", "views"), ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views", parts=parts_of(closing))
+        counts = count(closing.select("pane", "item_id", "views"), parts_of(closing))
         first = F.unix_millis("window_start") / F.lit(FIVE_MINUTES_MS)
-        write_batch(finish(counts.where((first < after) & (before.isNull() | (first >= before)))), f"{work}/closed", batch_id)
+        write_batch(counts.where((first < after) & (before.isNull() | (first >= before))), f"{work}/closed", batch_id)
 
     run_to_end(_checkpointed(with_end(views, work), work).foreachBatch(each_batch), views, "ts", work, ended)
     return read_batches(spark, f"{work}/closed", ["*"]).drop("batch")
@@ -357,7 +356,8 @@ def sliding_item_counts_stream(
     """
     work = _work(spark, "sliding_item_counts_stream", work_dir)
     return _run_windows(
-        spark, tables_dir, work, max_files_per_trigger, delay, _ends(ended, work_dir), lambda counts: counts)
+        spark, tables_dir, work, max_files_per_trigger, delay, _ends(ended, work_dir),
+        lambda panes, parts: panes_to_windows(panes, ["item_id"], HOUR_MS, FIVE_MINUTES_MS, "views", parts=parts))
 
 
 HOT_ITEM_COLUMNS = ["window_start", "window_end", "rank", "item_id", "views"]
@@ -375,7 +375,7 @@ def hot_items_stream(
     work = _work(spark, "hot_items_stream", work_dir)
     return _run_windows(
         spark, tables_dir, work, max_files_per_trigger, delay, _ends(ended, work_dir),
-        lambda counts: top_in_windows(counts, ["window_start"], "views", ["item_id"], n).select(*HOT_ITEM_COLUMNS))
+        lambda panes, parts: top_of_panes(panes, ["item_id"], "views", ["item_id"], n, parts=parts).select(*HOT_ITEM_COLUMNS))
 
 
 ROUTED_COLUMNS = ["line_id", "key", "ts_ms", "is_late", "text"]
