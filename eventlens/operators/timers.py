@@ -21,13 +21,18 @@ per chunk emits the firings. Every task holds at most one chunk.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import DEFAULT_BUCKET_ROWS, order_buckets, running_aggregates
 
+if TYPE_CHECKING:
+    import numpy as np
+    import pyarrow as pa
+
 
 def _split_by_size(
     df: DataFrame, counted: DataFrame, keys: Sequence[str], bucket_rows: int
@@ -43,6 +48,21 @@ def _split_by_size(
     return df.join(listed, same, "left_anti"), df.join(listed, same, "left_semi")
 
 
+def _changes(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """Whether each row but the first differs from the one before in any of ``columns``."""
+    import numpy as np
+
+    codes = [batch[c].dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False) for c in columns]
+    return np.any([np.diff(c) != 0 for c in codes], axis=0)
+
+
+def _key_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, int, int]]:
+    """Each stretch of rows with the same key: the key, the first row and the one after the last."""
+    bounds = [0, *(_changes(batch, keys).nonzero()[0] + 1).tolist(), batch.num_rows]
+    for a, b in zip(bounds, bounds[1:]):
+        yield tuple(batch[k][a].as_py() for k in keys), a, b
+
+
 def _walk_keys(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], walk: Callable, name: str
 ) -> DataFrame:
@@ -52,7 +72,6 @@ def _walk_keys(
     time at which its timer is due (None if it has none), and returns the times fired
     before or at those records, and the new due time. What is due after a key's last record fires.
     """
-    import numpy as np
     import pyarrow as pa
     from pyspark.sql import types as T
 
@@ -67,12 +86,8 @@ def _walk_keys(
             if not batch.num_rows:
                 continue
             kinds, found = [batch[k].type for k in keys], []
-            codes = [batch[k].dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False) for k in keys]
-            changes = np.any([np.diff(c) != 0 for c in codes], axis=0)
-            bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
             values = [batch[c].to_numpy(zero_copy_only=False).tolist() for c in columns]
-            for a, b in zip(bounds, bounds[1:]):
-                current = tuple(batch[k][a].as_py() for k in keys)
+            for current, a, b in _key_runs(batch, keys):
                 if current != key:
                     if due is not None:
                         found.append((key, [due]))
@@ -218,6 +233,45 @@ def timer_firings(
     return walked.unionByName(with_entry.groupBy(*keys, "_chunk").applyInPandas(emit, fire_schema))
 
 
+def _with_timers(
+    records: DataFrame, keys: Sequence[str], time_col: str, value_col: str, delay_ms: int, copies: bool
+) -> DataFrame:
+    """``keys..., due_ms, value_col``: each record with the time at which the timer fires that is pending once it is taken.
+
+    With ``copies``, rows that are the same in all columns are one record. They are neighbours
+    once a task's rows are sorted, so no table of the records is needed to find them.
+    """
+    import numpy as np
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    columns = records.columns
+
+    def marked(batches):
+        key, due, last = None, None, None
+        for batch in batches:
+            if copies and batch.num_rows:
+                first, before = ([c[i].as_py() for c in batch.columns] for i in (0, -1))
+                batch = batch.filter(pa.array(np.append(first != last, _changes(batch, columns))))
+                last = before
+            if not batch.num_rows:
+                continue
+            times, dues = batch[time_col].to_numpy(zero_copy_only=False).tolist(), []
+            for current, a, b in _key_runs(batch, keys):
+                if current != key:
+                    key, due = current, None
+                for t in times[a:b]:
+                    if due is None or t >= due:
+                        due = t + delay_ms
+                    dues.append(due)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[k] for k in keys), pa.array(dues, pa.int64()), batch[value_col]], [*keys, "due_ms", value_col])
+
+    schema = T.StructType([*(records.schema[k] for k in keys), T.StructField("due_ms", T.LongType()), records.schema[value_col]])
+    order = [*keys, time_col, *(c for c in columns if copies and c not in (*keys, time_col))]
+    return records.repartition(*keys).sortWithinPartitions(*order).mapInArrow(marked, schema)
+
+
 def timer_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -232,10 +286,28 @@ def timer_totals(
 
     Totals cover all of the key's records strictly before the due time and are
     never reset. Output: ``keys..., due_ms, total, n``.
+
+    The records taken while a timer is pending, with the one that set it, are those between the
+    firing before and its own. So a key of up to ``bucket_rows`` records is walked once, its
+    records are added up by timer, and only these sums are run through in order. Larger keys
+    take the chunked firings and the bucketed prefix scan.
     """
     records = df.select(*keys, time_col, id_col, value_col)
-    if distinct_on:
-        records = records.distinct()
+    small, large = _split_by_size(records, df, keys, bucket_rows)
+    timed = _with_timers(small, keys, time_col, value_col, int(delay_ms), copies=bool(distinct_on))
+    so_far = Window.partitionBy(*keys).orderBy("due_ms").rowsBetween(Window.unboundedPreceding, 0)
+    totals = timed.groupBy(*keys, "due_ms").agg(F.sum(value_col).alias("total"), F.count(value_col).alias("n")).select(
+        *keys, "due_ms", F.sum("total").over(so_far).alias("total"), F.sum("n").over(so_far).alias("n"))
+    if large is None:
+        return totals
+    return totals.unionByName(_totals_of_large_keys(
+        large.distinct() if distinct_on else large, keys, time_col, id_col, value_col, delay_ms, bucket_rows))
+
+
+def _totals_of_large_keys(
+    records: DataFrame, keys: Sequence[str], time_col: str, id_col: str, value_col: str, delay_ms: int, bucket_rows: int
+) -> DataFrame:
+    """``timer_totals`` of distinct ``records`` without holding a key's records in one task."""
     fires = timer_firings(records, keys, time_col, id_col, delay_ms, bucket_rows=bucket_rows)
     value_type = records.schema[value_col].dataType
     events = records.select(

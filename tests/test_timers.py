@@ -170,3 +170,27 @@ def test_keys_with_few_records_share_a_task(spark, job):
     fired = job(df, ["k"], "t", "id", *value, 1000, bucket_rows=100)  # over several times that, but no key is
     assert "InPandas" not in fired._jdf.queryExecution().optimizedPlan().toString()
     assert fired.groupBy("k").count().count() == 50
+
+
+@pytest.mark.parametrize("bucket_rows", [40, 100_000])
+def test_timer_totals_match_sequential_walk(spark, bucket_rows):
+    import random
+
+    rng = random.Random(7)
+    rows = [(k, rng.randint(0, 60) * 50, i, rng.choice([None, 1, 2, 3])) for i in range(300) for k in ["hot"] * (i < 200) + ["a", None] * (i % 9 == 0)]
+    twice = [*rows, *rows[::2]]
+    rng.shuffle(twice)
+    df = spark.createDataFrame(twice, "k string, t long, id long, v long")
+    got = {(r.k, r.due_ms): (r.total, r.n) for r in timer_totals(df, ["k"], "t", "id", "v", 100, ["id"], bucket_rows).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        for due in _sequential_firings(sorted(t for k, t, _, _ in rows if k == key), 100):
+            found = [v for k, t, _, v in rows if k == key and t < due and v is not None]
+            want[key, due] = (sum(found) if found else None, len(found))
+    assert got == want
+
+
+def test_timer_totals_read_records_of_small_keys_once(spark):
+    df = spark.createDataFrame([(f"k{i % 50}", i * 10, i, i) for i in range(500)], "k string, t long, id long, v long")
+    plan = timer_totals(df, ["k"], "t", "id", "v", 1000, ["id"])._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
