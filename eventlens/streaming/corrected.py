hot_urls_stream: rank windows before picking those that changed

Symptom: A micro-batch shuffled one row for every url in every sliding window, only to find out which windows it had changed.
Evidence: On 1.2 million clicks, 63 of 110 MB shuffled were 5.2 million window rows on their way to the join with the changed windows.
Fix: The windows are ranked first, so the join gets no more than the top urls of each window. Results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 570 s, shuffle 1.07 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 78 MB; at 6 GB of input CPU 2319 -> 1811 s, shuffle 5.86 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 638 -> 243 MB; with hot keys, at 1 GB of input CPU 694 -> 602 s, shuffle 0.96 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 78 MB.

@@ -62,15 +62,25 @@ def hot_urls_stream(
         touched = new.select(F.explode(F.sequence(F.col("pane") - reach, F.col("pane"))).alias("first")).distinct()
         needed = touched.select(F.explode(F.sequence(F.col("first"), F.col("first") + reach)).alias("pane")).distinct()
         panes = _up_to(session, f"{work}/panes", PANE_COLUMNS, batch_id).join(needed, "pane", "left_semi")
-        counts = panes_to_windows(panes, ["url"], HOUR_MS, FIVE_MINUTES_MS, "clicks")
-        starts = touched.select(F.expr(f"try_multiply(first, {FIVE_MINUTES_MS}L)").alias("start_ms"))
-        changed = counts.join(starts, F.unix_millis("window_start") == F.col("start_ms"), "left_semi")
-        write_batch(top_n(changed, ["window_start"], "clicks", ["url"], n).select(*HOT_URL_COLUMNS), f"{work}/ranked", batch_id)
+        write_batch(_changed_rankings(panes, touched, n), f"{work}/ranked", batch_id)
 
     _process(clicks, work, each_batch)
     return hot_urls(spark, work)
 
 
+def _changed_rankings(panes: DataFrame, touched: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most-clicked urls of the windows whose first pane ``touched`` names, from counts by pane.
+
+    ``panes`` also reach into neighbouring windows. These are left out once ranked: then only a few
+    rows of each window are joined, and not one for every url in it.
+    """
+    counts = panes_to_windows(panes, ["url"], HOUR_MS, FIVE_MINUTES_MS, "clicks")
+    ranked = top_n(counts, ["window_start"], "clicks", ["url"], n)
+    starts = touched.select(F.expr(f"try_multiply(first, {FIVE_MINUTES_MS}L)").alias("start_ms"))
+    changed = ranked.join(starts, F.unix_millis("window_start") == F.col("start_ms"), "left_semi")
+    return changed.select(*HOT_URL_COLUMNS)
+
+
 def hot_urls(spark: SparkSession, work_dir: str) -> DataFrame:
     """The rankings in force of ``hot_urls_stream`` in ``work_dir``: each window's latest."""
     rows = read_batches(spark, f"{work_dir.rstrip('/')}/ranked", [*HOT_URL_COLUMNS, "batch"])

@@ -38,3 +38,27 @@ def test_result_equals_the_batch_job_after_late_rows_and_a_restart(spark, sf001,
 def test_registered_form_equals_the_batch_job(spark, sf01):
     assert rows_of(corrected.hot_urls_stream(spark, sf01)) == rows_of(clicks.hot_urls(spark, sf01))
     assert rows_of(corrected.sensor_timer_average_stream(spark, sf01)) == rows_of(sensors.sensor_timer_average(spark, sf01))
+
+
+def test_windows_are_ranked_before_the_changed_ones_are_picked(spark):
+    panes = spark.range(60).selectExpr("id % 20 AS pane", "concat('/', id % 7) AS url", "id + 1 AS clicks")
+    touched = spark.range(3, 6).withColumnRenamed("id", "first")
+    changed = corrected._changed_rankings(panes, touched, 2)
+    plan = changed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Window")
+    every = corrected._changed_rankings(panes, spark.range(-11, 20).withColumnRenamed("id", "first"), 2)
+    start = F.unix_millis("window_start") / corrected.FIVE_MINUTES_MS
+    assert changed.count() == 6
+    assert rows_of(changed) == rows_of(every.where(start.isin(3, 4, 5)))
+
+
+def test_hot_urls_with_null_and_empty_urls_copies_and_ties(spark, scratch):
+    hour = corrected.HOUR_MS
+    rows = spark.createDataFrame([
+        (1, "a", "/x", 0, 0), (1, "a", "/x", 0, 1), (2, "b", "", 10, 0), (3, "c", None, 20, 0), (4, None, "/y", 30, 1),
+        (5, "a", "/Y", 5 * hour, 0), (6, "a", "/z", -1, 1), (7, "a", "/z", -1, 1), (8, "d", "/y", hour, 2),
+    ], "click_id long, user string, url string, ts_ms long, part int")
+    work = os.path.join(scratch, "work")
+    for part in range(3):
+        write_parts(rows, scratch, "click_events", [part])
+        assert rows_of(corrected.hot_urls_stream(spark, scratch, work)) == rows_of(clicks.hot_urls(spark, scratch))
