@@ -6,7 +6,7 @@ over the table ``behavior_lines``. Users and items compare as exact strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import DEFAULT_BUCKET_ROWS, running_aggregates
@@ -37,24 +37,25 @@ def funnel_of(records: DataFrame) -> DataFrame:
 
     A viewer has carted an item with a cart record at or after their first view of it,
     and bought it with a purchase at or after the first such cart record. Of views the
-    first matters and of purchases the last, so they are reduced before the shuffle;
-    of cart records every distinct time is kept until the first view is known.
+    first matters and of purchases the last, so one row for a user and item has both
+    before the shuffle; of cart records every distinct time is kept until the first view is known.
     """
-    is_cart = F.col("behavior") == CART
+    def time_of(behavior: str) -> Column:
+        return F.when(F.col("behavior") == behavior, F.col("ts"))
+
     marks = (
         records.where(F.col("behavior").isin(VIEW, CART, PURCHASE))
-        .groupBy("item_id", "user_id", "behavior", F.when(is_cart, F.col("ts")).alias("carted_at"))
-        .agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
+        .groupBy("item_id", "user_id", time_of(CART).alias("carted_at"))
+        .agg(F.min(time_of(VIEW)).alias("viewed_at"), F.max(time_of(PURCHASE)).alias("bought_at"))
     )
     one_user = Window.partitionBy("item_id", "user_id")
-    viewed_at = F.min(F.when(F.col("behavior") == VIEW, F.col("first_at"))).over(one_user)
     users = (
-        marks.withColumn("viewed_at", viewed_at)
+        marks.withColumn("viewed_at", F.min("viewed_at").over(one_user))
         .where(F.col("viewed_at").isNotNull())
         .groupBy("item_id", "user_id")
         .agg(
             F.min(F.when(F.col("carted_at") >= F.col("viewed_at"), F.col("carted_at"))).alias("carted_at"),
-            F.max(F.when(F.col("behavior") == PURCHASE, F.col("last_at"))).alias("bought_at"),
+            F.max("bought_at").alias("bought_at"),
         )
     )
     return users.groupBy("item_id").agg(

@@ -53,6 +53,25 @@ def test_funnel_takes_stages_in_order_whatever_the_lines(spark):
     assert rows_of(shop_reports.funnel_of(_records(spark, again))) == want
 
 
+def test_funnel_shuffles_one_row_for_the_views_and_purchases_of_a_user(spark):
+    records = _records(spark, [(n, "u", "A", b, n % 7) for n in range(30) for b in ("pv", "buy")])
+    plan = shop_reports.funnel_of(records)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(item_id" in line]
+    assert shuffles and not any("behavior" in line for line in shuffles)
+
+
+def test_funnel_with_null_and_empty_users_items_and_times(spark):
+    rows = [
+        (1, None, "A", "pv", 1), (2, None, "A", "cart", 2), (3, None, "A", "buy", 2),  # null is a user like any other
+        (4, "", "A", "pv", 1), (5, "", "A", "cart", 0), (6, "", "", "pv", 1), (7, "", None, "pv", 1),
+        (8, "u", "A", "pv", None), (9, "u", "A", "cart", 1), (10, "v", "A", "pv", 1), (11, "v", "A", "cart", None),
+        (12, "v", "A", "buy", None), (13, "w", "B", "buy", 1), (14, "w", "B", None, 1),
+    ]
+    want = [("", 1, 0, 0), ("A", 3, 1, 1), (None, 1, 0, 0)]
+    assert rows_of(shop_reports.funnel_of(_records(spark, rows))) == want
+    assert rows_of(shop_reports.funnel_of(_records(spark, rows[:0]))) == []
+
+
 @pytest.mark.parametrize("bucket_rows", [7, 1_000_000])
 def test_next_items_equal_a_walk_over_each_user(spark, bucket_rows):
     rng = random.Random(3)
