hot_urls_stream: search only earlier counts for those that a batch needs

Symptom: Each micro-batch shuffled its own new counts by five-minute pane once more, to find out which of them its windows need.
Evidence: On 1.2 million clicks in one batch, 7 of 48 MB shuffled were counts on their way to that search, which kept them all.
Fix: New counts are all needed, so only those of earlier batches are searched. Results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 570 s, shuffle 1.07 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 78 MB; at 6 GB of input CPU 2319 -> 1811 s, shuffle 5.86 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 638 -> 243 MB; with hot keys, at 1 GB of input CPU 694 -> 602 s, shuffle 0.96 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 78 MB.

@@ -57,12 +57,13 @@ def hot_urls_stream(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         write_batch(pane_counts(batch, F.col("ts_ms"), ["url"], FIVE_MINUTES_MS, "clicks"), f"{work}/panes", batch_id)
-        new = read_batches(session, f"{work}/panes", ["pane", "batch"]).where(F.col("batch") == batch_id)
+        new = read_batches(session, f"{work}/panes", [*PANE_COLUMNS, "batch"]).where(F.col("batch") == batch_id).drop("batch")
         # Panes, and windows by their first pane: a few for every hour that the batch touches.
         touched = new.select(F.explode(F.sequence(F.col("pane") - reach, F.col("pane"))).alias("first")).distinct()
         needed = touched.select(F.explode(F.sequence(F.col("first"), F.col("first") + reach)).alias("pane")).distinct()
-        panes = _up_to(session, f"{work}/panes", PANE_COLUMNS, batch_id).join(needed, "pane", "left_semi")
-        write_batch(_changed_rankings(panes, touched, n), f"{work}/ranked", batch_id)
+        # Of new panes all are needed, so only earlier ones are searched.
+        earlier = _up_to(session, f"{work}/panes", PANE_COLUMNS, batch_id - 1).join(needed, "pane", "left_semi")
+        write_batch(_changed_rankings(new.unionByName(earlier), touched, n), f"{work}/ranked", batch_id)
 
     _process(clicks, work, each_batch)
     return hot_urls(spark, work)

@@ -62,3 +62,20 @@ def test_hot_urls_with_null_and_empty_urls_copies_and_ties(spark, scratch):
     for part in range(3):
         write_parts(rows, scratch, "click_events", [part])
         assert rows_of(corrected.hot_urls_stream(spark, scratch, work)) == rows_of(clicks.hot_urls(spark, scratch))
+
+
+def test_new_pane_counts_are_not_searched_for_needed_ones(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(1, "/x", 0, 0), (2, "/y", 0, 1)], "click_id long, url string, ts_ms long, part int")
+    searched, up_to = [], corrected._up_to
+
+    def noted(session, path, columns, batch_id):
+        earlier = up_to(session, path, columns, batch_id)
+        searched.append(rows_of(earlier.select("url")))
+        return earlier
+
+    monkeypatch.setattr(corrected, "_up_to", noted)
+    for part in range(2):
+        write_parts(rows, scratch, "click_events", [part])
+        got = corrected.hot_urls_stream(spark, scratch, f"{scratch}/work")
+    assert searched == [[], [("/x",)]]
+    assert got.count() == 24
